@@ -84,10 +84,11 @@ def infer_column_types(extracts: dict[str, DataFrame]) -> DataFrame:
             v = blank_to_null(c)
             is_long = v.rlike(LONG_PATTERN) & v.try_cast("bigint").isNotNull()
             is_double = v.rlike(DOUBLE_PATTERN)
+            present = v.isNotNull()
             aggs += [F.count(v).alias(f"values__{c}"),
-                     F.count(F.when(~is_long, 1)).alias(f"not_long__{c}"),
-                     F.count(F.when(~is_long & ~is_double, 1)).alias(f"bad_values__{c}"),
-                     F.count(F.when(~is_double, 1)).alias(f"not_double__{c}")]
+                     F.count(F.when(present & ~is_long, 1)).alias(f"not_long__{c}"),
+                     F.count(F.when(present & ~is_long & ~is_double, 1)).alias(f"bad_values__{c}"),
+                     F.count(F.when(present & ~is_double, 1)).alias(f"not_double__{c}")]
         wide = raw.agg(*aggs)
         metrics = ["values", "not_long", "not_double", "bad_values"]
         parts.append(_stack_columns(wide, name, cols, metrics, {m: "bigint" for m in metrics}))

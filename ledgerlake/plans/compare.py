@@ -1,0 +1,53 @@
+"""Order-insensitive comparison of a Spark result with a DuckDB result of the same query."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+
+from pyspark.sql import DataFrame
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return str(v.quantize(decimal.Decimal(1).scaleb(v.as_tuple().exponent)))
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat(sep=" ")
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    return v
+
+
+def _key(row):
+    return tuple((x is None, "" if x is None else str(x)) for x in row)
+
+
+def normalized_rows(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+
+
+def spark_rows(df: DataFrame) -> list[tuple]:
+    return normalized_rows(tuple(r) for r in df.collect())
+
+
+def duckdb_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, normalized_rows(cur.fetchall())
+
+
+def first_difference(a: list[tuple], b: list[tuple]) -> str | None:
+    """Human-readable first difference between two normalized row lists, or None if equal."""
+    if len(a) != len(b):
+        return f"row counts differ: {len(a)} vs {len(b)}"
+    for x, y in zip(a, b):
+        if x != y:
+            return f"first differing rows: {x} vs {y}"
+    return None
