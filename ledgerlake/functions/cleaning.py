@@ -63,11 +63,15 @@ def parse_money(v: Column) -> Column:
 
 
 def parse_iso_date(v: Column) -> Column:
-    return F.when(v.rlike(ISO_DATE_PATTERN), F.try_to_date(v, "yyyy-MM-dd"))
+    """Strict ``yyyy-MM-dd``: the shape is fixed by the pattern, the calendar by the date cast
+    (which rejects impossible days such as 2021-02-30 and is cheaper than a pattern formatter)."""
+    return F.when(v.rlike(ISO_DATE_PATTERN), v.try_cast("date"))
 
 
 def parse_dmy_date(v: Column) -> Column:
-    return F.when(v.rlike(DMY_DATE_PATTERN), F.try_to_date(v, "dd/MM/yyyy"))
+    """Strict day-first ``dd/MM/yyyy``, reordered to ISO and cast like :func:`parse_iso_date`."""
+    iso = F.concat(F.substring(v, 7, 4), F.lit("-"), F.substring(v, 4, 2), F.lit("-"), F.substring(v, 1, 2))
+    return F.when(v.rlike(DMY_DATE_PATTERN), iso.try_cast("date"))
 
 
 _PARSERS = {

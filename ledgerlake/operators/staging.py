@@ -30,20 +30,28 @@ def clean_lines(raw: DataFrame, layout: schemas.ExtractLayout) -> DataFrame:
     """All lines of an extract, typed, with ``valid`` and the list of bad values.
 
     Output columns: the layout's typed columns, ``valid`` (boolean), ``_bad_values`` (array of
-    ``struct<column_name, raw_value>``) and ``_record_id`` (the trimmed key text).
+    ``struct<column_name, raw_value>``, only non-empty on invalid lines) and ``_record_id`` (the
+    trimmed key text).  Everything is plain column expressions (no lambdas), so the projection
+    stays inside whole-stage code generation.
     """
-    typed, bads = [], []
+    typed, bad_flags, bad_values = [], [], []
     for name, kind in layout.columns:
         value, bad = parse_column(F.col(name), kind)
         typed.append(value.alias(name))
-        bads.append(F.when(bad, F.struct(F.lit(name).alias("column_name"),
-                                         F.col(name).cast("string").alias("raw_value"))))
-    bad_values = F.filter(F.array(*bads), lambda x: x.isNotNull())
+        if kind in (schemas.TEXT, schemas.PASS):
+            continue
+        bad_flags.append(bad)
+        bad_values.append(F.when(bad, F.struct(F.lit(name).alias("column_name"),
+                                               F.col(name).cast("string").alias("raw_value"))))
+    any_bad = bad_flags[0]
+    for flag in bad_flags[1:]:
+        any_bad = any_bad | flag
     return raw.select(
         *typed,
-        bad_values.alias(BAD),
+        (~any_bad).alias(VALID),
+        F.array_compact(F.array(*bad_values)).alias(BAD),
         strip_text(layout.key).alias("_record_id"),
-    ).withColumn(VALID, F.size(F.col(BAD)) == 0)
+    )
 
 
 def typed_lines(raw: DataFrame, layout: schemas.ExtractLayout) -> DataFrame:
@@ -61,19 +69,31 @@ def quarantine_rows(raw: DataFrame, layout: schemas.ExtractLayout) -> DataFrame:
     ).select("table_name", "record_id", "column_name", "raw_value")
 
 
-def latest_per_key(valid: DataFrame, key: str, order_first: str | None = None) -> DataFrame:
-    """One row per ``key``: the greatest line, ordered first by ``order_first`` when given."""
-    others = [c for c in valid.columns if c not in (key, order_first)]
+def latest_per_key(lines: DataFrame, key: str, order_first: str | None = None,
+                   valid: str | None = None) -> DataFrame:
+    """One row per ``key``: the greatest line, ordered first by ``order_first`` when given.
+
+    With ``valid`` (a boolean column), only lines where it is true compete, and keys without a
+    valid line are dropped.  Folding validity into the aggregate, rather than filtering first,
+    keeps the parsing projection from being evaluated twice.
+    """
+    columns = [c for c in lines.columns if c != valid]
+    others = [c for c in columns if c not in (key, order_first)]
     fields = ([order_first] if order_first else []) + others
-    picked = valid.groupBy(key).agg(F.max(F.struct(*fields)).alias("_v"))
-    return picked.select(key, *[F.col("_v")[c].alias(c) for c in fields]).select(*valid.columns)
+    candidate = F.struct(*fields)
+    if valid:
+        candidate = F.when(F.col(valid), candidate)
+    picked = lines.groupBy(key).agg(F.max(candidate).alias("_v"))
+    if valid:
+        picked = picked.where(F.col("_v").isNotNull())
+    return picked.select(key, *[F.col("_v")[c].alias(c) for c in fields]).select(*columns)
 
 
 def stage(raw: DataFrame, layout: schemas.ExtractLayout) -> DataFrame:
     """Staged rows of an extract: valid lines, one per key (latest delivery for transactions)."""
-    valid = clean_lines(raw, layout).where(F.col(VALID)).select(*layout.names)
+    lines = clean_lines(raw, layout).select(*layout.names, VALID)
     order_first = "extracted_at" if "extracted_at" in layout.names else None
-    return latest_per_key(valid, layout.key, order_first)
+    return latest_per_key(lines, layout.key, order_first, valid=VALID)
 
 
 def stage_customers(raw: DataFrame) -> DataFrame:

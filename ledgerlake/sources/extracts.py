@@ -75,11 +75,25 @@ def _guess_format(path: str) -> str:
     return "parquet"
 
 
+def spread_splits(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Redistribute a scan that arrived in fewer splits than the cluster has cores.
+
+    Parsing landing text is the costly part of staging; an extract delivered as one large
+    unsplittable file (one Parquet row group, one compressed CSV) would otherwise be parsed by a
+    single task.  Landing folders of many files already have enough splits and are left as read.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def read_extract(spark: SparkSession, path: str | list[str], fmt: str | None = None) -> DataFrame:
     """Read one landing extract (one path or many files) as all-text columns with trimmed names.
 
     ``fmt`` is ``csv`` or ``parquet``; by default it follows the file suffix.  Non-text Parquet
-    columns (delivery metadata such as ``extracted_at``) keep their type.
+    columns (delivery metadata such as ``extracted_at``) keep their type.  A scan with too few
+    splits for the cluster is spread first (:func:`spread_splits`).
     """
     paths = [path] if isinstance(path, str) else list(path)
     fmt = fmt or _guess_format(paths[0])
@@ -95,7 +109,7 @@ def read_extract(spark: SparkSession, path: str | list[str], fmt: str | None = N
             casts.append(F.col(field.name).cast("timestamp").alias(field.name))
         else:
             casts.append(F.col(field.name))
-    return df.select(*casts)
+    return spread_splits(df.select(*casts))
 
 
 def read_extract_if_present(spark: SparkSession, path: str,
