@@ -434,3 +434,16 @@ def churn_score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def inactive_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged accounts unused for more than 400 days before 2024-07-01, or never used."""
     return churn.inactive_accounts(_tx(spark, data_dir), _accounts(spark, data_dir), AS_OF, CHURN_THRESHOLD)
+
+
+def incremental_upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the transaction deliveries into a staged table in runs of 600, then rerun once.
+
+    The rerun finds nothing pending and changes nothing.  Returns the final staged table.
+    """
+    from ledgerlake.plans import upsert
+    raw = _raw(spark, data_dir, schemas.TRANSACTIONS)
+    table_dir = fresh_dir(spark, "staged-transactions")
+    upsert.upsert_all(spark, raw, table_dir, max_deliveries=600)
+    upsert.apply_run(spark, raw, table_dir)
+    return upsert.staged_rows(spark, table_dir)

@@ -426,4 +426,5 @@ CATALOG_SQL = {
     "churned_accounts": CHURNED_ACCOUNTS_SQL,
     "churn_rate_by_account_type": CHURN_RATE_BY_ACCOUNT_TYPE_SQL,
     "inactive_accounts": INACTIVE_ACCOUNTS_SQL,
+    "incremental_upsert_transactions": STAGE_TRANSACTIONS_SQL,
 }
