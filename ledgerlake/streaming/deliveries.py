@@ -29,7 +29,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import GroupState, GroupStateTimeout, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlake import schemas
 from ledgerlake.functions.cleaning import month_key
@@ -295,7 +296,9 @@ def _first_alert(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
     for pdf in batches:
         if len(pdf) == 0:
             continue
-        candidate = pdf.sort_values("extracted_at", kind="stable").iloc[0]
+        # Earliest delivery first; equal times resolve to the smallest account and amount.
+        candidate = pdf.sort_values(["extracted_at", "account_id", "amount"], kind="stable",
+                                    na_position="last").iloc[0]
         if first is None or candidate["extracted_at"] < first["extracted_at"]:
             first = candidate
     if first is None:
