@@ -68,23 +68,25 @@ def account_facts(tx: DataFrame, accounts: DataFrame, customers: DataFrame, as_o
         F.datediff(ref, F.col("join_date")).cast("bigint").alias("_join_days"))
 
 
-def mean_join_days(facts: DataFrame) -> float | None:
-    """Mean days since the owner joined over transactions with a known join date (one number)."""
-    row = facts.agg(
-        F.sum(F.col("_rows") * F.col("_join_days")).alias("s"),
-        F.sum(F.when(F.col("_join_days").isNotNull(), F.col("_rows"))).alias("n")).first()
-    if row is None or not row["n"]:
-        return None
-    return float(row["s"]) / float(row["n"])
+def mean_join_days(facts: DataFrame) -> Column:
+    """Mean days since the owner joined over transactions with a known join date.
+
+    Returned as a scalar-subquery column: it is computed once per query inside the same plan
+    (weighted by each account's transaction count, exact integer sums, one division).
+    """
+    return facts.agg(
+        (F.sum(F.col("_rows") * F.col("_join_days")).cast("double")
+         / F.sum(F.when(F.col("_join_days").isNotNull(), F.col("_rows"))).cast("double"))
+        .alias("mean_join_days")).scalar()
 
 
-def _filled_join_days(mean: float | None) -> Column:
-    fill = F.lit(mean).cast("double") if mean is not None else F.lit(None).cast("double")
-    return F.coalesce(F.col("_join_days").cast("double"), fill)
+def _filled_join_days(mean) -> Column:
+    fill = mean if isinstance(mean, Column) else F.lit(mean)
+    return F.coalesce(F.col("_join_days").cast("double"), fill.cast("double"))
 
 
 def churn_features(tx: DataFrame, accounts: DataFrame, customers: DataFrame, as_of=None,
-                   facts: DataFrame | None = None, mean: float | None = None) -> DataFrame:
+                   facts: DataFrame | None = None, mean: Column | float | None = None) -> DataFrame:
     """One feature row per staged transaction (see :data:`FEATURE_COLUMNS`).
 
     Missing ``join_days_ago`` is filled with its mean over all rows, each transaction once.
@@ -238,14 +240,14 @@ def churn_rate_by_account_type(churned: DataFrame, accounts: DataFrame) -> DataF
             .withColumn("churn_rate", F.col("churned").cast("double") / F.col("accounts").cast("double")))
 
 
-def account_feature_rows(facts: DataFrame, mean: float | None) -> DataFrame:
+def account_feature_rows(facts: DataFrame, mean: Column | float | None) -> DataFrame:
     """Per active account (last activity known): the two default features."""
     return (facts.where(F.col("last_transaction_days_ago").isNotNull())
             .select("account_id", "last_transaction_days_ago",
                     _filled_join_days(mean).alias("join_days_ago")))
 
 
-def churn_score_accounts(model: PipelineModel, facts: DataFrame, mean: float | None) -> DataFrame:
+def churn_score_accounts(model: PipelineModel, facts: DataFrame, mean: Column | float | None) -> DataFrame:
     """Score every active account with a trained model."""
     rows = account_feature_rows(facts, mean).where(F.col("join_days_ago").isNotNull())
     return predict(model, rows, keep=("account_id", "last_transaction_days_ago", "join_days_ago"))

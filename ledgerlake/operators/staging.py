@@ -61,7 +61,12 @@ def typed_lines(raw: DataFrame, layout: schemas.ExtractLayout) -> DataFrame:
 
 def quarantine_rows(raw: DataFrame, layout: schemas.ExtractLayout) -> DataFrame:
     """One row per bad value: table_name, record_id, column_name, raw_value (untrimmed)."""
-    lines = clean_lines(raw, layout).where(~F.col(VALID))
+    return quarantine_from_lines(clean_lines(raw, layout), layout)
+
+
+def quarantine_from_lines(cleaned: DataFrame, layout: schemas.ExtractLayout) -> DataFrame:
+    """Bad values of lines already produced by :func:`clean_lines`."""
+    lines = cleaned.where(~F.col(VALID))
     return lines.select(
         F.lit(layout.staged).alias("table_name"),
         F.col("_record_id").alias("record_id"),
@@ -91,7 +96,12 @@ def latest_per_key(lines: DataFrame, key: str, order_first: str | None = None,
 
 def stage(raw: DataFrame, layout: schemas.ExtractLayout) -> DataFrame:
     """Staged rows of an extract: valid lines, one per key (latest delivery for transactions)."""
-    lines = clean_lines(raw, layout).select(*layout.names, VALID)
+    return stage_from_lines(clean_lines(raw, layout), layout)
+
+
+def stage_from_lines(cleaned: DataFrame, layout: schemas.ExtractLayout) -> DataFrame:
+    """Staged rows from lines already produced by :func:`clean_lines`."""
+    lines = cleaned.select(*layout.names, VALID)
     order_first = "extracted_at" if "extracted_at" in layout.names else None
     return latest_per_key(lines, layout.key, order_first, valid=VALID)
 

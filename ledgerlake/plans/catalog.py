@@ -322,7 +322,15 @@ class _ChurnInputs:
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of=AS_OF):
         self.spark = spark
-        self.tx, self.accounts, self.customers = _all_staged(spark, data_dir)
+        # Staged rows feed the feature rows, the per-account facts and the fill mean; they are
+        # written once so that the three readers do not each re-parse the extracts.
+        staging_dir = fresh_dir(spark, "churn-staging")
+        staged = {}
+        for name, raw in _raws(spark, data_dir).items():
+            path = f"{staging_dir}/{name}"
+            staging.stage(raw, schemas.LAYOUTS[name]).write.mode("overwrite").parquet(path)
+            staged[name] = spark.read.parquet(path)
+        self.tx, self.accounts, self.customers = staged["transactions"], staged["accounts"], staged["customers"]
         self.facts = churn.account_facts(self.tx, self.accounts, self.customers, as_of)
         self.mean = churn.mean_join_days(self.facts)
         self.as_of = as_of

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +37,38 @@ def _join(*parts: str) -> str:
     return "/".join(p.rstrip("/") for p in parts)
 
 
+@dataclass
+class StagedExtract:
+    """What staging one extract wrote, with its line counts."""
+
+    staged: DataFrame
+    input_lines: int
+    quarantined_lines: int
+
+
+def stage_extract(raw: DataFrame, layout: schemas.ExtractLayout, staging_dir: str) -> StagedExtract:
+    """Write one staged table and its quarantined values, parsing the extract once.
+
+    The typed lines feed three consumers (staged table, quarantine, line counts), so they are
+    persisted for the duration of the job (memory, spilling to disk; lost blocks are recomputed).
+    """
+    spark = raw.sparkSession
+    cleaned = staging.clean_lines(raw, layout).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        staged_path = write_table(staging.stage_from_lines(cleaned, layout), _join(staging_dir, layout.staged))
+        write_table(staging.quarantine_from_lines(cleaned, layout),
+                    _join(staging_dir, f"{QUARANTINE}_{layout.staged}"))
+        counts = cleaned.agg(
+            F.count(F.lit(1)).alias("input_lines"),
+            F.count(F.when(~F.col(staging.VALID), 1)).alias("quarantined_lines")).first()
+    finally:
+        cleaned.unpersist()
+    return StagedExtract(spark.read.parquet(staged_path), counts["input_lines"], counts["quarantined_lines"])
+
+
 def stage_one(raw: DataFrame, layout: schemas.ExtractLayout, staging_dir: str) -> DataFrame:
     """Write one staged table and its quarantined values; return the staged table as written."""
-    spark = raw.sparkSession
-    staged_path = write_table(staging.stage(raw, layout), _join(staging_dir, layout.staged))
-    write_table(staging.quarantine_rows(raw, layout), _join(staging_dir, f"{QUARANTINE}_{layout.staged}"))
-    return spark.read.parquet(staged_path)
+    return stage_extract(raw, layout, staging_dir).staged
 
 
 def read_staged(spark: SparkSession, staging_dir: str) -> dict[str, DataFrame]:
@@ -69,14 +96,11 @@ def landing_to_staging(spark: SparkSession, landing_dir: str, staging_dir: str,
     rows = []
     for name, layout in schemas.LAYOUTS.items():
         raw = read_extract(spark, extract_path(landing_dir, layout, suffix), fmt)
-        staged = stage_one(raw, layout, staging_dir)
-        counts = staging.clean_lines(raw, layout).agg(
-            F.count(F.lit(1)).alias("input_lines"),
-            F.count(F.when(~F.col(staging.VALID), 1)).alias("quarantined_lines")).first()
-        staged_rows = staged.count()
-        rows.append((name, counts["input_lines"], counts["quarantined_lines"], staged_rows,
-                     counts["input_lines"] - counts["quarantined_lines"] - staged_rows,
-                     len(staged.columns)))
+        result = stage_extract(raw, layout, staging_dir)
+        staged_rows = result.staged.count()
+        rows.append((name, result.input_lines, result.quarantined_lines, staged_rows,
+                     result.input_lines - result.quarantined_lines - staged_rows,
+                     len(result.staged.columns)))
     return spark.createDataFrame(
         rows, "table_name string, input_lines bigint, quarantined_lines bigint, staged_rows bigint, "
               "dropped_lines bigint, staged_columns int")
