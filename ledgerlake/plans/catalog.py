@@ -117,6 +117,26 @@ def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ingest_report(spark, loaded)
 
 
+def stage_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the named extracts (trimmed headers, raw text) as ``<name>_cleaned.parquet``.
+
+    Missing extracts are skipped without shifting names; returns (table_name, path, rows) of what
+    was written, counted from the written files.
+    """
+    from ledgerlake.sources.sinks import write_named_tables
+    loaded = {name: read_extract_if_present(spark, extract_path(data_dir, extract))
+              for name, extract in INGEST_REQUEST.items()}
+    paths = write_named_tables({k: v for k, v in loaded.items() if v is not None},
+                               fresh_dir(spark, "staging-raw"))
+    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows")
+             for name, path in paths.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def ingest_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """All transaction extract files in one job: per source_file lines, bad lines and kept rows."""
     raw = _raw(spark, data_dir, schemas.TRANSACTIONS)

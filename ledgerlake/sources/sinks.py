@@ -30,3 +30,16 @@ def read_report(spark: SparkSession, path: str, labels: dict[str, str] | None =
         back = {v: k for k, v in labels.items()}
         df = df.select(*[df[f"`{c}`"].alias(back.get(c, c)) for c in df.columns])
     return df
+
+
+def write_named_tables(tables: dict[str, DataFrame], out_dir: str,
+                       suffix: str = "_cleaned.parquet") -> dict[str, str]:
+    """Write each table as ``<out_dir>/<name><suffix>``, replacing earlier copies.
+
+    Tables are keyed by name, so a table that could not be loaded never shifts the names of the
+    others.  Returns name to path.
+    """
+    paths = {}
+    for name, df in tables.items():
+        paths[name] = write_table(df, f"{out_dir.rstrip('/')}/{name}{suffix}")
+    return paths
