@@ -238,3 +238,38 @@ def customer_summary(tx: DataFrame, accounts: DataFrame, customers: DataFrame) -
         F.coalesce(F.col("_sum"), F.lit(0)).cast(TOTAL_TYPE).alias("total_amount"),
         half_even_mean(F.col("_sum"), F.coalesce(F.col("_n"), F.lit(0))).alias("average_amount"),
         F.col("_last").alias("last_transaction_date"))
+
+
+def net_balance_by_account(tx: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per staged account: opening balance, credits, debits and the resulting net balance.
+
+    Unlike the running balance (a plain sum of amounts), credits add and debits subtract, starting
+    from the opening balance (0 when unknown).  Transactions are pre-aggregated per account.
+    """
+    signed = (tx.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        F.sum(F.when(F.lower("transaction_type") == "credit", F.col("amount"))).alias("_credits"),
+        F.sum(F.when(F.lower("transaction_type") == "debit", F.col("amount"))).alias("_debits"),
+        F.count(F.lit(1)).alias("_rows")))
+    joined = accounts.select("account_id", "balance").join(signed, "account_id", "left")
+    credits = F.coalesce(F.col("_credits"), F.lit(0)).cast(TOTAL_TYPE)
+    debits = F.coalesce(F.col("_debits"), F.lit(0)).cast(TOTAL_TYPE)
+    opening = F.coalesce(F.col("balance"), F.lit(0)).cast("decimal(18,2)")
+    return joined.select(
+        "account_id", F.col("balance").alias("opening_balance"), credits.alias("credits"),
+        debits.alias("debits"), F.coalesce("_rows", F.lit(0)).cast("bigint").alias("transactions"),
+        (opening + credits - debits).cast(TOTAL_TYPE).alias("net_balance"))
+
+
+def monthly_net_flow(tx: DataFrame) -> DataFrame:
+    """Per month: credit and debit totals and counts, and the net flow (credits minus debits)."""
+    t = F.lower(F.col("transaction_type"))
+    dated = tx.where(F.col("date").isNotNull())
+    grouped = dated.groupBy(month_key("date").alias("month")).agg(
+        F.sum(F.when(t == "credit", F.col("amount"))).alias("_c"),
+        F.sum(F.when(t == "debit", F.col("amount"))).alias("_d"),
+        F.count(F.when((t == "credit") & F.col("amount").isNotNull(), 1)).alias("credit_count"),
+        F.count(F.when((t == "debit") & F.col("amount").isNotNull(), 1)).alias("debit_count"))
+    credits = F.coalesce(F.col("_c"), F.lit(0)).cast(TOTAL_TYPE)
+    debits = F.coalesce(F.col("_d"), F.lit(0)).cast(TOTAL_TYPE)
+    return grouped.select("month", credits.alias("credits"), debits.alias("debits"),
+                          "credit_count", "debit_count", (credits - debits).cast(TOTAL_TYPE).alias("net_flow"))

@@ -311,6 +311,16 @@ def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_summary(tx, acc, cus)
 
 
+def net_balance_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening balance plus credits minus debits, per staged account."""
+    return reports.net_balance_by_account(_tx(spark, data_dir), _accounts(spark, data_dir))
+
+
+def monthly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly credits, debits and net flow."""
+    return reports.monthly_net_flow(_tx(spark, data_dir))
+
+
 def reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the extracts, then write the five transformed reports; one row per report."""
     staging_dir = fresh_dir(spark, "staging")

@@ -329,6 +329,27 @@ LEFT JOIN accounts a ON a.customer_id = c.customer_id
 LEFT JOIN transactions t ON t.account_id = a.account_id
 GROUP BY c.customer_id, c.name, c.email"""
 
+NET_BALANCE_BY_ACCOUNT_SQL = STAGED_CTE + """
+SELECT a.account_id, a.balance AS opening_balance,
+       CAST(coalesce(sum(t.amount) FILTER (WHERE lower(t.transaction_type) = 'credit'), 0) AS DECIMAL(28,2)) AS credits,
+       CAST(coalesce(sum(t.amount) FILTER (WHERE lower(t.transaction_type) = 'debit'), 0) AS DECIMAL(28,2)) AS debits,
+       count(t.transaction_id)::BIGINT AS transactions,
+       CAST(coalesce(a.balance, 0)
+            + coalesce(sum(t.amount) FILTER (WHERE lower(t.transaction_type) = 'credit'), 0)
+            - coalesce(sum(t.amount) FILTER (WHERE lower(t.transaction_type) = 'debit'), 0) AS DECIMAL(28,2)) AS net_balance
+FROM accounts a LEFT JOIN transactions t USING (account_id)
+GROUP BY a.account_id, a.balance"""
+
+MONTHLY_NET_FLOW_SQL = STAGED_CTE + f"""
+SELECT {MONTH} AS month,
+       CAST(coalesce(sum(amount) FILTER (WHERE lower(transaction_type) = 'credit'), 0) AS DECIMAL(28,2)) AS credits,
+       CAST(coalesce(sum(amount) FILTER (WHERE lower(transaction_type) = 'debit'), 0) AS DECIMAL(28,2)) AS debits,
+       count(amount) FILTER (WHERE lower(transaction_type) = 'credit')::BIGINT AS credit_count,
+       count(amount) FILTER (WHERE lower(transaction_type) = 'debit')::BIGINT AS debit_count,
+       CAST(coalesce(sum(amount) FILTER (WHERE lower(transaction_type) = 'credit'), 0)
+            - coalesce(sum(amount) FILTER (WHERE lower(transaction_type) = 'debit'), 0) AS DECIMAL(28,2)) AS net_flow
+FROM transactions WHERE date IS NOT NULL GROUP BY 1"""
+
 _FEATURES = f"""
 , facts AS (
   SELECT t.account_id, max(t.date) AS last_transaction_date
@@ -427,4 +448,6 @@ CATALOG_SQL = {
     "churn_rate_by_account_type": CHURN_RATE_BY_ACCOUNT_TYPE_SQL,
     "inactive_accounts": INACTIVE_ACCOUNTS_SQL,
     "incremental_upsert_transactions": STAGE_TRANSACTIONS_SQL,
+    "net_balance_by_account": NET_BALANCE_BY_ACCOUNT_SQL,
+    "monthly_net_flow": MONTHLY_NET_FLOW_SQL,
 }

@@ -122,3 +122,13 @@ def test_null_keys_drop_out_and_null_sums_are_zero(spark):
     assert [(r.account_id, r.transactions, r.total_amount) for r in spans] == [(5, 1, Decimal("0.00"))]
     assert reports.high_risk_rows(tx, 5).count() == 1
     assert reports.monthly_active_accounts(tx).select(F.sum("transactions")).first()[0] == 1
+
+
+def test_net_balance_and_net_flow(spark):
+    tx, acc, cus = staged(spark, *bank_fixture(spark))
+    net = {r.account_id: r for r in reports.net_balance_by_account(tx, acc).collect()}
+    assert net[1].net_balance == Decimal("600.00"), "500 opening + 200 credit - 100 debit"
+    assert (net[4].credits, net[4].debits, net[4].transactions) == (Decimal("600.00"), Decimal("500.00"), 2)
+    flow = {r.month: r for r in reports.monthly_net_flow(tx).collect()}
+    assert flow["2024-02"].net_flow == Decimal("100.00")
+    assert (flow["2024-02"].credit_count, flow["2024-02"].debit_count) == (1, 1)
