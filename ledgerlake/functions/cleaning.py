@@ -93,6 +93,8 @@ def parse_column(raw, kind: str) -> tuple[Column, Column]:
     raw = _col(raw)
     if kind == schemas.PASS:
         return raw, F.lit(False)
+    if kind == schemas.TIMESTAMP:
+        return raw.cast("timestamp"), F.lit(False)
     v = blank_to_null(raw)
     typed = _PARSERS[kind](v)
     if kind == schemas.TEXT:

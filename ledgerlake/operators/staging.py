@@ -38,7 +38,7 @@ def clean_lines(raw: DataFrame, layout: schemas.ExtractLayout) -> DataFrame:
     for name, kind in layout.columns:
         value, bad = parse_column(F.col(name), kind)
         typed.append(value.alias(name))
-        if kind in (schemas.TEXT, schemas.PASS):
+        if kind in (schemas.TEXT, schemas.PASS, schemas.TIMESTAMP):
             continue
         bad_flags.append(bad)
         bad_values.append(F.when(bad, F.struct(F.lit(name).alias("column_name"),

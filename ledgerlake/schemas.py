@@ -8,13 +8,16 @@ Each landing column has a *kind* that decides how its trimmed text is parsed:
 - ``date_iso`` / ``date_dmy``: a strict calendar date, ``yyyy-MM-dd`` or day-first ``dd/MM/yyyy``.
 - ``text``: trimmed text, case and inner spacing kept.
 - ``pass``: delivery metadata that is copied unchanged (never null in the extract).
+- ``timestamp``: delivery time; kept as is when the extract carries a timestamp, parsed from
+  text when it comes from CSV.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-ID, LONG, MONEY, DATE_ISO, DATE_DMY, TEXT, PASS = "id", "long", "money", "date_iso", "date_dmy", "text", "pass"
+ID, LONG, MONEY, DATE_ISO, DATE_DMY, TEXT, PASS, TIMESTAMP = (
+    "id", "long", "money", "date_iso", "date_dmy", "text", "pass", "timestamp")
 
 MONEY_TYPE = "decimal(18,2)"
 
@@ -48,7 +51,7 @@ ACCOUNTS = ExtractLayout(
 TRANSACTIONS = ExtractLayout(
     "transaction_extract", "transactions",
     (("transaction_id", ID), ("account_id", LONG), ("date", DATE_ISO), ("amount", MONEY),
-     ("transaction_type", TEXT), ("source_file", PASS), ("extracted_at", PASS)),
+     ("transaction_type", TEXT), ("source_file", PASS), ("extracted_at", TIMESTAMP)),
 )
 
 LAYOUTS = {layout.staged: layout for layout in (CUSTOMERS, ACCOUNTS, TRANSACTIONS)}
