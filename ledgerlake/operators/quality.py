@@ -190,10 +190,14 @@ def duplicate_transaction_report(lines: DataFrame) -> DataFrame:
     distinct (account_id, date, amount, transaction_type) tuples with nulls equal; lines are first
     reduced to distinct versions per id, so the second aggregation sees few rows.
     """
-    valid = lines.where(F.col(VALID))
-    versions = (valid.groupBy("transaction_id", "account_id", "date", "amount", "transaction_type")
-                .agg(F.count(F.lit(1)).alias("_lines"), F.min("extracted_at").alias("_first"),
-                     F.max("extracted_at").alias("_last")))
+    # Validity is folded into the aggregates rather than filtered first: a filter on parsed
+    # values would be pushed below the redistribution of the scan and parse in one task.
+    is_valid = F.col(VALID)
+    versions = (lines.groupBy("transaction_id", "account_id", "date", "amount", "transaction_type")
+                .agg(F.count(F.when(is_valid, 1)).alias("_lines"),
+                     F.min(F.when(is_valid, F.col("extracted_at"))).alias("_first"),
+                     F.max(F.when(is_valid, F.col("extracted_at"))).alias("_last"))
+                .where(F.col("_lines") > 0))
     per_id = versions.groupBy("transaction_id").agg(
         F.sum("_lines").cast("bigint").alias("lines"),
         F.count(F.lit(1)).alias("versions"),
@@ -238,9 +242,10 @@ def late_transactions(lines: DataFrame, days: int = 30) -> DataFrame:
 
     The first arrival is the earliest ``extracted_at`` (ties take the earliest date).
     """
-    dated = lines.where(F.col(VALID) & F.col("date").isNotNull())
-    first = dated.groupBy("transaction_id").agg(
-        F.min(F.struct("extracted_at", "date")).alias("_first"))
+    usable = F.col(VALID) & F.col("date").isNotNull()
+    first = (lines.groupBy("transaction_id")
+             .agg(F.min(F.when(usable, F.struct("extracted_at", "date"))).alias("_first"))
+             .where(F.col("_first").isNotNull()))
     out = first.select("transaction_id", F.col("_first.date").alias("date"),
                        F.col("_first.extracted_at").alias("first_extracted_at"))
     late = F.datediff(F.to_date("first_extracted_at"), F.col("date"))
