@@ -21,7 +21,7 @@ from ledgerlake.sources.extracts import (
     extract_path, header_report, read_extract, read_extract_if_present,
 )
 
-#: Reference date and thresholds of the standard churn run.
+#: As-of date and thresholds of the standard churn run.
 AS_OF = "2024-07-01"
 CHURN_THRESHOLD = 400
 HIGH_RISK_THRESHOLD = 10000

@@ -7,7 +7,6 @@ shared folder the cluster names in ``spark.checkpoint.dir``.  Only when that set
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,38 +58,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def _parent_of_checkpoint(spark: SparkSession) -> str:
-    root = checkpoint_root(spark)
-    # getCheckpointDir returns <configured>/<application uuid>; keep job data beside it.
-    return root.rstrip("/")
-
-
 def output_root(spark: SparkSession) -> str:
     """Root folder for job outputs: ``spark.ledgerlake.output.dir`` or one under the checkpoint folder."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return _parent_of_checkpoint(spark) + "/ledgerlake-output"
+    # getCheckpointDir is <configured folder>/<application id>; job data goes beside checkpoints.
+    return checkpoint_root(spark).rstrip("/") + "/ledgerlake-output"
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under :func:`output_root` for one run of ``name``."""
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def to_local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(to_local_path(path), exist_ok=True)

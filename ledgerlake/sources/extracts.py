@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake import schemas
-from ledgerlake.session import to_local_path
 
 CSV_OPTIONS = {
     "header": "true",
@@ -129,10 +128,6 @@ def extract_path(landing_dir: str, layout_or_name, suffix: str = ".parquet") ->
     return f"{landing_dir.rstrip('/')}/{name}{suffix}"
 
 
-def path_exists(path: str) -> bool:
-    return os.path.exists(to_local_path(path)) if "://" not in path or path.startswith("file:") else True
-
-
 def load_landing(spark: SparkSession, landing_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """The three landing extracts of a folder, keyed by staged table name."""
     suffix = ".csv" if fmt == "csv" else ".parquet"
