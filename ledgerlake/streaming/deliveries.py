@@ -21,10 +21,10 @@ for the new one; summing the signed rows per month or account keeps exact totals
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 from typing import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,64 +101,54 @@ def quarantined(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # --- current versions with retractions ----------------------------------------------------------
 
-VERSION_FIELDS = ["extracted_at", "account_id", "date", "cents", "transaction_type", "source_file"]
-DELTA_SCHEMA = ("transaction_id long, sign int, account_id long, date date, cents long, "
-                "extracted_at timestamp")
-_STATE_SCHEMA = ("extracted_at timestamp, account_id long, date date, cents long, "
-                 "transaction_type string, source_file string")
+#: Version fields in ordering order; times and dates travel as integers through Python.
+VERSION_FIELDS = ["_at", "account_id", "_day", "cents", "transaction_type", "source_file"]
+_STATE_SCHEMA = "_at long, account_id long, _day int, cents long, transaction_type string, source_file string"
+_DELTA_SCHEMA = ("transaction_id long, sign int, account_id long, has_account boolean, day int, "
+                 "has_day boolean, cents long, has_amount boolean")
 
 
-def _order_key(row) -> tuple:
-    """Ordering of versions: fields in order, a missing value lowest (as the staging ``max``)."""
-    return tuple((v is not None and not (isinstance(v, float) and pd.isna(v)),
-                  v if v is not None and not (isinstance(v, float) and pd.isna(v)) else 0)
-                 for v in row)
+def _value(v):
+    """A pandas cell as a plain Python value; missing values (NaN from nullable ints) as None."""
+    if v is None or (isinstance(v, float) and v != v):
+        return None
+    return int(v) if isinstance(v, float) else v
 
 
-def _clean_value(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and pd.isna(v):
-        return None
-    if v is pd.NaT:
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v
+def _rank(version: tuple) -> tuple:
+    """Ordering of versions: field by field, a missing value lowest (as the staging ``max``)."""
+    return tuple((v is not None, v if v is not None else 0) for v in version)
 
 
 def _advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    tid = int(key[0])
-    best = tuple(state.get) if state.exists else None
-    previous = best
+    previous = tuple(state.get) if state.exists else None
+    best = previous
+    best_rank = _rank(best) if best is not None else None
     for pdf in batches:
-        for row in pdf[VERSION_FIELDS].itertuples(index=False, name=None):
-            row = tuple(_clean_value(v) for v in row)
-            if best is None or _order_key(_comparable(row)) > _order_key(_comparable(best)):
-                best = row
-    if best == previous:
+        for row in zip(*[pdf[c].tolist() for c in VERSION_FIELDS]):
+            version = tuple(_value(v) for v in row)
+            rank = _rank(version)
+            if best is None or rank > best_rank:
+                best, best_rank = version, rank
+    if best is None or best == previous:
         return
     state.update(best)
-    out = []
-    if previous is not None:
-        out.append(_delta_row(tid, -1, previous))
-    out.append(_delta_row(tid, 1, best))
-    yield pd.DataFrame(out, columns=["transaction_id", "sign", "account_id", "date", "cents", "extracted_at"])
-
+    versions = ([previous] if previous is not None else []) + [best]
+    signs = ([-1] if previous is not None else []) + [1]
 
-def _comparable(row):
-    out = []
-    for v in row:
-        if isinstance(v, dt.datetime):
-            out.append(v.replace(tzinfo=None))
-        else:
-            out.append(v)
-    return tuple(out)
+    def ints(i, dtype):
+        return np.array([v[i] if v[i] is not None else 0 for v in versions], dtype=dtype)
 
+    def present(i):
+        return np.array([v[i] is not None for v in versions], dtype=bool)
 
-def _delta_row(tid: int, sign: int, version: tuple) -> tuple:
-    extracted_at, account_id, date, cents, _, _ = version
-    return (tid, sign, account_id, date, cents, extracted_at)
+    yield pd.DataFrame({
+        "transaction_id": np.full(len(versions), int(key[0]), dtype=np.int64),
+        "sign": np.array(signs, dtype=np.int32),
+        "account_id": ints(1, np.int64), "has_account": present(1),
+        "day": ints(2, np.int32), "has_day": present(2),
+        "cents": ints(3, np.int64), "has_amount": present(3),
+    })
 
 
 def current_versions(valid_lines: DataFrame) -> DataFrame:
@@ -166,13 +156,20 @@ def current_versions(valid_lines: DataFrame) -> DataFrame:
 
     Lines must have the staged transaction columns.  For every id whose current version (latest
     ``extracted_at``, ties broken as in staging) changes in a micro-batch, emits ``-1`` with the
-    replaced version (if any) and ``+1`` with the new one.  Amounts travel as integer cents.
+    replaced version (if any) and ``+1`` with the new one: transaction_id, sign, account_id, date
+    and amount in integer cents.
     """
     prepared = valid_lines.select(
-        "transaction_id", "extracted_at", "account_id", "date",
-        (F.col("amount") * F.lit(100)).cast("long").alias("cents"), "transaction_type", "source_file")
-    return prepared.groupBy("transaction_id").applyInPandasWithState(
-        _advance, DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        "transaction_id", F.unix_micros("extracted_at").alias("_at"), "account_id",
+        F.unix_date("date").alias("_day"), (F.col("amount") * F.lit(100)).cast("long").alias("cents"),
+        "transaction_type", "source_file")
+    deltas = prepared.groupBy("transaction_id").applyInPandasWithState(
+        _advance, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return deltas.select(
+        "transaction_id", "sign",
+        F.when(F.col("has_account"), F.col("account_id")).alias("account_id"),
+        F.when(F.col("has_day"), F.date_from_unix_date("day")).alias("date"),
+        F.when(F.col("has_amount"), F.col("cents")).alias("cents"))
 
 
 # --- small running aggregates -------------------------------------------------------------------
