@@ -83,7 +83,9 @@ def spread_splits(df: DataFrame, min_partitions: int | None = None) -> DataFrame
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
+        # Hash of the whole line: balanced and deterministic on retries, without the local sort
+        # that Spark adds before a round-robin redistribution.
+        return df.repartition(want, F.xxhash64(*df.columns))
     return df
 
 
