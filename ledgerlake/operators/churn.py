@@ -94,11 +94,31 @@ def churn_features(tx: DataFrame, accounts: DataFrame, customers: DataFrame, as_
     facts = facts if facts is not None else account_facts(tx, accounts, customers, as_of)
     if mean is None:
         mean = mean_join_days(facts)
-    joined = tx.select("transaction_id", "account_id", "date", "amount", "transaction_type").join(
-        facts.drop("_rows"), "account_id", "left")
+    rows = tx.select("transaction_id", "account_id", "date", "amount", "transaction_type")
+    joined = join_facts_splitting_hot_accounts(rows, facts)
     return joined.select(*FEATURE_COLUMNS[:-1], _filled_join_days(mean).alias("join_days_ago"))
 
 
+#: Accounts holding at least this share of transactions are joined by broadcast.
+HOT_ACCOUNT_SHARE = 0.01
+
+
+def join_facts_splitting_hot_accounts(rows: DataFrame, facts: DataFrame,
+                                      share: float = HOT_ACCOUNT_SHARE) -> DataFrame:
+    """Left-join transaction rows to their account's facts without one task per busy account.
+
+    Accounts holding at least ``share`` of all rows are at most ``1 / share`` accounts, so their
+    facts are broadcast and their rows joined where they are; all other rows take the ordinary
+    shuffle join, in which no key is large.  The per-account row counts come from ``facts``.
+    """
+    total = facts.agg(F.sum("_rows").alias("n")).scalar()
+    hot = facts.where(F.col("_rows") >= F.lit(share) * total).drop("_rows")
+    hot_keys = F.broadcast(hot.select("account_id"))
+    hot_rows = rows.join(hot_keys, "account_id", "left_semi").join(F.broadcast(hot), "account_id", "left")
+    cold_rows = rows.join(hot_keys, "account_id", "left_anti").join(facts.drop("_rows"), "account_id", "left")
+    return hot_rows.unionByName(cold_rows)
+
+
 def label(days: Column, threshold) -> Column:
     """1 when ``days`` is not null and strictly greater than ``threshold``, else 0."""
     return F.when(days.isNotNull() & (days > threshold), F.lit(1)).otherwise(F.lit(0)).cast("int")
