@@ -121,7 +121,7 @@ def shingle_codes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np
         codes += padded[i:i + n] * factor
         inside = begins[short] + i < ends[short]
         small += np.where(inside, padded[np.minimum(begins[short] + i, n)] * factor, np.uint64(0))
-        factor = factor * _FACTOR
+        factor = np.uint64(int(factor) * int(_FACTOR) % (1 << 64))
     codes[begins[short]] = small + (ends - begins)[short].astype(np.uint64)
     keep = np.ones(n, dtype=bool)
     for i in range(1, width):
