@@ -139,10 +139,11 @@ def confirm_pairs(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -
 
     spark = docs.sparkSession
     path = fresh_dir(spark, "near-duplicate-texts")
+    # The ids and texts to join grow with the documents, so they are shuffled at every size.
     met = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    docs.select(F.col("doc_id").cast("long"), "text").join(met, "doc_id", "left_semi").write.parquet(path)
+    docs.select(F.col("doc_id").cast("long"), "text").join(met.hint("merge"), "doc_id", "left_semi").write.parquet(path)
     texts = spark.read.parquet(path)
-    side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
+    side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")).hint("merge")
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
