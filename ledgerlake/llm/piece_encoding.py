@@ -32,8 +32,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: Parts of texts whose ids a task keeps; the cache is emptied when it is full.
 CACHE_PARTS = 300_000
 
-#: Letters and digits, or other signs, each with the spaces before them.
-_PARTS = re.compile(f"{SPACE}*[^\\W_{SPACE}]+|{SPACE}*(?:[^\\w{SPACE}]|_)+|{SPACE}+")
+#: Signs with the spaces before them; no merge spans the end of such a part.
+_PARTS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class PieceEncoder:
@@ -48,9 +48,7 @@ class PieceEncoder:
         self.rank = {p: -library.get_score(i) for p, i in self.ids.items()}
         self.pairs = {p[i:i + 2] for p in self.ids for i in range(len(p) - 1)}
         # The pattern that cuts texts into parts must not cut a piece.
-        self.parts = _PARTS if all(_PARTS.fullmatch(p) for p in self.ids) else re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        if not all(self.parts.fullmatch(p) for p in self.ids):
-            self.parts = re.compile(r"(?s).+")
+        self.parts = _PARTS if all(_PARTS.fullmatch(p) for p in self.ids) else re.compile(r"(?s).+")
         # A piece that merging never makes can't be part of a result.
         made = [p for p in self.ids if self.merge(p) == [p]]
         known = set(made)
