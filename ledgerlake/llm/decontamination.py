@@ -32,7 +32,7 @@ WORDS = 5
 #: Shingles of the items that one scan of the documents looks for; 16 bytes each.
 BLOCK_SHINGLES = 2_000_000
 
-#: Words of an item that count towards its block; a longer item fills a block alone.
+#: Upper bits of a hash by which most shingles of the documents are passed over.
 _FILTER_BITS = 22
 
 
@@ -82,17 +82,23 @@ class ItemBlock:
                     yield int(t), item, common, len(wanted)
 
 
+def item_blocks(items: DataFrame, containment: float) -> Iterator[ItemBlock]:
+    """The items (``item_id``, ``text``) in blocks of about BLOCK_SHINGLES shingles at most."""
+    # A text of n characters has at most n / 2 words.
+    items = items.where("text is not null").select("item_id", "text", (F.length("text") / 2 + 1).cast("long").alias("size"))
+    blocks = 2 * (items.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES + 1
+    for number in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number).select("item_id", "text").toArrow()
+        if len(rows):
+            yield ItemBlock(rows["item_id"].to_pylist(), rows["text"].to_pylist(), containment)
+
+
 def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.8) -> DataFrame:
     """``doc_id, item_id, n_common, n_item, containment`` of every item found in a document.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``.
     """
     schema = "doc_id long, item_id long, n_common int, n_item int, containment double"
-    # A text of n characters has at most n / 2 words.
-    items = items.where("text is not null").select("item_id", "text", F.least(F.length("text") / 2 + 1, F.lit(BLOCK_SHINGLES)).cast("long").alias("size"))
-    total = items.agg(F.sum("size")).first()[0] or 0
-    blocks = 2 * total // BLOCK_SHINGLES + 1
-    items = items.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(blocks)))
 
     def scan(block: ItemBlock) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,14 +112,24 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.8)
                                                pa.array(size, pa.int32()), pa.array(common / size)], names=["doc_id", "item_id", "n_common", "n_item", "containment"])
         return docs.select("doc_id", "text").mapInArrow(find, schema)
 
-    found = []
-    for number in range(blocks):
-        rows = items.where(F.col("block") == number).select("item_id", "text").toArrow()
-        if len(rows):
-            found.append(scan(ItemBlock(rows["item_id"].to_pylist(), rows["text"].to_pylist(), containment)))
+    found = [scan(block) for block in item_blocks(items, containment)]
     return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame, containment: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` that hold no item, with all their columns; the documents aren't shuffled."""
+    def without(docs: DataFrame, block: ItemBlock) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = np.ones(len(batch), bool)
+                for row, codes, bounds in _shingle_sets(batch.column("text")):
+                    clean[[row + hit[0] for hit in block.search(codes, bounds)]] = False
+                yield batch.filter(pa.array(clean))
+        return docs.mapInArrow(keep, docs.schema)
+
+    return reduce(without, item_blocks(items, containment), docs)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document holds at least 80 % of."""
     return contained_items(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

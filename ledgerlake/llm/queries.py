@@ -2,6 +2,7 @@
 
 from ledgerlake.llm.decontamination import benchmark_leaks
 from ledgerlake.llm.language_id import document_languages
+from ledgerlake.llm.language_model import document_scores
 from ledgerlake.llm.near_duplicates import document_near_duplicates
 from ledgerlake.llm.piece_encoding import document_tokens
 from ledgerlake.llm.repeated_passages import document_passages
@@ -10,5 +11,5 @@ from ledgerlake.llm.url_rules import page_verdicts
 from ledgerlake.llm.vector_duplicates import embedding_near_duplicates
 from ledgerlake.llm.web_archive import archived_pages
 
-__all__ = ["archived_pages", "benchmark_leaks", "document_languages", "document_near_duplicates", "document_passages",
+__all__ = ["archived_pages", "benchmark_leaks", "document_languages", "document_near_duplicates", "document_passages", "document_scores",
            "document_tokens", "document_toxicity", "embedding_near_duplicates", "page_verdicts"]

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text_codes import chunks, mix, span_codes
+from ledgerlake.llm.text_codes import chunks, mix, span_codes, window_codes
 
 LENGTH = 50
 ANCHOR = 24
@@ -44,18 +44,16 @@ def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     """First and last start of the windows that share an anchor, the anchor's hash, and their text."""
     if len(data) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    at = np.arange(len(data) - ANCHOR + 1)
-    codes = low = span_codes(data, at, at + ANCHOR)
-    where, span, wanted = at.astype(np.int32), 1, LENGTH - ANCHOR + 1
-    while span < wanted:  # the smallest of twice as many in each step; the leftmost of equals
+    codes = window_codes(data, ANCHOR)
+    # The upper half of a hash and its position in one number: the least is the leftmost of the smallest.
+    low, span, wanted = codes & ~_LOW | np.arange(len(codes), dtype=np.uint64), 1, LENGTH - ANCHOR + 1
+    while span < wanted:  # the least of up to twice as many in each step
         step = min(span, wanted - span)
-        less = low[step:] < low[:-step]
-        where = np.where(less, where[step:], where[:-step])
-        low = np.where(less, low[step:], low[:-step])
+        low = np.minimum(low[step:], low[:-step])
         span += step
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     starts = np.flatnonzero(text[:len(low)] == text[LENGTH - 1:])
-    anchor, text = where[starts], text[starts]
+    anchor, text = (low[starts] & _LOW).astype(np.int64), text[starts]
     new = np.ones(len(starts), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
     first = np.flatnonzero(new)
@@ -330,11 +328,12 @@ def removed_ranges(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) with ``copy`` (an earlier document has the same text) and, for the
     others, ``begins`` and ``ends`` of ranges to remove, in bytes; ranges may overlap."""
     spark = docs.sparkSession
-    buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Both joins deal out the same rows of the texts, so Spark shuffles the texts once.
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     lists = lambda df, *names: df.groupBy("doc_id").agg(*[F.flatten(F.collect_list(n)).alias(n) for n in names])
-    asked = docs.join(lists(shared_anchors(docs, buckets), "codes").hint("merge"), "doc_id")
-    ranges = lists(repeated_ranges(snippets(asked, buckets)), "begins", "ends")
+    asked = docs.join(lists(shared_anchors(docs, parts), "codes").hint("merge"), "doc_id")
+    ranges = lists(repeated_ranges(snippets(asked, 8 * parts)), "begins", "ends")
     digests = docs.where("text is not null").select("doc_id", F.sha2(F.encode("text", "UTF-8"), 256).alias("digest"))
     copies = (digests.join(digests.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "digest")
               .where("doc_id > first_id").select("doc_id", F.lit(True).alias("copy")))
@@ -367,6 +366,17 @@ def deduplicate_passages(docs: DataFrame) -> DataFrame:
     return removed_ranges(docs).mapInArrow(remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
+def drop_repeated_passages(docs: DataFrame) -> DataFrame:
+    """``docs`` without repeated passages in ``text``, and without the rows that lost all their text.
+
+    Bytes of a character that was cut go too.  Other columns stay as they are.
+    """
+    done = deduplicate_passages(docs).where("n_removed < n_bytes or n_bytes = 0")
+    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.decode("kept", "UTF-8"), "\uFFFD", "")).otherwise(F.decode("kept", "UTF-8"))
+    rest = docs.drop("text").hint("merge")
+    return done.select("doc_id", text.alias("text")).join(rest, "doc_id").select(docs.columns)
+
+
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the passages that earlier documents hold."""
     done = deduplicate_passages(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -100,6 +100,16 @@ def span_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((total[ends] - total[starts]) * _powers_of(_INVERSE, len(data) + 1)[starts])
 
 
+def window_codes(data: np.ndarray, width: int) -> np.ndarray:
+    """A code for the ``width`` bytes from each position on that has as many."""
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _powers_of(_FACTOR, len(data)), out=total[1:])
+    codes = (total[width:] - total[:-width]) * _powers_of(_INVERSE, len(data) + 1 - width)
+    codes ^= codes >> np.uint64(32)
+    codes *= np.uint64(0x9FB21C651E98DF25)
+    return codes
+
+
 def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The code of every word, and for each text the range of its words."""
     starts, ends, bounds = word_spans(data, offsets)

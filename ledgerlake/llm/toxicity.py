@@ -159,6 +159,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(score, schema)
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
+    """The rows of ``docs`` that aren't toxic, with all their columns."""
+    if model is None:
+        return docs
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, offsets in chunks(batch.column("text")):
+                x = _present(model.column, data, offsets)
+                for w in model.weights:
+                    p = probability(x, w)
+                    x = np.column_stack([x, p])
+                yield batch.slice(row, end - row).filter(pa.array(p <= model.threshold))
+
+    return docs.mapInArrow(judge, docs.schema)
+
+
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(labels.select("doc_id", "quality", "toxic"), "doc_id")
 
