@@ -65,7 +65,7 @@ def _gathered(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator
     """Chunks (columns, bytes, offsets) of several batches with together about FLUSH_BYTES of text."""
     held, size = [], 0
     for batch in batches:
-        for row, end, data, offsets in chunks(batch.column("text"), FLUSH_BYTES // 4):
+        for row, end, data, offsets in chunks(batch.column("text")):
             held.append(([batch.column(c)[row:end] for c in columns], data, offsets))
             size += len(data)
             if size >= FLUSH_BYTES:
@@ -332,18 +332,19 @@ def removed_ranges(docs: DataFrame) -> DataFrame:
     # Both joins deal out the same rows of the texts, so Spark shuffles the texts once.
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     lists = lambda df, *names: df.groupBy("doc_id").agg(*[F.flatten(F.collect_list(n)).alias(n) for n in names])
-    asked = docs.join(lists(shared_anchors(docs, parts), "codes").hint("merge"), "doc_id")
-    ranges = lists(repeated_ranges(snippets(asked, 8 * parts)), "begins", "ends")
+    asked = docs.join(lists(shared_anchors(docs, 2 * parts), "codes").hint("merge"), "doc_id")
+    ranges = lists(repeated_ranges(snippets(asked, 4 * parts)), "begins", "ends")
     digests = docs.where("text is not null").select("doc_id", F.sha2(F.encode("text", "UTF-8"), 256).alias("digest"))
     copies = (digests.join(digests.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "digest")
               .where("doc_id > first_id").select("doc_id", F.lit(True).alias("copy")))
     return docs.join(ranges.hint("merge"), "doc_id", "left").join(copies.hint("merge"), "doc_id", "left")
 
 
-def deduplicate_passages(docs: DataFrame) -> DataFrame:
+def deduplicate_passages(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """``doc_id, kept, n_bytes, n_removed, n_spans`` of each row; ``kept`` is what remains, as bytes.
 
-    Removal may cut a character of several bytes, so ``kept`` need not be valid UTF-8.
+    Removal may cut a character of several bytes.  ``whole_characters`` drops what is left of such a
+    character, which makes ``kept`` valid UTF-8; the counts are those of the exact removal.
     """
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -356,7 +357,8 @@ def deduplicate_passages(docs: DataFrame) -> DataFrame:
                     if begins:
                         begins, ends = _merged(np.array(begins), np.array(ends))
                         kept = b"".join(data[a:b] for a, b in zip([0, *ends.tolist()], [*begins.tolist(), len(data)]))
-                        rows.append((kept, len(data), len(data) - len(kept), len(begins)))
+                        whole = kept.decode(errors="ignore").encode() if whole_characters else kept
+                        rows.append((whole, len(data), len(data) - len(kept), len(begins)))
                     else:
                         rows.append((data, len(data), 0, 0))
                 kept, *counts = zip(*rows)
@@ -371,10 +373,9 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Bytes of a character that was cut go too.  Other columns stay as they are.
     """
-    done = deduplicate_passages(docs).where("n_removed < n_bytes or n_bytes = 0")
-    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.decode("kept", "UTF-8"), "\uFFFD", "")).otherwise(F.decode("kept", "UTF-8"))
+    done = deduplicate_passages(docs, whole_characters=True).where("n_removed < n_bytes or n_bytes = 0")
     rest = docs.drop("text").hint("merge")
-    return done.select("doc_id", text.alias("text")).join(rest, "doc_id").select(docs.columns)
+    return done.select("doc_id", F.decode("kept", "UTF-8").alias("text")).join(rest, "doc_id").select(docs.columns)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
