@@ -1,8 +1,9 @@
 """Scores documents with a hierarchical Pitman-Yor language model.
 
 Words are dishes of a restaurant.  A new table there serves either any word of the vocabulary, in which all
-unknown words are one more entry, or a word that the parents spell byte by byte, in restaurants for the last three, two, one and no bytes, each the parent of the longer
-contexts that end in it.  In each restaurant customers (occurrences) sit at tables, and each table is one
+unknown words are one more entry, or a word that the parents spell byte by byte.  The parents are
+restaurants for the last three, two, one and no bytes, each the parent of the longer contexts that end in
+it.  In each restaurant customers (occurrences) sit at tables, and each table is one
 customer of the parent.  How many tables serve a dish is sampled by Gibbs sweeps: all customers of a dish
 leave and are seated again by the Chinese-restaurant rule, given everybody else.  Probabilities are averaged
 over the sweeps kept.

@@ -5,8 +5,8 @@ text's features, the probabilities that the earlier models gave, so that it lear
 together.  While training, those probabilities come from models fitted on other folds; otherwise a
 later model would trust the earlier ones more than they deserve on new texts.
 
-The features say which byte five-grams a text holds at all; the ones used are those whose presence
-differs most between the labelled classes.
+The features say how densely byte five-grams stand in a text: a long clean text holds some suspicious ones
+by chance, a toxic one holds them all along.  The ones used differ most between the labelled classes.
 
 Rows: a null or empty text has no feature and is scored as such.  Rows whose labels are null, or whose
 id is not labelled, take no part in training.  Without labelled rows of both classes nothing is toxic.
@@ -29,6 +29,10 @@ from ledgerlake.llm.text_codes import LOWER, chunks
 HASHES, FEATURES, WIDTH = 1 << 20, 1500, 5
 FOLDS = 4
 
+#: A five-gram that stands once in this many counts half.
+DENSE = 300
+PENALTY = 2e-4
+
 _LETTERS = LOWER.copy()
 _LETTERS[[b for b in range(128) if not chr(b).isalnum()]] = 32
 
@@ -56,14 +60,21 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return code[inside], row[:n][inside]
 
 
-def _present(column: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Texts x features: 1 where the text holds the feature."""
+def _density(count: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    """From 0 to 1, how densely ``count`` occurrences stand among ``size`` five-grams."""
+    return count * DENSE / (count * DENSE + size)
+
+
+def _features(column: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Texts x features: the density of each feature."""
     code, row = _grams(data, offsets)
+    n, width = len(offsets) - 1, int(column.max()) + 1
     feature = column[code]
     used = feature >= 0
-    x = np.zeros((len(offsets) - 1, int(column.max()) + 1), np.float32)
-    x[row[used], feature[used]] = 1
-    return x
+    cells, counts = np.unique(row[used].astype(np.int64) * width + feature[used], return_counts=True)
+    x = np.zeros(n * width, np.float32)
+    x[cells] = _density(counts, np.bincount(row, minlength=n)[cells // width])
+    return x.reshape(n, width)
 
 
 def _chain(x: np.ndarray, y: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
@@ -72,9 +83,9 @@ def _chain(x: np.ndarray, y: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     for k in range(y.shape[1]):
         held = np.zeros(len(x), np.float32)
         for f in range(FOLDS):
-            w = fit_logistic(x[fold != f], y[fold != f, k], penalty=2e-3)
+            w = fit_logistic(x[fold != f], y[fold != f, k], penalty=PENALTY)
             held[fold == f] = probability(x[fold == f], w)
-        weights.append(fit_logistic(x, y[:, k], penalty=2e-3))
+        weights.append(fit_logistic(x, y[:, k], penalty=PENALTY))
         x = np.column_stack([x, held])
     return weights, x[:, -1]
 
@@ -109,20 +120,25 @@ def fit_toxicity_model(labelled: DataFrame, categories: list[str], per_class: in
         for batch in batches:
             for row, end, data, offsets in chunks(batch.column("text")):
                 code, of = _grams(data, offsets)
-                both = np.unique(of.astype(np.uint64) << np.uint64(32) | code)
+                both, counts = np.unique(of.astype(np.uint64) << np.uint64(32) | code, return_counts=True)
                 at = np.searchsorted(both >> np.uint64(32), np.arange(end - row + 1))
                 code = (both & np.uint64(0xFFFFFFFF)).astype(np.uint32)
                 yield pa.record_batch({"doc_id": batch.column("doc_id")[row:end], **{c: batch.column(c)[row:end] for c in wanted},
-                                       "grams": pa.array([code[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())})
+                                       "grams": pa.array([code[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary()),
+                                       "counts": pa.array([counts[a:b].astype(np.int32).tobytes() for a, b in zip(at, at[1:])], pa.binary())})
 
     kind = sample.schema["doc_id"].dataType.simpleString()
-    got = sample.mapInArrow(distinct_grams, f"doc_id {kind}, " + ", ".join(f"{c} int" for c in wanted) + ", grams binary").toArrow()
+    got = sample.mapInArrow(distinct_grams, f"doc_id {kind}, " + ", ".join(f"{c} int" for c in wanted) + ", grams binary, counts binary").toArrow()
     got = got.sort_by("doc_id")  # the folds don't depend on the order in which tasks end
     y = np.column_stack([got[c].to_numpy() for c in wanted]).astype(np.float32)
     grams = [np.frombuffer(g, np.uint32) for g in got["grams"].to_pylist()]
+    counts = [np.frombuffer(n, np.int32) for n in got["counts"].to_pylist()]
+    dense = [_density(n, n.sum()) for n in counts]
     chosen: set[int] = set()
     for k in range(y.shape[1]):
-        held = [np.bincount(np.concatenate([np.zeros(0, np.uint32), *[g for g, v in zip(grams, y[:, k]) if v == c]]), minlength=HASHES) for c in (0, 1)]
+        held = np.zeros((2, HASHES))
+        for g, d, v in zip(grams, dense, y[:, k]):
+            held[int(v), g] += d
         size = [max(1, int((y[:, k] == c).sum())) for c in (0, 1)]
         apart = np.log((held[1] + 0.5) / (size[1] + 1)) - np.log((held[0] + 0.5) / (size[0] + 1))
         weight = np.abs(apart) * np.sqrt(np.abs(held[1] / size[1] - held[0] / size[0]))
@@ -130,9 +146,9 @@ def fit_toxicity_model(labelled: DataFrame, categories: list[str], per_class: in
     column = np.full(HASHES, -1, np.int16)
     column[sorted(chosen)] = np.arange(len(chosen))
     x = np.zeros((len(grams), len(chosen)), np.float32)
-    for i, g in enumerate(grams):
+    for i, (g, d) in enumerate(zip(grams, dense)):
         at = column[g]
-        x[i, at[at >= 0]] = 1
+        x[i, at[at >= 0]] = d[at >= 0]
     weights, held = _chain(x, y)
     return ToxicityModel(categories, column, weights, _best_threshold(held, y[:, -1]))
 
@@ -148,7 +164,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
             for row, end, data, offsets in chunks(batch.column("text")):
                 toxic, found = np.zeros(end - row, bool), []
                 if model:
-                    x = _present(model.column, data, offsets)
+                    x = _features(model.column, data, offsets)
                     for w in model.weights:
                         found.append(probability(x, w))
                         x = np.column_stack([x, found[-1]])
@@ -167,7 +183,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in chunks(batch.column("text")):
-                x = _present(model.column, data, offsets)
+                x = _features(model.column, data, offsets)
                 for w in model.weights:
                     p = probability(x, w)
                     x = np.column_stack([x, p])
