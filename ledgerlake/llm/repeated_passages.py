@@ -36,6 +36,9 @@ SHALLOW = 24
 #: Bytes of text whose anchors or snippets are sent together.
 FLUSH_BYTES = 24 << 20
 
+#: Answers that a task gathers before it sends them, so that a document gets one row for many buckets.
+FLUSH_ANSWERS = 2_000_000
+
 _MANY = -1
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -158,18 +161,33 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
                                 "counts": pa.array([b""]), "codes": pa.array([(code & _LOW).astype(np.uint32).tobytes()])})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for found in shared(batches):
+            held.append(found)
+            size += len(found[0])
+            if size >= FLUSH_ANSWERS:
+                yield by_document(held)
+                held, size = [], 0
+        if size:
+            yield by_document(held)
+
+    def by_document(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        ids, code = (np.concatenate(x) for x in zip(*held))
+        order = np.argsort(ids, kind="stable")
+        doc_id, codes = _lists(ids[order], code[order].view(np.int32))
+        return pa.record_batch([doc_id, codes], names=["doc_id", "codes"])
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for ids, mark, counts, code in _by_bucket(batches, {"docs": np.int64, "marks": np.uint64, "counts": np.int32, "codes": np.uint32}):
             if len(counts):
                 ids, mark = np.repeat(ids, counts), np.repeat(mark, counts)
                 order = np.lexsort((ids, mark, code))
                 ids, mark, code = ids[order], mark[order], code[order]
                 bounds = _cut(code)
-                shared = np.repeat((mark[bounds[:-1]] != mark[bounds[1:] - 1]) | (np.minimum.reduceat(ids, bounds[:-1]) == _MANY), np.diff(bounds))
-                shared &= np.concatenate([[True], (code[1:] != code[:-1]) | (mark[1:] != mark[:-1])]) & (ids != _MANY)
-                order = np.flatnonzero(shared)[np.argsort(ids[shared], kind="stable")]
-                ids, code = ids[order], code[order]
-            doc_id, codes = _lists(ids, code.view(np.int32))
-            yield pa.record_batch([doc_id, codes], names=["doc_id", "codes"])
+                met = np.repeat((mark[bounds[:-1]] != mark[bounds[1:] - 1]) | (np.minimum.reduceat(ids, bounds[:-1]) == _MANY), np.diff(bounds))
+                met &= np.concatenate([[True], (code[1:] != code[:-1]) | (mark[1:] != mark[:-1])]) & (ids != _MANY)
+                ids, code = ids[met], code[met]
+            yield ids, code
 
     return (docs.select("doc_id", "text").mapInArrow(ask, request).repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(answer, "doc_id long, codes array<int>"))
