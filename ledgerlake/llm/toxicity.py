@@ -26,7 +26,7 @@ from ledgerlake.llm.linear import fit_logistic, probability
 from ledgerlake.llm.text_codes import LOWER, chunks
 
 #: Five-grams are hashed to this many values, of which ``FEATURES`` are used for each category.
-HASHES, FEATURES, WIDTH = 1 << 20, 1500, 5
+HASHES, FEATURES, WIDTH = 1 << 20, 600, 5
 FOLDS = 4
 
 #: A five-gram that stands once in this many counts half.
@@ -100,6 +100,36 @@ def _best_threshold(p: np.ndarray, y: np.ndarray) -> float:
     return float((p[at] + p[at + 1]) / 2)
 
 
+def _telling_grams(sample: DataFrame, labels: list[str]) -> list[int]:
+    """The FEATURES five-grams whose density differs most between the classes of each label, in order."""
+    unit = 1 << 20  # densities are summed as whole numbers, so the order of the tasks changes nothing
+    sides = [(label, value) for label in labels for value in (0, 1)]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(sides), HASHES))
+        for batch in batches:
+            for row, end, data, offsets in chunks(batch.column("text")):
+                code, of = _grams(data, offsets)
+                cells, counts = np.unique(of.astype(np.int64) * HASHES + code, return_counts=True)
+                of, code = cells // HASHES, cells % HASHES
+                dense = np.rint(unit * _density(counts, np.bincount(of, counts, minlength=end - row)[of]))
+                for total, (label, value) in zip(sums, sides):
+                    own = batch.column(label)[row:end].to_numpy()[of] == value
+                    total += np.bincount(code[own], dense[own], minlength=HASHES)
+        held = np.flatnonzero(sums.any(0))
+        yield pa.record_batch({"gram": pa.array(held, pa.int32()), **{f"s{i}": pa.array(v[held].astype(np.int64)) for i, v in enumerate(sums)}})
+
+    sizes = sample.agg(*[F.count_if(F.col(label) == value) for label, value in sides]).first()
+    sums = (sample.select("text", *labels).mapInArrow(add_up, "gram int, " + ", ".join(f"s{i} long" for i in range(len(sides))))
+            .groupBy("gram").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(len(sides))]))
+    chosen: set[int] = set()
+    for i in range(0, len(sides), 2):
+        (a, n), (b, m) = ((F.col(f"s{k}") / unit, max(1, sizes[k])) for k in (i, i + 1))
+        weight = F.abs(F.log((b + 0.5) / (m + 1)) - F.log((a + 0.5) / (n + 1))) * F.sqrt(F.abs(b / m - a / n))
+        chosen.update(r.gram for r in sums.orderBy(weight.desc(), "gram").limit(FEATURES).collect())
+    return sorted(chosen) or [0]
+
+
 def fit_toxicity_model(labelled: DataFrame, categories: list[str], per_class: int = 3000) -> ToxicityModel | None:
     """Fit the chain on rows of ``doc_id``, ``text`` and a 0/1 column for each category, the last one ``toxic``.
 
@@ -116,39 +146,22 @@ def fit_toxicity_model(labelled: DataFrame, categories: list[str], per_class: in
     sample = rows.where(chance < share).select("doc_id", "text", *[F.col(c).cast("int").alias(f"y{i}") for i, c in enumerate(categories)])
     wanted = [f"y{i}" for i in range(len(categories))]
 
-    def distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chosen = _telling_grams(sample, wanted)
+    column = np.full(HASHES, -1, np.int16)
+    column[chosen] = np.arange(len(chosen))
+
+    def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in chunks(batch.column("text")):
-                code, of = _grams(data, offsets)
-                both, counts = np.unique(of.astype(np.uint64) << np.uint64(32) | code, return_counts=True)
-                at = np.searchsorted(both >> np.uint64(32), np.arange(end - row + 1))
-                code = (both & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+                x = _features(column, data, offsets).astype(np.float16)
                 yield pa.record_batch({"doc_id": batch.column("doc_id")[row:end], **{c: batch.column(c)[row:end] for c in wanted},
-                                       "grams": pa.array([code[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary()),
-                                       "counts": pa.array([counts[a:b].astype(np.int32).tobytes() for a, b in zip(at, at[1:])], pa.binary())})
+                                       "x": pa.array([v.tobytes() for v in x], pa.binary())})
 
     kind = sample.schema["doc_id"].dataType.simpleString()
-    got = sample.mapInArrow(distinct_grams, f"doc_id {kind}, " + ", ".join(f"{c} int" for c in wanted) + ", grams binary, counts binary").toArrow()
+    got = sample.mapInArrow(featurize, f"doc_id {kind}, " + ", ".join(f"{c} int" for c in wanted) + ", x binary").toArrow()
     got = got.sort_by("doc_id")  # the folds don't depend on the order in which tasks end
     y = np.column_stack([got[c].to_numpy() for c in wanted]).astype(np.float32)
-    grams = [np.frombuffer(g, np.uint32) for g in got["grams"].to_pylist()]
-    counts = [np.frombuffer(n, np.int32) for n in got["counts"].to_pylist()]
-    dense = [_density(n, n.sum()) for n in counts]
-    chosen: set[int] = set()
-    for k in range(y.shape[1]):
-        held = np.zeros((2, HASHES))
-        for g, d, v in zip(grams, dense, y[:, k]):
-            held[int(v), g] += d
-        size = [max(1, int((y[:, k] == c).sum())) for c in (0, 1)]
-        apart = np.log((held[1] + 0.5) / (size[1] + 1)) - np.log((held[0] + 0.5) / (size[0] + 1))
-        weight = np.abs(apart) * np.sqrt(np.abs(held[1] / size[1] - held[0] / size[0]))
-        chosen.update(np.argsort(-weight, kind="stable")[:FEATURES].tolist())
-    column = np.full(HASHES, -1, np.int16)
-    column[sorted(chosen)] = np.arange(len(chosen))
-    x = np.zeros((len(grams), len(chosen)), np.float32)
-    for i, (g, d) in enumerate(zip(grams, dense)):
-        at = column[g]
-        x[i, at[at >= 0]] = d[at >= 0]
+    x = np.frombuffer(b"".join(got["x"].to_pylist()), np.float16).reshape(len(got), -1).astype(np.float32)
     weights, held = _chain(x, y)
     return ToxicityModel(categories, column, weights, _best_threshold(held, y[:, -1]))
 
