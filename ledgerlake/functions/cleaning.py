@@ -18,13 +18,13 @@ PAD_CHARS = " \t"
 #: Trimmed texts that mean "no value".
 NULL_TOKENS = ("", "NA")
 
-#: Exact text shapes accepted for each parsed kind.
-LONG_PATTERN = r"^-?[0-9]+$"
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DMY_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+#: Exact text shapes accepted for each parsed kind; ``\z`` is the very end, where ``$`` would allow a line break.
+LONG_PATTERN = r"^-?[0-9]+\z"
+MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DMY_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 #: Decimal-number shape used by type inference: sign, digits with at most one point, exponent.
-DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:

@@ -204,7 +204,10 @@ def train_churn_model(split: DataFrame, features=DEFAULT_FEATURES, c: float = 1.
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (c * n),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=max_iter, tol=tol, family="binomial")
-    return Pipeline(stages=[assembler, lr]).fit(train.withColumn("label", F.col("churn").cast("double")))
+    model = Pipeline(stages=[assembler, lr]).fit(train.withColumn("label", F.col("churn").cast("double")))
+    if model.stages[-1].summary.totalIterations >= max_iter:
+        raise ChurnDataError(f"the churn model did not converge within {max_iter} iterations")
+    return model
 
 
 def model_terms(spark: SparkSession, model: PipelineModel, features=DEFAULT_FEATURES) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import schemas
 from ledgerlake.functions.cleaning import parse_column, strip_text
+from ledgerlake.sources.extracts import MALFORMED
 
 BAD = "_bad_values"
 VALID = "valid"
@@ -43,6 +44,10 @@ def clean_lines(raw: DataFrame, layout: schemas.ExtractLayout) -> DataFrame:
         bad_flags.append(bad)
         bad_values.append(F.when(bad, F.struct(F.lit(name).alias("column_name"),
                                                F.col(name).cast("string").alias("raw_value"))))
+    if MALFORMED in raw.columns:
+        bad_flags.append(F.col(MALFORMED).isNotNull())
+        bad_values.append(F.when(bad_flags[-1], F.struct(F.lit(MALFORMED).alias("column_name"),
+                                                         F.col(MALFORMED).alias("raw_value"))))
     any_bad = bad_flags[0]
     for flag in bad_flags[1:]:
         any_bad = any_bad | flag

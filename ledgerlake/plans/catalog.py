@@ -18,7 +18,7 @@ from ledgerlake.operators import churn, estimates, quality, reports, staging
 from ledgerlake.plans import jobs
 from ledgerlake.session import fresh_dir
 from ledgerlake.sources.extracts import (
-    extract_path, header_report, read_extract, read_extract_if_present,
+    extract_path, header_report, open_extract, read_extract, read_extract_if_present,
 )
 
 #: As-of date and thresholds of the standard churn run.
@@ -27,8 +27,8 @@ CHURN_THRESHOLD = 400
 HIGH_RISK_THRESHOLD = 10000
 
 
-def _raw(spark: SparkSession, data_dir: str, layout: schemas.ExtractLayout) -> DataFrame:
-    return read_extract(spark, extract_path(data_dir, layout))
+def _raw(spark: SparkSession, data_dir: str, layout: schemas.ExtractLayout, spread: bool = True) -> DataFrame:
+    return read_extract(spark, extract_path(data_dir, layout), spread=spread)
 
 
 def _raws(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -96,7 +96,7 @@ def clean_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and trimmed column names of each landing extract."""
-    raws = {layout.extract: read_extract(spark, extract_path(data_dir, layout))
+    raws = {layout.extract: open_extract(spark, extract_path(data_dir, layout))
             for layout in schemas.LAYOUTS.values()}
     return header_report(spark, raws)
 
@@ -112,7 +112,7 @@ INGEST_REQUEST = {
 
 def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a named set of extracts; report each as loaded (lines, columns) or missing."""
-    loaded = {name: read_extract_if_present(spark, extract_path(data_dir, extract))
+    loaded = {name: read_extract_if_present(spark, extract_path(data_dir, extract), spread=False)
               for name, extract in INGEST_REQUEST.items()}
     return quality.ingest_report(spark, loaded)
 
@@ -184,8 +184,8 @@ def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw spellings per trimmed account_type and transaction_type value."""
     return quality.category_spellings({
-        "account_extract": (_raw(spark, data_dir, schemas.ACCOUNTS), "account_type"),
-        "transaction_extract": (_raw(spark, data_dir, schemas.TRANSACTIONS), "transaction_type"),
+        "account_extract": (_raw(spark, data_dir, schemas.ACCOUNTS, spread=False), "account_type"),
+        "transaction_extract": (_raw(spark, data_dir, schemas.TRANSACTIONS, spread=False), "transaction_type"),
     })
 
 
@@ -416,8 +416,9 @@ def _trained(spark, data_dir):
 
 
 def churn_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients of the churn model fitted on training rows."""
+    """Coefficients of the churn model fitted on training rows; the model is saved for later scoring."""
     _, _, model = _trained(spark, data_dir)
+    churn.save_model(model, fresh_dir(spark, "churn-model"))
     return churn.model_terms(spark, model)
 
 

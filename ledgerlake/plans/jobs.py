@@ -38,6 +38,7 @@ REPORT_KEYS = {
     "average_transaction_per_customer": ["customer_id"],
 }
 CHURN_RESULTS = "customer_churn_results"
+CHURN_ACCURACY = "customer_churn_accuracy"
 QUARANTINE = "quarantine"
 
 
@@ -167,13 +168,14 @@ def churn_job(spark: SparkSession, tx: DataFrame, accounts: DataFrame, customers
     mean = churn.mean_join_days(facts)
     labelled = churn.churn_labels(churn.churn_features(tx, accounts, customers, as_of, facts, mean),
                                   threshold)
+    churn.require_both_classes(churn.class_counts(labelled))  # before an earlier result is replaced
     results_path = write_table(labelled, _join(transformed_dir, CHURN_RESULTS), compression="snappy")
     labelled = spark.read.parquet(results_path)
-    churn.require_both_classes(churn.class_counts(labelled))
     split = churn.churn_split(labelled)
     model = churn.train_churn_model(split)
     scores = churn.churn_predict(model, split)
-    acc = churn.churn_accuracy(scores).first()
+    accuracy_path = write_table(churn.churn_accuracy(scores), _join(transformed_dir, CHURN_ACCURACY))
+    acc = spark.read.parquet(accuracy_path).first()
     churn.save_model(model, model_path)
     return ChurnRun(labelled, model, acc["accuracy"], acc["test_rows"], model_path, results_path)
 

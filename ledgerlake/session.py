@@ -1,8 +1,8 @@
 """Session and scratch-location helpers.
 
 Jobs never invent machine-local folders on a cluster: durable intermediate data goes under the
-shared folder the cluster names in ``spark.checkpoint.dir``.  Only when that setting is absent
-(a laptop or a test) is a private folder created and registered as the checkpoint folder.
+shared folder the cluster names in ``spark.checkpoint.dir``, or else under Spark's warehouse folder.
+Only a local session without that setting gets a private temporary folder.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def build_session(app_name: str = "ledgerlake", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; creates a private one only if none is set."""
+    """The shared checkpoint folder of this session; one is chosen and registered if none is set."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -56,8 +56,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    local = tempfile.mkdtemp(prefix="ledgerlake-checkpoint-")
-    sc.setCheckpointDir(local)
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlake-checkpoint-"))
+    else:
+        sc.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgerlake-checkpoints")
     return sc.getCheckpointDir()
 
 

@@ -21,7 +21,8 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "false",
+    # A quoted value may hold line breaks.
+    "multiLine": "true",
     # Keep the text exactly as delivered; trimming is the parsers' job.
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -29,6 +30,9 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+#: Holds the whole text of a CSV line with too few or too many values; null on all other lines.
+MALFORMED = "_malformed_line"
+
 
 class ColumnNameCollision(ValueError):
     """Two column names of one table are equal once trimmed."""
@@ -89,20 +93,27 @@ def spread_splits(df: DataFrame, min_partitions: int | None = None) -> DataFrame
     return df
 
 
-def read_extract(spark: SparkSession, path: str | list[str], fmt: str | None = None) -> DataFrame:
+def open_extract(spark: SparkSession, path: str | list[str], fmt: str | None = None) -> DataFrame:
+    """One landing extract with its column names as delivered; CSV gets a ``MALFORMED`` column."""
+    paths = [path] if isinstance(path, str) else list(path)
+    if (fmt or _guess_format(paths[0])) != "csv":
+        return spark.read.parquet(*paths)
+    reader = spark.read.options(**CSV_OPTIONS)
+    schema = T.StructType([*reader.csv(paths).schema.fields, T.StructField(MALFORMED, T.StringType())])
+    return reader.schema(schema).option("columnNameOfCorruptRecord", MALFORMED).csv(paths)
+
+
+def read_extract(spark: SparkSession, path: str | list[str], fmt: str | None = None,
+                 spread: bool = True) -> DataFrame:
     """Read one landing extract (one path or many files) as all-text columns with trimmed names.
 
     ``fmt`` is ``csv`` or ``parquet``; by default it follows the file suffix.  Non-text Parquet
     columns (delivery metadata such as ``extracted_at``) keep their type.  A scan with too few
-    splits for the cluster is spread first (:func:`spread_splits`).
+    splits for the cluster is spread first (:func:`spread_splits`) unless ``spread`` is false, which
+    suits readers of few columns.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    fmt = fmt or _guess_format(paths[0])
-    if fmt == "csv":
-        df = spark.read.options(**CSV_OPTIONS).csv(paths)
-    else:
-        df = spark.read.parquet(*paths)
-    df = trim_headers(df, os.path.basename(paths[0].rstrip("/")))
+    df = trim_headers(open_extract(spark, paths, fmt), os.path.basename(paths[0].rstrip("/")))
     # Parquet extracts may carry timestamps without zone; expose them as session timestamps.
     casts = []
     for field in df.schema.fields:
@@ -110,14 +121,15 @@ def read_extract(spark: SparkSession, path: str | list[str], fmt: str | None = N
             casts.append(F.col(field.name).cast("timestamp").alias(field.name))
         else:
             casts.append(F.col(field.name))
-    return spread_splits(df.select(*casts))
+    df = df.select(*casts)
+    return spread_splits(df) if spread else df
 
 
 def read_extract_if_present(spark: SparkSession, path: str,
-                            fmt: str | None = None) -> DataFrame | None:
+                            fmt: str | None = None, spread: bool = True) -> DataFrame | None:
     """Like :func:`read_extract`, returning ``None`` when the path does not exist."""
     try:
-        return read_extract(spark, path, fmt)
+        return read_extract(spark, path, fmt, spread)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
