@@ -19,7 +19,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
 
 import ahocorasick
 import pyarrow as pa
@@ -32,8 +32,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: Parts of texts whose ids a task keeps; the cache is emptied when it is full.
 CACHE_PARTS = 300_000
 
-#: Signs with the spaces before them; no merge spans the end of such a part.
-_PARTS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: Ways to cut a text into parts, finest first: letters and digits, or other signs, each with the spaces before
+#: them; all signs up to the next space; the whole text.  A model takes the first one that cuts none of its pieces.
+_PARTS = [re.compile(p) for p in (rf"{SPACE}*(?:[^\W_¹²³]+|(?:[^\w{SPACE}]|[_¹²³])+)|{SPACE}+", f"{SPACE}*[^{SPACE}]+|{SPACE}+", r"(?s).+")]
 
 
 class PieceEncoder:
@@ -47,15 +48,15 @@ class PieceEncoder:
         self.ids = {library.id_to_piece(i): i for i in range(size) if not special[i]}
         self.rank = {p: -library.get_score(i) for p, i in self.ids.items()}
         self.pairs = {p[i:i + 2] for p in self.ids for i in range(len(p) - 1)}
-        # The pattern that cuts texts into parts must not cut a piece.
-        self.parts = _PARTS if all(_PARTS.fullmatch(p) for p in self.ids) else re.compile(r"(?s).+")
+        self.letters = {p for p in self.ids if len(p) == 1}
+        self.parts = next(cut for cut in _PARTS if all(cut.fullmatch(p) for p in self.ids))
         # A piece that merging never makes can't be part of a result.
         made = [p for p in self.ids if self.merge(p) == [p]]
         known = set(made)
         self.shorter = {p: next((p[:k] for k in range(len(p) - 1, 0, -1) if p[:k] in known), None) for p in made}
         self.automaton = ahocorasick.Automaton()
         for p in made:
-            self.automaton.add_word(p, p)
+            self.automaton.add_word(p, (len(p) - 1, p))
         self.automaton.make_automaton()
         self.agree: dict[tuple[str, str], bool] = {}
         self.cache: dict[str, tuple[int, ...]] = {}
@@ -81,8 +82,8 @@ class PieceEncoder:
     def backtrack(self, text: str) -> list[str]:
         """Pieces of a text all of whose characters are in the vocabulary."""
         longest: list[str | None] = [None] * (len(text) + 1)
-        for end, piece in self.automaton.iter(text):
-            longest[end - len(piece) + 1] = piece  # ends ascend, so the longest stays
+        for end, (before, piece) in self.automaton.iter(text):
+            longest[end - before] = piece  # ends ascend, so the longest stays
         pieces: list[str] = []
         at, failed, piece = 0, 0, longest[0]
         while piece is not None:
@@ -99,18 +100,14 @@ class PieceEncoder:
         return pieces
 
     def _part_ids(self, part: str) -> tuple[int, ...]:
-        """Ids of a part, which is cut further where no piece spans two characters."""
-        found, begin = [], 0
-        for i in range(1, len(part) + 1):
-            if i == len(part) or part[i - 1:i + 1] not in self.pairs:
-                own = part[begin:i]
-                if len(own) > 1:
-                    found.extend(self.ids[p] for p in self.backtrack(own))
-                elif own in self.ids:
-                    found.append(self.ids[own])
-                else:
-                    found.extend(self.bytes[f"<0x{b:02X}>"] for b in own.encode())
-                begin = i
+        """Ids of a part; characters outside the vocabulary stand between the runs that can be cut into pieces."""
+        if self.letters.issuperset(part):
+            found = [self.ids[p] for p in self.backtrack(part)]
+        else:
+            found = []
+            for known, run in groupby(part, self.letters.__contains__):
+                own = "".join(run)
+                found.extend([self.ids[p] for p in self.backtrack(own)] if known else [self.bytes[f"<0x{b:02X}>"] for b in own.encode()])
         if len(self.cache) >= CACHE_PARTS:
             self.cache.clear()
         self.cache[part] = tuple(found)
