@@ -476,13 +476,14 @@ def inactive_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the transaction deliveries into a staged table in runs of 600, then rerun once.
+    """Merge the transaction deliveries into a staged table: the earlier half, the rest, then a rerun.
 
     The rerun finds nothing pending and changes nothing.  Returns the final staged table.
     """
     from ledgerlake.plans import upsert
     raw = _raw(spark, data_dir, schemas.TRANSACTIONS)
     table_dir = fresh_dir(spark, "staged-transactions")
-    upsert.upsert_all(spark, raw, table_dir, max_deliveries=600)
-    upsert.apply_run(spark, raw, table_dir)
+    halfway = raw.agg(F.percentile_approx("extracted_at", 0.5)).first()[0]
+    for until in (halfway, None, None):
+        upsert.apply_run(spark, raw, table_dir, until)
     return upsert.staged_rows(spark, table_dir)

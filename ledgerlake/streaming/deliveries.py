@@ -11,29 +11,23 @@ batch is retried, so a retried or resumed batch never counts twice:
   the staged table is the latest line per id over all changes (:func:`staged_table`).
 - ``quarantine/batch=<id>``: the bad values of the batch.
 - ``alerts/batch=<id>``: first high-risk sighting per transaction.
-- ``metrics/v=<id>``: a full copy of a small running aggregate after batch ``id``.
+- ``versions/batch=<id>``: the latest valid line per id of the batch, kept for the running reports.
+- ``<report>/batch=<id>``: what the batch adds to and takes from each key of a running report.
 
-Corrections need the *previous* version of a transaction to be retracted from monthly totals
-and balances.  :func:`current_versions` keeps each transaction's current version in Spark's
-state store (``applyInPandasWithState``) and emits ``-1`` for the version it replaces and ``+1``
-for the new one; summing the signed rows per month or account keeps exact totals.
+A correction must take the *previous* version of its transaction out of monthly totals and
+balances.  :func:`version_changes` joins a batch to the stored versions of the same ids and gives
+``-1`` for the version it replaces and ``+1`` for the new one; the sums of the signed rows are
+exact totals.  No batch rewrites what an earlier one wrote.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import Callable
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlake import schemas
-from ledgerlake.functions.cleaning import month_key
 from ledgerlake.functions.numbers import half_even_mean
 from ledgerlake.operators.staging import clean_lines, latest_per_key, VALID, BAD
 
@@ -99,159 +93,82 @@ def quarantined(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(_join(table_dir, "quarantine")).drop("batch")
 
 
-# --- current versions with retractions ----------------------------------------------------------
-
-#: Version fields in ordering order; times and dates travel as integers through Python.
-VERSION_FIELDS = ["_at", "account_id", "_day", "cents", "transaction_type", "source_file"]
-_STATE_SCHEMA = "_at long, account_id long, _day int, cents long, transaction_type string, source_file string"
-_DELTA_SCHEMA = ("transaction_id long, sign int, account_id long, has_account boolean, day int, "
-                 "has_day boolean, cents long, has_amount boolean")
-
-
-def _value(v):
-    """A pandas cell as a plain Python value; missing values (NaN from nullable ints) as None."""
-    if v is None or (isinstance(v, float) and v != v):
-        return None
-    return int(v) if isinstance(v, float) else v
-
-
-def _rank(version: tuple) -> tuple:
-    """Ordering of versions: field by field, a missing value lowest (as the staging ``max``)."""
-    return tuple((v is not None, v if v is not None else 0) for v in version)
-
-
-def _advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    previous = tuple(state.get) if state.exists else None
-    best = previous
-    best_rank = _rank(best) if best is not None else None
-    for pdf in batches:
-        for row in zip(*[pdf[c].tolist() for c in VERSION_FIELDS]):
-            version = tuple(_value(v) for v in row)
-            rank = _rank(version)
-            if best is None or rank > best_rank:
-                best, best_rank = version, rank
-    if best is None or best == previous:
-        return
-    state.update(best)
-    versions = ([previous] if previous is not None else []) + [best]
-    signs = ([-1] if previous is not None else []) + [1]
-
-    def ints(i, dtype):
-        return np.array([v[i] if v[i] is not None else 0 for v in versions], dtype=dtype)
+# --- running reports ----------------------------------------------------------------------------
 
-    def present(i):
-        return np.array([v[i] is not None for v in versions], dtype=bool)
+#: Running reports: name to the SQL expression of their key.
+MONTHLY = {"monthly": "date_format(date, 'yyyy-MM') AS month"}
+BALANCES = {"balances": "account_id"}
 
-    yield pd.DataFrame({
-        "transaction_id": np.full(len(versions), int(key[0]), dtype=np.int64),
-        "sign": np.array(signs, dtype=np.int32),
-        "account_id": ints(1, np.int64), "has_account": present(1),
-        "day": ints(2, np.int32), "has_day": present(2),
-        "cents": ints(3, np.int64), "has_amount": present(3),
-    })
+_CHANGES_SCHEMA = T.StructType([
+    *[T.StructField(n, t) for n, t in [
+        ("transaction_id", T.LongType()), ("account_id", T.LongType()), ("date", T.DateType()),
+        ("amount", T.DecimalType(18, 2)), ("transaction_type", T.StringType()),
+        ("source_file", T.StringType()), ("extracted_at", T.TimestampType())]],
+    T.StructField("batch", T.LongType())])
 
 
-def current_versions(valid_lines: DataFrame) -> DataFrame:
-    """Signed version changes per transaction_id from a stream of valid typed lines.
+def version_changes(changes: DataFrame, batch_id: int) -> DataFrame:
+    """Signed versions of the transactions whose current version batch ``batch_id`` replaces.
 
-    Lines must have the staged transaction columns.  For every id whose current version (latest
-    ``extracted_at``, ties broken as in staging) changes in a micro-batch, emits ``-1`` with the
-    replaced version (if any) and ``+1`` with the new one: transaction_id, sign, account_id, date
-    and amount in integer cents.
+    ``changes`` holds the staged columns and ``batch``, one line per id and batch.  The current
+    version is the latest line, with ties broken as in staging.  Each id that changes gives ``-1``
+    with its version from earlier batches, if any, and ``+1`` with the new one.
     """
-    prepared = valid_lines.select(
-        "transaction_id", F.unix_micros("extracted_at").alias("_at"), "account_id",
-        F.unix_date("date").alias("_day"), (F.col("amount") * F.lit(100)).cast("long").alias("cents"),
-        "transaction_type", "source_file")
-    deltas = prepared.groupBy("transaction_id").applyInPandasWithState(
-        _advance, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return deltas.select(
-        "transaction_id", "sign",
-        F.when(F.col("has_account"), F.col("account_id")).alias("account_id"),
-        F.when(F.col("has_day"), F.date_from_unix_date("day")).alias("date"),
-        F.when(F.col("has_amount"), F.col("cents")).alias("cents"))
-
-
-# --- small running aggregates -------------------------------------------------------------------
-
-def _latest_version_dir(spark: SparkSession, root: str, before: int) -> str | None:
-    """Newest complete ``v=<n>`` folder under ``root`` with ``n < before``."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    best = None
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        n = int(name[2:])
-        if n < before and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            best = n if best is None or n > best else best
-    return None if best is None else _join(root, f"v={best}")
-
-
-def start_running_totals(deltas: DataFrame, table_dir: str, checkpoint_dir: str,
-                         keys: Callable[[DataFrame], list], name: str,
-                         trigger_once: bool = True) -> StreamingQuery:
-    """Fold signed version changes into per-key totals (cents, non-null amounts, rows).
-
-    After batch ``b`` the full totals table is written to ``<table>/<name>/v=<b>`` from the newest
-    earlier version plus the batch's changes, so a retried batch rewrites the same folder.
+    key, *others = schemas.TRANSACTIONS.names
+    fields = ["extracted_at", *[c for c in others if c != "extracted_at"]]
+    ids = changes.where(F.col("batch") == batch_id).select(key)
+    touched = changes.where(F.col("batch") <= batch_id).join(ids, key, "left_semi")
+    line = F.struct(*fields)
+    versions = touched.groupBy(key).agg(F.max(F.when(F.col("batch") < batch_id, line)).alias("old"),
+                                        F.max(line).alias("new"))
+    signed = [F.struct(F.lit(sign).alias("sign"), *[F.col(version)[c].alias(c) for c in fields])
+              for sign, version in ((-1, "old"), (1, "new"))]
+    return versions.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        key, F.inline(F.array_compact(F.array(F.when(F.col("old").isNotNull(), signed[0]), signed[1]))))
+
+
+def start_running_totals(valid: DataFrame, table_dir: str, checkpoint_dir: str,
+                         reports: dict[str, str], trigger_once: bool = True) -> StreamingQuery:
+    """Keep totals per key of each report in ``reports`` (name to key expression) from valid lines.
+
+    One job keeps all reports of a table folder: it stores the versions that they share there.
     """
-    root = _join(table_dir, name)
+    changes_dir = _join(table_dir, "versions")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if _latest_version_dir(spark, root, batch_id + 1) == _join(root, f"v={batch_id}"):
-            return  # this batch was already folded in before a restart
-        key_cols = keys(batch)
-        change = batch.groupBy(*key_cols).agg(
-            F.sum(F.col("sign") * F.coalesce(F.col("cents"), F.lit(0))).alias("cents"),
-            F.sum(F.when(F.col("cents").isNotNull(), F.col("sign")).otherwise(0)).alias("amounts"),
-            F.sum("sign").alias("rows"))
-        base_dir = _latest_version_dir(spark, root, batch_id)
-        names = [c for c in change.columns]
-        merged = change
-        if base_dir:
-            merged = spark.read.parquet(base_dir).select(*names).unionByName(change)
-        key_names = [c for c in names if c not in ("cents", "amounts", "rows")]
-        totals = (merged.groupBy(*key_names)
-                  .agg(F.sum("cents").alias("cents"), F.sum("amounts").alias("amounts"),
-                       F.sum("rows").alias("rows"))
-                  .where(F.col("rows") > 0))
-        totals.write.mode("overwrite").parquet(_join(root, f"v={batch_id}"))
-
-    writer = deltas.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+        _write_batch(latest_per_key(batch, schemas.TRANSACTIONS.key, "extracted_at"),
+                     _join(changes_dir, f"batch={batch_id}"))
+        changes = batch.sparkSession.read.schema(_CHANGES_SCHEMA).parquet(changes_dir)
+        signed = version_changes(changes, batch_id)
+        amount = F.when(F.col("sign") < 0, -F.col("amount")).otherwise(F.col("amount"))
+        for name, key in reports.items():
+            _write_batch(signed.groupBy(F.expr(key)).agg(
+                F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)").alias("total"),
+                F.sum(F.when(F.col("amount").isNotNull(), F.col("sign")).otherwise(0)).alias("amounts"),
+                F.sum("sign").alias("rows")), _join(table_dir, name, f"batch={batch_id}"))
+
+    writer = valid.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     return _run(writer, trigger_once)
 
 
-def read_running_totals(spark: SparkSession, table_dir: str, name: str) -> DataFrame | None:
-    latest = _latest_version_dir(spark, _join(table_dir, name), 2 ** 62)
-    return spark.read.parquet(latest) if latest else None
-
-
-def month_keys(batch: DataFrame) -> list:
-    return [month_key(F.col("date")).alias("month")]
-
-
-def account_keys(batch: DataFrame) -> list:
-    return ["account_id"]
+def read_running_totals(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
+    """Key, total, number of amounts and number of rows of a running report, over all batches."""
+    parts = spark.read.parquet(_join(table_dir, name)).drop("batch")
+    return parts.groupBy(parts.columns[0]).agg(
+        F.sum("total").cast("decimal(28,2)").alias("total"), F.sum("amounts").alias("amounts"),
+        F.sum("rows").alias("rows")).where(F.col("rows") > 0)
 
 
 def monthly_metrics_view(totals: DataFrame) -> DataFrame:
     """Monthly metrics (as :func:`ledgerlake.operators.reports.monthly_metrics`) from totals."""
-    total = (F.col("cents").cast("decimal(38,0)") / F.lit(100)).cast("decimal(28,2)")
-    return totals.select("month", total.alias("total_amount"),
-                         half_even_mean(total, F.col("amounts")).alias("average_amount"),
+    return totals.select("month", F.col("total").alias("total_amount"),
+                         half_even_mean(F.col("total"), F.col("amounts")).alias("average_amount"),
                          F.col("amounts").cast("bigint").alias("transaction_count"))
 
 
 def balances_view(totals: DataFrame) -> DataFrame:
     """Per-account totals (as :func:`ledgerlake.operators.reports.final_balances`)."""
-    total = (F.col("cents").cast("decimal(38,0)") / F.lit(100)).cast("decimal(28,2)")
-    return totals.select("account_id", total.alias("cumulative_balance"))
+    return totals.select("account_id", F.col("total").alias("cumulative_balance"))
 
 
 def valid_stream(lines: DataFrame) -> DataFrame:
@@ -259,7 +176,7 @@ def valid_stream(lines: DataFrame) -> DataFrame:
     return clean_lines(lines, schemas.TRANSACTIONS).where(F.col(VALID)).select(*schemas.TRANSACTIONS.names)
 
 
-def month_close(date_col) -> F.Column:
+def month_close(date_col) -> Column:
     """Start of the 31st day after the month's last day: the month's lines must arrive before it."""
     return F.date_add(F.last_day(date_col), 31).cast("timestamp")
 
@@ -286,39 +203,30 @@ def start_late_lines(late: DataFrame, table_dir: str, checkpoint_dir: str,
 ALERT_SCHEMA = "transaction_id long, account_id long, amount decimal(18,2), extracted_at timestamp"
 
 
-def _first_alert(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    first = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        # Earliest delivery first; equal times resolve to the smallest account and amount.
-        candidate = pdf.sort_values(["extracted_at", "account_id", "amount"], kind="stable",
-                                    na_position="last").iloc[0]
-        if first is None or candidate["extracted_at"] < first["extracted_at"]:
-            first = candidate
-    if first is None:
-        return
-    state.update((True,))
-    yield pd.DataFrame([{"transaction_id": int(key[0]), "account_id": first["account_id"],
-                         "amount": first["amount"], "extracted_at": first["extracted_at"]}])
-
-
 def high_risk_alerts(valid: DataFrame, threshold=10000) -> DataFrame:
-    """First valid line per transaction with an amount strictly above ``threshold``; never withdrawn."""
-    flagged = valid.where(F.col("amount").isNotNull() & (F.col("amount") > F.lit(threshold))).select(
-        "transaction_id", "account_id", "amount", "extracted_at")
-    return flagged.groupBy("transaction_id").applyInPandasWithState(
-        _first_alert, ALERT_SCHEMA, "alerted boolean", "append", GroupStateTimeout.NoTimeout)
+    """Earliest line per transaction with an amount strictly above ``threshold``.
+
+    Equal times resolve to the smallest account (a missing one last), then the smallest amount.
+    """
+    first = F.min(F.struct("extracted_at", F.col("account_id").isNull().alias("_unknown"), "account_id", "amount"))
+    return (valid.where(F.col("amount") > F.lit(threshold)).groupBy("transaction_id").agg(first.alias("_line"))
+            .select("transaction_id", "_line.account_id", "_line.amount", "_line.extracted_at"))
 
 
-def start_alerts(alerts: DataFrame, table_dir: str, checkpoint_dir: str,
+def start_alerts(valid: DataFrame, table_dir: str, checkpoint_dir: str, threshold=10000,
                  trigger_once: bool = True) -> StreamingQuery:
+    """Write an alert the first time that a transaction exceeds ``threshold``; none is withdrawn."""
+    root = _join(table_dir, "alerts")
+    # An empty first part, so that the folder can be read before any alert.
+    valid.sparkSession.createDataFrame([], ALERT_SCHEMA).write.mode("ignore").parquet(_join(root, "batch=-1"))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, _join(table_dir, "alerts", f"batch={batch_id}"))
+        earlier = (batch.sparkSession.read.schema(ALERT_SCHEMA + ", batch long").parquet(root)
+                   .where(F.col("batch") < batch_id).select("transaction_id"))
+        _write_batch(high_risk_alerts(batch, threshold).join(earlier, "transaction_id", "left_anti"),
+                     _join(root, f"batch={batch_id}"))
 
-    writer = alerts.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+    writer = valid.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     return _run(writer, trigger_once)
 
 

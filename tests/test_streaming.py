@@ -21,9 +21,9 @@ DELIVERIES = [
     [("1", "10", "2024-01-01", "100.00", "debit"), ("2", "10", "2024-01-01", "20000.00", "credit"),
      ("3", "11", "2023-11-15", "5.00", "debit")],
     [("1", "10", "2024-01-01", "100.00", "debit"), ("4", "11", "2024-01-02", "bad", "debit"),
-     ("5", "NA", "2024-01-02", "7.50", "debit")],
+     ("5", "NA", "2024-01-02", "7.50", "debit"), ("7", "NA", "2024-01-02", "12000.00", "debit")],
     [("2", "10", "2024-01-01", "200.00", "credit"), ("3", "11", "2023-11-15", "15000.00", "debit"),
-     ("6", "12", "2024-01-03", "NA", "debit")],
+     ("6", "12", "2024-01-03", "NA", "debit"), ("7", "9007199254740993", "2024-01-02", "13000.00", "debit")],
 ]
 
 
@@ -62,20 +62,23 @@ def test_streaming_staging_equals_batch(spark, tmp_path):
 def test_streaming_metrics_follow_corrections(spark, tmp_path):
     def start(landing, table, cp):
         valid = D.valid_stream(D.delivery_stream(spark, landing))
-        return [D.start_running_totals(D.current_versions(valid), table, cp, D.month_keys, "monthly")]
+        return [D.start_running_totals(valid, table, cp, D.MONTHLY | D.BALANCES)]
     table = run_in_groups(spark, tmp_path, start)
     got = sorted(D.monthly_metrics_view(D.read_running_totals(spark, table, "monthly")).collect())
     expected = sorted(reports.monthly_metrics(staging.stage_transactions(all_lines(spark))).collect())
     assert got == expected
     jan = {r.month: r for r in got}["2024-01"]
-    assert jan.total_amount == Decimal("307.50"), "the correction of id 2 replaced 20000.00"
+    assert jan.total_amount == Decimal("13307.50"), "the correction of id 2 replaced 20000.00"
+    balances = D.balances_view(D.read_running_totals(spark, table, "balances").where("account_id IS NOT NULL"))
+    assert sorted(balances.collect()) == sorted(reports.final_balances(staging.stage_transactions(all_lines(spark))).collect())
+    assert 9007199254740993 in [r.account_id for r in balances.collect()], "large ids stay exact"
 
 
 def test_watermark_sets_aside_late_lines(spark, tmp_path):
     def start(landing, table, cp):
         valid, late = D.on_time_split(D.valid_stream(D.delivery_stream(spark, landing)))
         return [D.start_late_lines(late, table, cp + "/late"),
-                D.start_running_totals(D.current_versions(valid), table, cp + "/m", D.month_keys, "monthly")]
+                D.start_running_totals(valid, table, cp + "/m", D.MONTHLY)]
     table = run_in_groups(spark, tmp_path, start)
     months = {r.month: r for r in D.monthly_metrics_view(D.read_running_totals(spark, table, "monthly")).collect()}
     # November 2023 closed on 2024-01-01 00:00; every line of transaction 3 arrived after that.
@@ -86,25 +89,33 @@ def test_watermark_sets_aside_late_lines(spark, tmp_path):
 
 def test_alerts_fire_once_at_first_sighting(spark, tmp_path):
     def start(landing, table, cp):
-        return [D.start_alerts(D.high_risk_alerts(D.valid_stream(D.delivery_stream(spark, landing))), table, cp)]
+        return [D.start_alerts(D.valid_stream(D.delivery_stream(spark, landing)), table, cp)]
     table = run_in_groups(spark, tmp_path, start)
     alerts = {r.transaction_id: (r.amount, r.extracted_at) for r in D.read_alerts(spark, table).collect()}
-    assert alerts == {2: (Decimal("20000.00"), T[0]), 3: (Decimal("15000.00"), T[2])}
+    assert alerts == {2: (Decimal("20000.00"), T[0]), 3: (Decimal("15000.00"), T[2]),
+                      7: (Decimal("12000.00"), T[1])}
 
 
 def test_upsert_in_any_runs_equals_staging(spark, tmp_path):
     raw = all_lines(spark)
     expected = sorted(staging.stage_transactions(raw).collect())
-    for size, name in ((1, "one"), (2, "two"), (None, "all")):
+    for runs, name in ((T[:3], "one"), ((T[1], None), "two"), ((None,), "all")):
         table = str(tmp_path / name)
-        upsert.upsert_all(spark, raw, table, max_deliveries=size)
-        assert upsert.apply_run(spark, raw, table) == 0, "nothing is pending after all runs"
+        assert all(upsert.apply_run(spark, raw, table, until) for until in runs)
+        assert not upsert.apply_run(spark, raw, table), "nothing is pending after all runs"
         assert sorted(upsert.staged_rows(spark, table).collect()) == expected
     table = str(tmp_path / "resume")
-    upsert.apply_run(spark, raw, table, max_deliveries=1)
-    # A run that stopped before its commit leaves an incomplete version; it is simply redone.
+    upsert.apply_run(spark, raw, table, T[0])
+    # A run that stopped before its commit leaves an incomplete part; it is simply redone.
     raw.limit(1).write.parquet(table + "/v=1/rows")
     assert upsert.current_version(spark, table) == 0
-    upsert.upsert_all(spark, raw, table, max_deliveries=1)
+    upsert.apply_run(spark, raw, table)
     assert sorted(upsert.staged_rows(spark, table).collect()) == expected
     assert schemas.TRANSACTIONS.names == upsert.staged_rows(spark, table).columns
+
+
+def test_upsert_writes_only_what_a_delivery_brings(spark, tmp_path):
+    raw, table = all_lines(spark), str(tmp_path / "table")
+    upsert.apply_run(spark, raw, table, T[1])
+    upsert.apply_run(spark, raw, table)
+    assert sorted(r[0] for r in spark.read.parquet(table + "/v=1/rows").select("transaction_id").collect()) == [2, 3, 6, 7]
