@@ -109,14 +109,17 @@ def join_facts_splitting_hot_accounts(rows: DataFrame, facts: DataFrame,
 
     Accounts holding at least ``share`` of all rows are at most ``1 / share`` accounts, so their
     facts are broadcast and their rows joined where they are; all other rows take the ordinary
-    shuffle join, in which no key is large.  The per-account row counts come from ``facts``.
+    shuffle join, in which no key is large.  Rows without an account have no facts and skip the
+    joins.  The per-account row counts come from ``facts``.
     """
     total = facts.agg(F.sum("_rows").alias("n")).scalar()
     hot = facts.where(F.col("_rows") >= F.lit(share) * total).drop("_rows")
     hot_keys = F.broadcast(hot.select("account_id"))
+    nowhere = rows.where(F.col("account_id").isNull())
+    rows = rows.where(F.col("account_id").isNotNull())
     hot_rows = rows.join(hot_keys, "account_id", "left_semi").join(F.broadcast(hot), "account_id", "left")
     cold_rows = rows.join(hot_keys, "account_id", "left_anti").join(facts.drop("_rows"), "account_id", "left")
-    return hot_rows.unionByName(cold_rows)
+    return hot_rows.unionByName(cold_rows).unionByName(nowhere, allowMissingColumns=True)
 
 
 def label(days: Column, threshold) -> Column:
@@ -193,7 +196,8 @@ def train_churn_model(split: DataFrame, features=DEFAULT_FEATURES, c: float = 1.
     """Fit L2 logistic regression with intercept on unscaled features, training rows only.
 
     Minimises ``0.5*|w|^2 + c * sum(log-loss)``: Spark minimises ``mean(log-loss) + r/2*|w|^2``,
-    which has the same optimum for ``r = 1 / (c * n_train)``.  Raises :class:`ChurnDataError`
+    which has the same optimum for ``r = 1 / (c * n_train)``.  Equal rows are counted first and
+    weighted, so each pass reads about one row per account rather than per transaction.  Raises :class:`ChurnDataError`
     unless both classes are present in training.
     """
     train = training_rows(split, features)
@@ -202,9 +206,11 @@ def train_churn_model(split: DataFrame, features=DEFAULT_FEATURES, c: float = 1.
     n = sum(k for _, k in counts)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (c * n),
-                            elasticNetParam=0.0, standardization=False, fitIntercept=True,
+                            elasticNetParam=0.0, weightCol="weight", standardization=False, fitIntercept=True,
                             maxIter=max_iter, tol=tol, family="binomial")
-    model = Pipeline(stages=[assembler, lr]).fit(train.withColumn("label", F.col("churn").cast("double")))
+    weighted = train.groupBy(*features, F.col("churn").cast("double").alias("label")).agg(
+        F.count(F.lit(1)).cast("double").alias("weight"))
+    model = Pipeline(stages=[assembler, lr]).fit(weighted)
     if model.stages[-1].summary.totalIterations >= max_iter:
         raise ChurnDataError(f"the churn model did not converge within {max_iter} iterations")
     return model

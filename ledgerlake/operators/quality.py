@@ -136,8 +136,7 @@ def _profile_lines(raw: DataFrame, layout: schemas.ExtractLayout) -> DataFrame:
     for name, kind in layout.columns:
         _, bad = parse_column(F.col(name), kind)
         bads.append(F.when(bad, F.lit(name)))
-    names = F.filter(F.array(*bads), lambda x: x.isNotNull())
-    return raw.withColumn("_bad_names", names)
+    return raw.withColumn("_bad_names", F.array_compact(F.array(*bads)))
 
 
 def category_spellings(columns: dict[str, tuple[DataFrame, str]]) -> DataFrame:

@@ -29,14 +29,6 @@ REPORT_LABELS = {
     "average_transaction_per_customer": {"customer_id": "Customer ID",
                                          "average_transaction_amount": "Average Transaction Amount"},
 }
-#: Key columns each transformed report is presented in (sorted on write).
-REPORT_KEYS = {
-    "aggregated_transactions_data": ["customer_id", "account_type", "transaction_type"],
-    "high_risk_transactions": ["account_id"],
-    "cumulative_balances": ["account_id", "cumulative_balance"],
-    "monthly_transactions": ["month"],
-    "average_transaction_per_customer": ["customer_id"],
-}
 CHURN_RESULTS = "customer_churn_results"
 CHURN_ACCURACY = "customer_churn_accuracy"
 QUARANTINE = "quarantine"
@@ -104,7 +96,7 @@ def landing_to_staging(spark: SparkSession, landing_dir: str, staging_dir: str,
     suffix = ".csv" if fmt == "csv" else ".parquet"
     rows = []
     for name, layout in schemas.LAYOUTS.items():
-        raw = read_extract(spark, extract_path(landing_dir, layout, suffix), fmt)
+        raw = read_extract(spark, extract_path(landing_dir, layout, suffix), fmt, malformed=True)
         result = stage_extract(raw, layout, staging_dir)
         staged_rows = result.staged.count()
         rows.append((name, result.input_lines, result.quarantined_lines, staged_rows,
@@ -118,9 +110,8 @@ def landing_to_staging(spark: SparkSession, landing_dir: str, staging_dir: str,
 def write_named_report(df: DataFrame, transformed_dir: str, name: str) -> DataFrame:
     """Write a transformed report under ``name`` with its display labels; return it as written."""
     labels = REPORT_LABELS.get(name, {})
-    keys = [k for k in REPORT_KEYS.get(name, []) if k in df.columns]
-    if keys:
-        df = df.orderBy(*keys)  # presentation order of a small aggregate
+    if name == "monthly_transactions":
+        df = df.orderBy("month")  # one row a month; other reports grow with the data and stay unsorted
     path = write_report(df, _join(transformed_dir, name), labels)
     return read_report(df.sparkSession, path, labels)
 

@@ -104,16 +104,19 @@ def open_extract(spark: SparkSession, path: str | list[str], fmt: str | None = N
 
 
 def read_extract(spark: SparkSession, path: str | list[str], fmt: str | None = None,
-                 spread: bool = True) -> DataFrame:
+                 spread: bool = True, malformed: bool = False) -> DataFrame:
     """Read one landing extract (one path or many files) as all-text columns with trimmed names.
 
     ``fmt`` is ``csv`` or ``parquet``; by default it follows the file suffix.  Non-text Parquet
     columns (delivery metadata such as ``extracted_at``) keep their type.  A scan with too few
     splits for the cluster is spread first (:func:`spread_splits`) unless ``spread`` is false, which
-    suits readers of few columns.
+    suits readers of few columns.  With ``malformed``, CSV lines keep their ``MALFORMED`` column, by
+    which staging quarantines broken lines.
     """
     paths = [path] if isinstance(path, str) else list(path)
     df = trim_headers(open_extract(spark, paths, fmt), os.path.basename(paths[0].rstrip("/")))
+    if not malformed:
+        df = df.drop(MALFORMED)
     # Parquet extracts may carry timestamps without zone; expose them as session timestamps.
     casts = []
     for field in df.schema.fields:
@@ -146,6 +149,6 @@ def load_landing(spark: SparkSession, landing_dir: str, fmt: str = "parquet") ->
     """The three landing extracts of a folder, keyed by staged table name."""
     suffix = ".csv" if fmt == "csv" else ".parquet"
     return {
-        name: read_extract(spark, extract_path(landing_dir, layout, suffix), fmt)
+        name: read_extract(spark, extract_path(landing_dir, layout, suffix), fmt, malformed=True)
         for name, layout in schemas.LAYOUTS.items()
     }

@@ -20,7 +20,7 @@ def test_quoted_line_breaks_survive_and_broken_lines_are_quarantined(spark, tmp_
                     '"12","Too Short"\n'
                     '"13","Too","long@example.com","2020-01-03","more"\n'
                     '"14","Bob","bob@example.com","2020-01-04"\n')
-    raw = read_extract(spark, str(path))
+    raw = read_extract(spark, str(path), malformed=True)
     staged = {r.customer_id: (r.name, r.email, str(r.join_date)) for r in staging.stage_customers(raw).collect()}
     assert staged == {11: ("Ada\nExample", "ada@example.com", "2020-01-02"), 14: ("Bob", "bob@example.com", "2020-01-04")}
     bad = staging.quarantine_rows(raw, schemas.CUSTOMERS).where(F.col("column_name") == MALFORMED).collect()
