@@ -5,9 +5,11 @@ documents meet in a table if a group of their minhashes is equal.  Many tables o
 many minhashes.  Here two small collections of half keys are computed, and every pair of a first and a
 second half is the key of a table: 12 + 12 half keys of three minhashes serve 144 tables of six.
 
-Each candidate is then confirmed on the full shingle sets.  Within a table a document is compared with
-the smallest document id only, never with all others, and that choice is made within every task first, so
-that a group holding a third of all documents sends one row a task.
+What candidates reach is a candidate group.  To find the groups, a document is paired only with the
+smallest id of a table key, chosen within every task first, so that a key holding a third of all documents
+sends one row a task.  Then all documents of a group are compared with each other on their full shingle
+sets, since two copies may each be close to an original and not to one another.  Large groups are compared
+in tiles of two blocks.  A tile reports for each document the smallest id that it reaches there, not the pairs.
 
 Rows: a null or empty text, or one without words, has an empty set and is linked with nothing.  A text of
 fewer words than a shingle has one shingle, all its words.  Documents with equal sets are joined before
@@ -25,11 +27,15 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.text_codes import LOWER, chunks, distinct_by_text, mix, shingle_codes, word_codes
+from ledgerlake.llm.vector_duplicates import reach
 from ledgerlake.session import fresh_dir
 
 #: Half keys in each collection, and minhashes in each half key.
 HALVES, ROWS = 12, 3
 
+#: Documents in a block; a tile holds two blocks of a candidate group.
+BLOCK = 256
+
 _SEEDS = mix(np.arange(1, 2 * HALVES * ROWS + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
 
 
@@ -123,28 +129,44 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     return rows.where("first is null").select("a", "b").unionByName(met).distinct()
 
 
-def confirm_pairs(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose shingle sets hold ``100 * |intersection| >= percent * |union|``."""
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 512):
-                part, keep = batch.slice(at, 512), np.zeros(min(512, len(batch) - at), bool)
-                sets = [[c[x:y] for _, _, c, b in shingle_sets(part.column(name), width) for x, y in zip(b, b[1:])] for name in ("text_a", "text_b")]
-                for i, (x, y) in enumerate(zip(*sets)):
-                    both = np.concatenate([x, y])
-                    both.sort()
-                    common = int((both[1:] == both[:-1]).sum())
-                    keep[i] = 100 * common >= percent * (len(both) - common)
-                yield part.select(["a", "b"]).filter(pa.array(keep))
+def overlaps(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets of ``left`` and ``right`` hold ``100 * |intersection| >= percent * |union|``; none is empty."""
+    sizes = np.array([len(s) for s in right])
+    starts = np.cumsum(sizes) - sizes
+    codes, index = np.unique(np.concatenate(right), return_inverse=True)
+    links = np.zeros((len(left), len(right)), bool)
+    for i, own in enumerate(left):
+        at = np.minimum(np.searchsorted(codes, own), len(codes) - 1)
+        held = np.zeros(len(codes), np.int32)
+        held[at[codes[at] == own]] = 1
+        common = np.add.reduceat(held[index], starts)
+        links[i] = 100 * common >= percent * (len(own) + sizes - common)
+    return links
 
-    spark = docs.sparkSession
-    path = fresh_dir(spark, "near-duplicate-texts")
+
+def group_links(groups: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``a, b``: for every document ``a`` of a tile the smallest ``b`` that links reach within the tile.
+
+    ``groups`` has the documents to compare (``node``) and their candidate group (``component``).
+    """
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        ids, own = table["doc_id"].to_numpy(), table["own"].to_numpy()
+        sets = [c[x:y] for _, _, c, b in shingle_sets(table["text"], width) for x, y in zip(b, b[1:])]
+        left, right = (np.flatnonzero(own == k.as_py()) for k in key[1:])
+        pairs = np.zeros((0, 2), np.int64)
+        if len(left) and len(right):
+            roots = reach(overlaps([sets[i] for i in left], [sets[i] for i in right], percent), ids[left], ids[right])
+            pairs = np.unique(np.column_stack([np.concatenate([ids[left], ids[right]]), np.concatenate(roots)]), axis=0)
+            pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+        return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+
+    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    members = groups.join(blocks, "component").select(F.col("node").alias("doc_id"), "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("own"))
     # The ids and texts to join grow with the documents, so they are shuffled at every size.
-    met = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    docs.select(F.col("doc_id").cast("long"), "text").join(met.hint("merge"), "doc_id", "left_semi").write.parquet(path)
-    texts = spark.read.parquet(path)
-    side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")).hint("merge")
-    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(members.hint("merge"), "doc_id")
+    tiles = texts.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    return (tiles.select("doc_id", "text", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+            .groupBy("component", "i", "j").applyInArrow(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -158,10 +180,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     signatures(docs, width).write.parquet(path)
     signed = spark.read.parquet(path)
     equal = signed.where("set_code is not null").groupBy("set_code").agg(F.min(F.struct("doc_id", "halves")).alias("first"), F.count("*").alias("n"))
-    pairs_path = fresh_dir(spark, "near-duplicate-pairs")
-    candidate_pairs(equal.select("first.*")).write.parquet(pairs_path)
-    links = confirm_pairs(spark.read.parquet(pairs_path), docs, width, percent)
-    components = connected_components(links).withColumnsRenamed({"node": "first_id", "component": "found"})
+    groups = connected_components(candidate_pairs(equal.select("first.*")))
+    components = connected_components(group_links(groups, docs, width, percent)).withColumnsRenamed({"node": "first_id", "component": "found"})
     firsts = equal.select("set_code", F.col("first.doc_id").alias("first_id")).join(components, "first_id", "left")
     component = F.coalesce("found", "first_id", "doc_id")
     return (signed.join(firsts, "set_code", "left")

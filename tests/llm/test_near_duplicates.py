@@ -83,6 +83,21 @@ def test_large_group_of_copies(spark):
     assert [i for i, v in got.items() if v[2]] == [0]
 
 
+@pytest.mark.parametrize("place", [0, 150, 299])
+def test_copies_that_only_their_original_links(spark, place):
+    """Invented texts: each copy is close to the original, wherever its id stands, and to no other copy."""
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(304)]
+    texts = []
+    for n in range(300):
+        own = list(base)
+        for at in rng.sample(range(5, 299, 6), 5 if n != place else 0):
+            own[at] = f"x{n}"
+        texts.append(" ".join(own))
+    got = found(spark, list(enumerate(texts)), 5)
+    assert {v[1] for v in got.values()} == {0}
+
+
 def test_empty_table(spark):
     assert found(spark, [], 5) == {}
 
