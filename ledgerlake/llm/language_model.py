@@ -1,6 +1,7 @@
 """Scores documents with a hierarchical Pitman-Yor language model.
 
-Words are dishes of a restaurant.  A new table there serves either any word of the vocabulary, in which all
+Words are dishes of restaurants, one for each word that may stand before them (or the start of a text).
+Their common parent is a restaurant of all words, in which every occurrence is a customer.  A new table there serves either any word of the vocabulary, in which all
 unknown words are one more entry, or a word that the parents spell byte by byte.  The parents are
 restaurants for the last three, two, one and no bytes, each the parent of the longer contexts that end in
 it.  In each restaurant customers (occurrences) sit at tables, and each table is one
@@ -11,6 +12,8 @@ over the sweeps kept.
 Counting words over all documents is the large part.  Documents are dealt into blocks of bounded size.  A
 block asks once for each of its distinct words, the asked words meet by hash and are counted and seated, and
 the answers return to the block in the order of its questions.  Frequent words cost no more than rare ones.
+Then the block asks in the same way for its distinct pairs of neighbouring words, which meet by their first
+word, so that each context is seated as a whole.
 
 Rows: a null text is empty and has one token, the end.  If no document is used for training, all counts are
 0 and words are scored by their spelling alone.  Document ids must be unique integers.
@@ -23,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,6 +197,43 @@ def _tokens(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return data, starts, ends, np.maximum(span_codes(data, starts, ends), np.uint64(1)), bounds
 
 
+def _joined(table: pa.Table, **kinds: type) -> list[np.ndarray]:
+    """The arrays that the named columns hold in parts, in order of bucket and block."""
+    table = table.sort_by([("bucket", "ascending"), ("block", "ascending")])
+    return [np.concatenate([np.zeros(0, kind), *[np.frombuffer(v, kind) for v in table[name].to_pylist()]]) for name, kind in kinds.items()]
+
+
+def _neighbours(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What stands before each word and each end of a text, and these themselves; 0 is the border of a text."""
+    words = np.insert(codes, bounds[1:], 0)
+    return np.concatenate([np.zeros(1, np.uint64), words])[:-1], words
+
+
+def _distinct_pairs(before: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct pair stands, in order of its codes, and the index of all."""
+    order = np.lexsort((words, before))
+    b, w = before[order], words[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (b[1:] != b[:-1]) | (w[1:] != w[:-1])
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return order[new], place
+
+
+def seat_pairs(before: np.ndarray, customers: np.ndarray, chance: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Share of each pair's own customers in its context, and the share that the context leaves to the parent.
+
+    The pairs are distinct and sorted by ``before``; ``chance`` is what the parent gives to the second word.
+    """
+    context = np.cumsum(np.append(False, before[1:] != before[:-1]))
+    rng, tables, kept = np.random.default_rng(seed), np.minimum(customers, 1).astype(float), np.zeros(len(customers))
+    for sweep in range(SWEEPS):
+        tables = seat(customers, STRENGTH + DISCOUNT * (np.bincount(context, tables)[context] - tables), chance, rng)
+        kept += tables / KEPT * (sweep >= SWEEPS - KEPT)
+    total = STRENGTH + np.bincount(context, customers)[context]
+    return (customers - DISCOUNT * kept) / total, (STRENGTH + DISCOUNT * np.bincount(context, kept)[context]) / total
+
+
 def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` of each row of ``docs``.
 
@@ -262,22 +303,54 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     total, distinct = n + train_docs, words + (train_docs > 0)  # with the ends
     rest = STRENGTH + DISCOUNT * (tables + (train_docs > 0))
 
-    def score(table: pa.Table, found: pa.Table) -> pa.Table:
+    end = (train_docs - DISCOUNT * (train_docs > 0) + rest * new_word(-np.inf, distinct)) / (STRENGTH + total)
+
+    def known(table: pa.Table, found: pa.Table) -> tuple[np.ndarray, ...]:
+        """Range of each text's words, customers of each word, and the neighbours with the parent's chance of each."""
         _, _, _, codes, bounds = _tokens(table["text"])
         place = _first_places(codes, buckets)[2]
-        found = found.sort_by("bucket")
-        customers, own, spelt = (np.concatenate([np.zeros(0, kind), *[np.frombuffer(v, kind) for v in found[c].to_pylist()]])
-                                 for c, kind in (("customers", np.int64), ("own", np.float32), ("spelt", np.float32)))
-        base = np.log10((customers + 0.1) / (total + 0.1 * (distinct + 1)))
-        model = np.log10((own + rest * new_word(spelt, distinct)) / (STRENGTH + total))
-        ends = (np.log10((train_docs + 0.1) / (total + 0.1 * (distinct + 1))),
-                np.log10((train_docs - DISCOUNT * (train_docs > 0) + rest * new_word(-np.inf, distinct)) / (STRENGTH + total)))
-        sums = lambda v: np.add.reduceat(np.append(v[place], 0), bounds[:-1]) * (np.diff(bounds) > 0) if len(bounds) > 1 else np.zeros(0)
-        return pa.table({"doc_id": table["doc_id"], "held_out": pa.array(~table["training"].to_numpy()), "n_tokens": pa.array(np.diff(bounds) + 1, pa.int64()),
-                         "n_known": pa.array(sums((customers > 0).astype(np.int64)).astype(np.int64) + (train_docs > 0)), "train_tokens": pa.array(np.full(len(table), total, np.int64)),
-                         "base_score": pa.array(sums(base) + ends[0]), "score": pa.array(sums(model) + ends[1])})
+        customers, own, spelt = _joined(found, customers=np.int64, own=np.float32, spelt=np.float32)
+        chance = (own + rest * new_word(spelt, distinct)) / (STRENGTH + total)
+        return bounds, customers[place], *_neighbours(codes, bounds), np.insert(chance[place], bounds[1:], end)
+
+    def ask_pairs(key: tuple, table: pa.Table, found: pa.Table) -> pa.Table:
+        bounds, _, before, words, chance = known(table, found)
+        first, place = _distinct_pairs(before, words)
+        learnt = np.repeat(table["training"].to_numpy(), np.diff(bounds) + 1)
+        counts = np.bincount(place[learnt], minlength=len(first)).astype(np.int32)
+        # Buckets are ranges of codes, so the pairs are in order of their buckets.
+        cut = np.searchsorted(((before[first] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1))
+        part = lambda v: pa.array([v[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary())
+        return pa.table({"bucket": pa.array(np.arange(buckets), pa.int32()), "block": pa.array([key[0].as_py()] * buckets, pa.int32()), "before": part(before[first]),
+                         "words": part(words[first]), "counts": part(counts), "chance": part(np.log(chance[first]).astype(np.float16))})
+
+    def answer_pairs(key: tuple, table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        before, words, counts, chance = _joined(table, before=np.uint64, words=np.uint64, counts=np.int32, chance=np.float16)
+        first, index = _distinct_pairs(before, words)
+        customers = np.bincount(index, counts, minlength=len(first)).astype(np.int64)
+        shares = seat_pairs(before[first], customers, np.exp(chance[first].astype(float)), key[0].as_py()) if len(first) else (np.zeros(0),) * 2
+        cut = np.cumsum([0, *[len(v) // 8 for v in table["before"].to_pylist()]])
+        part = lambda v: pa.array([v[index[a:b]].astype(np.float32).tobytes() for a, b in zip(cut, cut[1:])], pa.binary())
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "seen": part(shares[0]), "left": part(shares[1])})
 
-    return (dealt.groupBy("block").cogroup(answers.where("block >= 0").groupBy("block"))
+    def score(table: pa.Table, found: pa.Table) -> pa.Table:
+        bounds, customers, before, words, chance = known(table, found.filter(pc.is_null(found["seen"])))
+        place = _distinct_pairs(before, words)[1]
+        seen, left = _joined(found.filter(pc.is_valid(found["seen"])), seen=np.float32, left=np.float32)
+        model = np.log10(seen[place] + left[place] * chance)
+        base = np.log10((np.insert(customers, bounds[1:], train_docs) + 0.1) / (total + 0.1 * (distinct + 1)))
+        held = np.insert(customers > 0, bounds[1:], train_docs > 0).astype(np.int64)
+        sums = lambda v: np.add.reduceat(v, bounds[:-1] + np.arange(len(table)))  # every text has an end
+        return pa.table({"doc_id": table["doc_id"], "held_out": pa.array(~table["training"].to_numpy()), "n_tokens": pa.array(np.diff(bounds) + 1, pa.int64()),
+                         "n_known": pa.array(sums(held)), "train_tokens": pa.array(np.full(len(table), total, np.int64)),
+                         "base_score": pa.array(sums(base)), "score": pa.array(sums(model))})
+
+    answers = answers.where("block >= 0").select("block", "bucket", "customers", "own", "spelt")
+    pairs = (dealt.groupBy("block").cogroup(answers.groupBy("block"))
+             .applyInArrow(ask_pairs, "bucket int, block int, before binary, words binary, counts binary, chance binary")
+             .groupBy("bucket").applyInArrow(answer_pairs, "block int, bucket int, seen binary, left binary"))
+    return (dealt.groupBy("block").cogroup(answers.unionByName(pairs, allowMissingColumns=True).groupBy("block"))
             .applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 

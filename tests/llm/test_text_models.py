@@ -68,6 +68,16 @@ def test_scores_of_documents(spark, data_root):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_word_order_counts(spark):
+    """Invented sentences: a text scores higher than its own words in another order."""
+    rows = [(i, f"the {a} cat sat on the {b} mat and slept") for i, (a, b) in enumerate([("old", "red"), ("big", "new"), ("sly", "wet")] * 20)]
+    rows += [(100, "the old cat sat on the wet mat and slept"), (101, "mat the on slept cat old and the sat wet")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in score_documents(docs, F.col("doc_id") < 100).collect()}
+    assert math.isclose(got[100].base_score, got[101].base_score)
+    assert got[100].score > got[101].score + 5
+
+
 def test_scores_without_training_or_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert all(math.isfinite(r.score) and r.n_known == 0 for r in score_documents(docs, F.lit(False)).collect())
