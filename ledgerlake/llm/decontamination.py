@@ -11,8 +11,8 @@ The items are the query set.  They are taken in blocks of bounded size, and each
 documents, so the documents are never shuffled and what each task holds of the items stays bounded.
 
 Rows: letters A-Z are lower-cased and other ASCII signs count as spaces.  Null or empty texts, and texts
-without words, leak nothing.  An item of fewer than five words is one shingle and is found only in
-documents that consist of just these words.  Repeated items are reported each under its own id.
+without words, leak nothing.  An item of fewer than five words is one shingle of its own length, and is found
+wherever a document has these words in a row.  Repeated items are reported each under its own id.
 """
 
 from __future__ import annotations
@@ -45,17 +45,31 @@ def sketch_length(n_shingles: int, containment: float) -> int:
     return largest - int(np.ceil(containment * largest - 1e-9)) + 1
 
 
-def _shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _shingle_sets(column: pa.Array, widths: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, shingle codes, ranges) for runs of rows, once for each width."""
     for row, _, data, offsets in chunks(column):
-        yield row, *shingle_codes(*word_codes(PLAIN[data], offsets), WORDS)
+        words = word_codes(PLAIN[data], offsets)
+        for width in widths:
+            yield row, *shingle_codes(*words, width)
+
+
+def _item_sets(texts: list[str]) -> Iterator[tuple[int, np.ndarray]]:
+    """Width and distinct shingles of each item; the width is 0 for an item without words."""
+    for _, _, data, offsets in chunks(pa.array(texts, pa.string())):
+        words, spans = word_codes(PLAIN[data], offsets)
+        widths = np.minimum(np.diff(spans), WORDS).tolist()
+        sets = {w: distinct_by_text(*shingle_codes(words, spans, w)) for w in {*widths, WORDS} if w}
+        for i, width in enumerate(widths):
+            codes, bounds = sets[width or WORDS]
+            yield width, codes[bounds[i]:bounds[i + 1]]
 
 
 class ItemBlock:
     """Shingles and sketches of some items, as sorted arrays that a task can search."""
 
     def __init__(self, ids: list[int], texts: list[str], containment: float):
-        parts = [distinct_by_text(codes, bounds) for _, codes, bounds in _shingle_sets(pa.array(texts, pa.string()))]
-        sets = [codes[a:b] for codes, bounds in parts for a, b in zip(bounds, bounds[1:])]
+        widths, sets = zip(*_item_sets(texts))
+        self.widths = sorted({*widths} - {0})
         self.ids, self.sets, self.containment = np.array(ids, np.int64), sets, containment
         sketches = [s[np.argsort(mix(s))[:sketch_length(len(s), containment)]] for s in sets]
         codes = np.concatenate([np.zeros(0, np.uint64), *sketches])
@@ -104,7 +118,7 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.8)
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids = batch.column("doc_id")
-                for row, codes, bounds in _shingle_sets(batch.column("text")):
+                for row, codes, bounds in _shingle_sets(batch.column("text"), block.widths):
                     hits = list(block.search(codes, bounds))
                     if hits:
                         text, item, common, size = (np.array(x) for x in zip(*hits))
@@ -122,7 +136,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, containment: float = 0.
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 clean = np.ones(len(batch), bool)
-                for row, codes, bounds in _shingle_sets(batch.column("text")):
+                for row, codes, bounds in _shingle_sets(batch.column("text"), block.widths):
                     clean[[row + hit[0] for hit in block.search(codes, bounds)]] = False
                 yield batch.filter(pa.array(clean))
         return docs.mapInArrow(keep, docs.schema)

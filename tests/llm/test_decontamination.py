@@ -6,10 +6,14 @@ import re
 from ledgerlake.llm.decontamination import contained_items, drop_contaminated
 
 
-def shingles(text):
+def words_of(text):
     words = re.sub(r"[\x00-\x2f\x3a-\x60\x7b-\x7f]+", " ", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")).split(" ")
-    words = [w for w in words if w]
-    return [tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))] if words else []
+    return [w for w in words if w]
+
+
+def shingles(text, width):
+    words = words_of(text)
+    return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)} if width else set()
 
 
 def made_up_tables():
@@ -26,25 +30,26 @@ def made_up_tables():
                 part[rng.randrange(len(part))] = word()
             own += part + [word()]
         docs.append(" ".join(own))
-    items = [" ".join(i).title() + "?" for i in items] + [None, "", "...", "two words"]
-    docs += [None, "", " ?! ", "Two, words!", "two words more"]
+    items = [" ".join(i).title() + "?" for i in items] + [None, "", "...", "two words", "One", "a b c d"]
+    docs += [None, "", " ?! ", "Two, words!", "two words more", "not words two", "here are two words.", "so a B c, d e", "a b c", "no one"]
     return [(i * 3, t) for i, t in enumerate(docs)], [(i, t) for i, t in enumerate(items + items[:2])]
 
 
 def test_matches_exact_containment(spark):
     docs, items = made_up_tables()
-    held = {i: set(shingles(t)) for i, t in docs}
+    held = {width: {i: shingles(t, width) for i, t in docs} for width in range(6)}
     want = set()
     for item, text in items:
-        own = set(shingles(text))
-        want |= {(d, item) for d, s in held.items() if own and len(own & s) >= 0.8 * len(own) - 1e-9}
+        width = min(5, len(words_of(text)))
+        own = shingles(text, width)
+        want |= {(d, item) for d, s in held[width].items() if own and len(own & s) >= 0.8 * len(own) - 1e-9}
     d = spark.createDataFrame([(i, t, 0) for i, t in docs], "doc_id long, text string, item_id int")
     b = spark.createDataFrame([(i, t, 0) for i, t in items], "item_id long, text string, doc_id int")
     got = contained_items(d, b).collect()
     assert len(want) > 30 and sorted((r.doc_id, r.item_id) for r in got) == sorted(want)
     kept = drop_contaminated(d, b)
     assert kept.columns == d.columns
-    assert {r.doc_id for r in kept.collect()} == set(held) - {i for i, _ in want}
+    assert {r.doc_id for r in kept.collect()} == {i for i, _ in docs} - {i for i, _ in want}
 
 
 def test_empty_tables(spark):
