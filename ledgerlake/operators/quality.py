@@ -18,6 +18,9 @@ from ledgerlake.functions.cleaning import (
 )
 from ledgerlake.operators.staging import VALID
 
+#: Largest change of any value at which a double column is stored as float.
+FLOAT_TOLERANCE = 5e-4
+
 _INTEGRAL_RANGES = (
     ("tinyint", -(2 ** 7), 2 ** 7 - 1),
     ("smallint", -(2 ** 15), 2 ** 15 - 1),
@@ -157,28 +160,38 @@ def category_spellings(columns: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def narrow_type_report(staged: dict[str, DataFrame]) -> DataFrame:
-    """Per bigint column of each staged table: min, max and the narrowest signed type holding both."""
+    """Per bigint column of each staged table: min, max and the narrowest signed type holding both.
+
+    A double column has no min and max here; it becomes float if that changes no value by more than
+    FLOAT_TOLERANCE.  NaN and infinite values stay what they are.
+    """
     parts = []
     for name, df in staged.items():
-        cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.LongType)]
+        cols = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.LongType, T.DoubleType))]
         if not cols:
             continue
         aggs = []
         for c in cols:
-            aggs += [F.min(c).alias(f"min_value__{c}"), F.max(c).alias(f"max_value__{c}")]
+            if isinstance(df.schema[c].dataType, T.LongType):
+                low, high, error = F.min(c), F.max(c), F.lit(None)
+            else:
+                finite = ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
+                change = F.abs(F.col(c) - F.col(c).cast("float").cast("double"))
+                low, high, error = F.lit(None), F.lit(None), F.coalesce(F.max(F.when(finite, change)), F.lit(0.0))
+            aggs += [low.alias(f"min_value__{c}"), high.alias(f"max_value__{c}"), error.alias(f"float_error__{c}")]
         wide = df.agg(*aggs)
-        parts.append(_stack_columns(wide, name, cols, ["min_value", "max_value"],
-                                    {"min_value": "bigint", "max_value": "bigint"}))
+        parts.append(_stack_columns(wide, name, cols, ["min_value", "max_value", "float_error"],
+                                    {"min_value": "bigint", "max_value": "bigint", "float_error": "double"}))
     stats = _union_all(parts)
-    choice = None
+    choice = F.when(F.col("float_error") <= FLOAT_TOLERANCE, "float").when(F.col("float_error").isNotNull(), "double")
     for type_name, lo, hi in _INTEGRAL_RANGES:
         fits = F.col("min_value").isNull() | ((F.col("min_value") >= F.lit(lo)) & (F.col("max_value") <= F.lit(hi)))
-        choice = F.when(fits, type_name) if choice is None else choice.when(fits, type_name)
-    return stats.withColumn("narrow_type", choice.otherwise("bigint"))
+        choice = choice.when(fits, type_name)
+    return stats.withColumn("narrow_type", choice.otherwise("bigint")).drop("float_error")
 
 
 def apply_narrow_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast the named columns to their chosen types; values are unchanged (they fit by choice)."""
+    """Cast the named columns to their chosen types; integers are unchanged, doubles within FLOAT_TOLERANCE."""
     return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
 
 

@@ -172,9 +172,9 @@ def churn_job(spark: SparkSession, tx: DataFrame, accounts: DataFrame, customers
 
 
 def narrow_staged_tables(spark: SparkSession, staged: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Choose narrow integer types per staged table and write narrowed copies under ``out_dir``."""
+    """Choose narrow number types per staged table and write narrowed copies under ``out_dir``."""
     report = quality.narrow_type_report(staged)
-    choices = report.collect()  # one row per integer column
+    choices = report.collect()  # one row per integer or double column
     for name, df in staged.items():
         types = {r["column_name"]: r["narrow_type"] for r in choices if r["table_name"] == name}
         write_table(quality.apply_narrow_types(df, types), _join(out_dir, name))

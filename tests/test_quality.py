@@ -18,6 +18,15 @@ def test_narrow_types_choose_smallest_signed_type(spark):
     assert dict(narrowed.dtypes)["a"] == "tinyint"
 
 
+def test_narrow_types_keep_doubles_that_float_would_change(spark):
+    inf, nan = float("inf"), float("nan")
+    df = spark.createDataFrame([(0.1, 16384.0006, 16384.0004, 1e300, None), (inf, None, 1.0, 1.0, None), (nan, 1.0, 1.0, 1.0, None)],
+                               "a double, over double, d double, huge double, e double")
+    report = {r.column_name: r.narrow_type for r in quality.narrow_type_report({"t": df}).collect()}
+    assert report == {"a": "float", "over": "double", "d": "float", "huge": "double", "e": "float"}
+    assert dict(quality.apply_narrow_types(df, report).dtypes) == report
+
+
 def test_infer_column_types(spark):
     df = spark.createDataFrame([(" 1 ", "1.5", "x", "NA", "99999999999999999999"),
                                 ("-2", " 2", "3", "", "1")],
