@@ -110,6 +110,13 @@ def window_codes(data: np.ndarray, width: int) -> np.ndarray:
     return codes
 
 
+def word_run_codes(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A code for the ``width`` words from each start on, from the words' codes."""
+    total = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * _powers_of(_FACTOR, len(words)), out=total[1:])
+    return mix((total[starts + width] - total[starts]) * _powers_of(_INVERSE, len(words) + 1)[starts])
+
+
 def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The code of every word, and for each text the range of its words."""
     starts, ends, bounds = word_spans(data, offsets)
