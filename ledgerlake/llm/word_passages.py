@@ -34,7 +34,7 @@ PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)
 ANCHOR = WORDS - PERIOD + 1
 
-#: ``meet`` is the hash under which documents meet, or null for what is known already.
+#: ``meet`` is the hash under which documents meet, or null for what is known already.  Only the latter needs ``end``.
 MEETING = "meet long, doc_id long, begin int, end int"
 
 
@@ -105,7 +105,7 @@ def compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             codes, place = word_run_codes(words, start, WORDS), start - bounds[text]
             order, begins, first = _first_of_each(codes, ids)
             ask = order[begins]
-            yield _rows(codes[ask], ids[ask], place[ask], place[ask] + WORDS)
+            yield _rows(codes[ask], ids[ask], place[ask], np.zeros(len(ask), np.int32))
             again = np.sort(order[ids[order] != first])
             if len(again):  # windows that follow each other make one range
                 new = np.flatnonzero(np.concatenate([[True], (np.diff(start[again]) != 1) | (np.diff(text[again]) != 0)]))
@@ -129,7 +129,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     shared = asked.where("meet is null or askers > 1").groupBy("doc_id").agg(F.collect_list(code).alias("codes"))
     windows = docs.join(shared.hint("merge"), "doc_id").mapInArrow(compare_windows, MEETING)
     found = windows.withColumn("first", F.min("doc_id").over(_met())).where("meet is null or doc_id > first")
-    return found.groupBy("doc_id").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
+    end = F.when(F.col("meet").isNull(), F.col("end")).otherwise(F.col("begin") + WORDS)
+    return found.groupBy("doc_id").agg(F.collect_list("begin").alias("begins"), F.collect_list(end).alias("ends"))
 
 
 def remove_repeated_words(docs: DataFrame) -> DataFrame:
@@ -149,8 +150,12 @@ def remove_repeated_words(docs: DataFrame) -> DataFrame:
                                       names=["doc_id", "kept", "n_words", "n_removed"])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = repeated_ranges(docs.where("doc_id is not null")).hint("merge")
-    return docs.join(found, "doc_id", "left").mapInArrow(remove, "doc_id long, kept string, n_words long, n_removed long")
+    # Both joins to the texts deal out the same rows, so Spark shuffles the texts once.
+    known = docs.where("doc_id is not null")
+    found = known.join(repeated_ranges(known).hint("merge"), "doc_id", "left")
+    rest = docs.where("doc_id is null").withColumns({c: F.lit(None).cast("array<int>") for c in ("begins", "ends")})
+    schema = "doc_id long, kept string, n_words long, n_removed long"
+    return found.mapInArrow(remove, schema).unionByName(rest.mapInArrow(remove, schema))
 
 
 def document_word_passages(spark: SparkSession, data_dir: str) -> DataFrame:
