@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -159,6 +159,25 @@ def category_spellings(columns: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return _union_all(parts)
 
 
+def _float_error(column: str) -> Column:
+    """Largest change that single precision makes to a finite value; infinite if one is beyond its range."""
+    value = F.col(column)
+    finite = ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
+    change = F.abs(value - value.cast("float").cast("double"))
+    return F.coalesce(F.max(F.when(finite, change)), F.lit(0.0))
+
+
+def float_error_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per double column: the largest error of single precision, and ``float`` where it is within FLOAT_TOLERANCE."""
+    parts = []
+    for name, df in tables.items():
+        columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)]
+        if columns:
+            wide = df.agg(*[_float_error(c).alias(f"max_error__{c}") for c in columns])
+            parts.append(_stack_columns(wide, name, columns, ["max_error"], {"max_error": "double"}))
+    return _union_all(parts).withColumn("narrow_type", F.when(F.col("max_error") <= FLOAT_TOLERANCE, "float").otherwise("double"))
+
+
 def narrow_type_report(staged: dict[str, DataFrame]) -> DataFrame:
     """Per bigint column of each staged table: min, max and the narrowest signed type holding both.
 
@@ -175,9 +194,7 @@ def narrow_type_report(staged: dict[str, DataFrame]) -> DataFrame:
             if isinstance(df.schema[c].dataType, T.LongType):
                 low, high, error = F.min(c), F.max(c), F.lit(None)
             else:
-                finite = ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
-                change = F.abs(F.col(c) - F.col(c).cast("float").cast("double"))
-                low, high, error = F.lit(None), F.lit(None), F.coalesce(F.max(F.when(finite, change)), F.lit(0.0))
+                low, high, error = F.lit(None), F.lit(None), _float_error(c)
             aggs += [low.alias(f"min_value__{c}"), high.alias(f"max_value__{c}"), error.alias(f"float_error__{c}")]
         wide = df.agg(*aggs)
         parts.append(_stack_columns(wide, name, cols, ["min_value", "max_value", "float_error"],

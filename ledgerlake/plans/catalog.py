@@ -10,11 +10,13 @@ in a fresh folder per call, and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
-from ledgerlake.operators import churn, estimates, quality, reports, staging
+from ledgerlake.operators import churn, estimates, forecast, monthly, quality, reports, staging
 from ledgerlake.plans import jobs
 from ledgerlake.session import fresh_dir
 from ledgerlake.sources.extracts import (
@@ -51,6 +53,12 @@ def _all_staged(spark, data_dir):
     return _tx(spark, data_dir), _accounts(spark, data_dir), _customers(spark, data_dir)
 
 
+def _stored_staging(spark, data_dir) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Staged transactions, accounts and customers, written once for queries that read them several times."""
+    staged = jobs.stage_once(_raws(spark, data_dir), fresh_dir(spark, "staging"))
+    return staged["transactions"], staged["accounts"], staged["customers"]
+
+
 def _tx_lines(spark, data_dir) -> DataFrame:
     return staging.typed_lines(_raw(spark, data_dir, schemas.TRANSACTIONS), schemas.TRANSACTIONS)
 
@@ -167,11 +175,20 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def narrow_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrowest integer types of the staged tables; narrowed copies written to a new folder."""
-    tx, acc, cus = _all_staged(spark, data_dir)
+    tx, acc, cus = _stored_staging(spark, data_dir)
     staged = {"customers": cus, "accounts": acc, "transactions": tx}
     return jobs.narrow_staged_tables(spark, staged, fresh_dir(spark, "narrowed"))
 
 
+def narrow_floats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of single precision in the double columns of the sales tables and in staged money; narrowed copies are written."""
+    tx, acc, _ = _stored_staging(spark, data_dir)
+    tables = {name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("lineitem", "orders", "part", "customer")}
+    tables |= {"accounts": acc.withColumn("balance", F.col("balance").cast("double")),
+               "transactions": tx.withColumn("amount", F.col("amount").cast("double"))}
+    return jobs.narrow_floats(tables, fresh_dir(spark, "narrowed"))
+
+
 def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, padded, NA, malformed and distinct counts per landing column."""
     profile = quality.column_quality_profile({
@@ -321,6 +338,22 @@ def monthly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_net_flow(_tx(spark, data_dir))
 
 
+def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and corrected deliveries changed each month's total after it was first known."""
+    return monthly.monthly_restatements(_tx_lines(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per join month, the share of customers active in each later month."""
+    tx, acc, cus = _all_staged(spark, data_dir)
+    return monthly.customer_retention(tx, acc, cus, dt.date.fromisoformat(AS_OF))
+
+
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly statement of every account, its balance carried from month to month."""
+    return monthly.account_statements(_tx(spark, data_dir), _accounts(spark, data_dir))
+
+
 def reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the extracts, then write the five transformed reports; one row per report."""
     staging_dir = fresh_dir(spark, "staging")
@@ -354,13 +387,7 @@ class _ChurnInputs:
         self.spark = spark
         # Staged rows feed the feature rows, the per-account facts and the fill mean; they are
         # written once so that the three readers do not each re-parse the extracts.
-        staging_dir = fresh_dir(spark, "churn-staging")
-        staged = {}
-        for name, raw in _raws(spark, data_dir).items():
-            path = f"{staging_dir}/{name}"
-            staging.stage(raw, schemas.LAYOUTS[name]).write.mode("overwrite").parquet(path)
-            staged[name] = spark.read.parquet(path)
-        self.tx, self.accounts, self.customers = staged["transactions"], staged["accounts"], staged["customers"]
+        self.tx, self.accounts, self.customers = _stored_staging(spark, data_dir)
         self.facts = churn.account_facts(self.tx, self.accounts, self.customers, as_of)
         self.mean = churn.mean_join_days(self.facts)
         self.as_of = as_of
@@ -445,12 +472,24 @@ def churn_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole churn job; returns the labelled rows it wrote as customer_churn_results."""
-    tx, acc, cus = _all_staged(spark, data_dir)
+    tx, acc, cus = _stored_staging(spark, data_dir)
     run = jobs.churn_job(spark, tx, acc, cus, fresh_dir(spark, "transformed"),
                          fresh_dir(spark, "churn-model"), AS_OF, CHURN_THRESHOLD)
     return run.labelled
 
 
+def churn_features_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features per account from before 2023-05-28, labelled by whether the account was used from then on."""
+    cutoffs = forecast.Cutoffs.before(dt.date.fromisoformat(AS_OF), CHURN_THRESHOLD)
+    return forecast.churn_features_leak_free(*_stored_staging(spark, data_dir), cutoffs.test)
+
+
+def churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole forecast job; returns each account's probability of churn at the test and the forecast cutoff."""
+    return jobs.forecast_job(spark, *_stored_staging(spark, data_dir), fresh_dir(spark, "transformed"), fresh_dir(spark, "forecast-model"),
+                             dt.date.fromisoformat(AS_OF), CHURN_THRESHOLD).forecast
+
+
 def churned_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per active account with its last activity and churn label."""
     return churn.churned_accounts(_ChurnInputs(spark, data_dir).facts, CHURN_THRESHOLD)

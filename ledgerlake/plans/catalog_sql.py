@@ -400,6 +400,79 @@ FROM accounts a LEFT JOIN (SELECT account_id, max(date) AS last_transaction_date
                            WHERE account_id IS NOT NULL GROUP BY 1) l USING (account_id)
 WHERE l.last_transaction_date IS NULL OR {AS_OF} - l.last_transaction_date > 400"""
 
+CHURN_FEATURES_LEAK_FREE_SQL = STAGED_CTE + """
+, used AS (
+  SELECT account_id, max(date) FILTER (WHERE date < DATE '2023-05-28') AS last_date, max(date) AS latest
+  FROM transactions WHERE account_id IS NOT NULL GROUP BY 1 HAVING min(date) < DATE '2023-05-28'),
+rows AS (
+  SELECT u.account_id, a.customer_id, (DATE '2023-05-28' - last_date)::INTEGER AS last_transaction_days_ago,
+         CASE WHEN c.join_date < DATE '2023-05-28' THEN DATE '2023-05-28' - c.join_date END AS days,
+         (latest < DATE '2023-05-28')::INTEGER AS churn
+  FROM used u LEFT JOIN accounts a USING (account_id) LEFT JOIN customers c ON c.customer_id = a.customer_id)
+SELECT account_id, customer_id, last_transaction_days_ago,
+       coalesce(days::DOUBLE, (SELECT sum(days)::DOUBLE / count(days) FROM rows)) AS join_days_ago, churn FROM rows"""
+
+# The state at the end of each month is computed anew from the lines known by then.
+MONTHLY_RESTATEMENTS_SQL = STAGED_CTE + """
+, ends AS (
+  SELECT unnest(generate_series(date_trunc('month', min(extracted_at)), date_trunc('month', max(extracted_at)), INTERVAL 1 MONTH)) AS known
+  FROM transactions_lines),
+current AS (
+  SELECT *, row_number() OVER (PARTITION BY known, transaction_id ORDER BY extracted_at DESC, account_id DESC NULLS LAST, date DESC NULLS LAST,
+                               amount DESC NULLS LAST, transaction_type DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+  FROM ends JOIN transactions_lines ON valid AND extracted_at < known + INTERVAL 1 MONTH),
+states AS (
+  SELECT known, strftime(date, '%Y-%m') AS month, sum(amount) AS total, count(amount) AS n
+  FROM current WHERE rn = 1 AND date IS NOT NULL AND amount IS NOT NULL GROUP BY ALL),
+grid AS (
+  SELECT m.month, e.known, coalesce(s.total, 0) AS total, coalesce(s.n, 0) AS n
+  FROM (SELECT DISTINCT month FROM states) m CROSS JOIN ends e LEFT JOIN states s ON s.month = m.month AND s.known = e.known),
+steps AS (
+  SELECT *, total - coalesce(lag(total) OVER w, 0) AS change, n - coalesce(lag(n) OVER w, 0) AS change_n
+  FROM grid WINDOW w AS (PARTITION BY month ORDER BY known))
+SELECT month, strftime(known, '%Y-%m') AS known_month, total::DECIMAL(28,2) AS total_amount, n::BIGINT AS transaction_count,
+       change::DECIMAL(28,2) AS change_amount, change_n::BIGINT AS change_count
+FROM steps WHERE change <> 0 OR change_n <> 0"""
+
+CUSTOMER_RETENTION_SQL = STAGED_CTE + f"""
+, cohorts AS (SELECT customer_id, date_trunc('month', join_date)::DATE AS joined FROM customers WHERE join_date IS NOT NULL),
+grid AS (
+  SELECT joined, customers, unnest(generate_series(joined, {AS_OF} - INTERVAL 1 MONTH, INTERVAL 1 MONTH))::DATE AS month
+  FROM (SELECT joined, count(*) AS customers FROM cohorts GROUP BY 1)),
+active AS (
+  SELECT c.joined, date_trunc('month', t.date)::DATE AS month, count(DISTINCT c.customer_id) AS n
+  FROM cohorts c JOIN accounts a USING (customer_id) JOIN transactions t USING (account_id) WHERE t.date IS NOT NULL GROUP BY ALL)
+SELECT strftime(joined, '%Y-%m') AS join_month, date_diff('month', joined, month)::INTEGER AS months_since_join, customers,
+       coalesce(n, 0)::BIGINT AS active_customers, coalesce(n, 0) / customers::DOUBLE AS retention
+FROM grid LEFT JOIN active USING (joined, month)"""
+
+ACCOUNT_STATEMENTS_SQL = STAGED_CTE + f"""
+, moves AS (
+  SELECT account_id, {MONTH} AS month, coalesce(sum(amount) FILTER (WHERE transaction_type = 'credit'), 0) AS credits,
+         coalesce(sum(amount) FILTER (WHERE transaction_type = 'debit'), 0) AS debits, count(*) AS transactions
+  FROM transactions WHERE date IS NOT NULL GROUP BY ALL)
+SELECT m.account_id, m.month,
+       (a.balance + coalesce((SELECT sum(e.credits - e.debits) FROM moves e WHERE e.account_id = m.account_id AND e.month < m.month), 0))::DECIMAL(28,2) AS opening_balance,
+       credits::DECIMAL(28,2) AS credits, debits::DECIMAL(28,2) AS debits,
+       (a.balance + (SELECT sum(e.credits - e.debits) FROM moves e WHERE e.account_id = m.account_id AND e.month <= m.month))::DECIMAL(28,2) AS closing_balance,
+       transactions::BIGINT AS transactions
+FROM moves m JOIN accounts a USING (account_id)"""
+
+
+def _float_select(table: str, column: str) -> str:
+    value = f"CAST({column} AS DOUBLE)"
+    # A finite value beyond single precision's range can't be cast; its error is infinite.
+    error = (f"CASE WHEN NOT isfinite({value}) THEN 0 WHEN try_cast({value} AS FLOAT) IS NULL THEN 'Infinity'::DOUBLE "
+             f"ELSE abs({value} - CAST(CAST({value} AS FLOAT) AS DOUBLE)) END")
+    return (f"SELECT table_name, column_name, max_error, CASE WHEN max_error <= 0.0005 THEN 'float' ELSE 'double' END AS narrow_type FROM "
+            f"(SELECT '{table}' AS table_name, '{column}' AS column_name, coalesce(max({error}), 0)::DOUBLE AS max_error FROM {table} WHERE {column} IS NOT NULL)")
+
+
+NARROW_FLOATS_SQL = STAGED_CTE + "\n" + "\nUNION ALL\n".join(
+    _float_select(table, column) for table, columns in {
+        "lineitem": ("l_quantity", "l_extendedprice", "l_discount", "l_tax"), "orders": ("o_totalprice",), "part": ("p_retailprice",),
+        "customer": ("c_acctbal",), "accounts": ("balance",), "transactions": ("amount",)}.items() for column in columns)
+
 #: Query name to its SQL statement.
 CATALOG_SQL = {
     "stage_customers": STAGE_CUSTOMERS_SQL,
@@ -450,4 +523,9 @@ CATALOG_SQL = {
     "incremental_upsert_transactions": STAGE_TRANSACTIONS_SQL,
     "net_balance_by_account": NET_BALANCE_BY_ACCOUNT_SQL,
     "monthly_net_flow": MONTHLY_NET_FLOW_SQL,
+    "churn_features_leak_free": CHURN_FEATURES_LEAK_FREE_SQL,
+    "monthly_restatements": MONTHLY_RESTATEMENTS_SQL,
+    "customer_retention": CUSTOMER_RETENTION_SQL,
+    "account_statements": ACCOUNT_STATEMENTS_SQL,
+    "narrow_floats": NARROW_FLOATS_SQL,
 }

@@ -6,6 +6,7 @@ earlier copy, so running a job twice gives the same tables.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
-from ledgerlake.operators import churn, quality, reports, staging
+from ledgerlake.operators import churn, forecast, quality, reports, staging
 from ledgerlake.sources.extracts import extract_path, read_extract
 from ledgerlake.sources.sinks import read_report, write_report, write_table
 
@@ -31,6 +32,7 @@ REPORT_LABELS = {
 }
 CHURN_RESULTS = "customer_churn_results"
 CHURN_ACCURACY = "customer_churn_accuracy"
+CHURN_FORECAST = "account_churn_forecast"
 QUARANTINE = "quarantine"
 
 
@@ -72,6 +74,13 @@ def stage_one(raw: DataFrame, layout: schemas.ExtractLayout, staging_dir: str) -
     return stage_extract(raw, layout, staging_dir).staged
 
 
+def stage_once(raws: dict[str, DataFrame], staging_dir: str) -> dict[str, DataFrame]:
+    """Write each extract's staged table and read it back, so that jobs with several readers parse the text once."""
+    for name, raw in raws.items():
+        write_table(staging.stage(raw, schemas.LAYOUTS[name]), _join(staging_dir, name))
+    return {name: df.sparkSession.read.parquet(_join(staging_dir, name)) for name, df in raws.items()}
+
+
 def read_staged(spark: SparkSession, staging_dir: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(_join(staging_dir, name)) for name in schemas.LAYOUTS}
 
@@ -171,6 +180,43 @@ def churn_job(spark: SparkSession, tx: DataFrame, accounts: DataFrame, customers
     return ChurnRun(labelled, model, acc["accuracy"], acc["test_rows"], model_path, results_path)
 
 
+@dataclass
+class ForecastRun:
+    """Result of :func:`forecast_job`: a row per account and cutoff, and how well the model did at the test cutoff."""
+
+    forecast: DataFrame
+    model: PipelineModel
+    accuracy: float
+    test_rows: int
+
+
+def forecast_job(spark: SparkSession, tx: DataFrame, accounts: DataFrame, customers: DataFrame, transformed_dir: str,
+                 model_path: str, as_of: dt.date, threshold: int = churn.DEFAULT_THRESHOLD) -> ForecastRun:
+    """Learn churn from one period, test it on the next and forecast the one that begins with ``as_of``.
+
+    Saves the model, and writes the forecast and the test accuracy under ``transformed_dir``.  Raises
+    :class:`churn.ChurnDataError` if the training period holds one class only; nothing is written then.
+    """
+    cutoffs = forecast.Cutoffs.before(as_of, threshold)
+    model = forecast.fit_forecast(forecast.training_rows(tx, accounts, customers, cutoffs))
+    churn.save_model(model, model_path)
+    path = write_table(forecast.forecast_churn(model, tx, accounts, customers, cutoffs), _join(transformed_dir, CHURN_FORECAST))
+    rows = spark.read.parquet(path)
+    accuracy_path = write_table(churn.churn_accuracy(rows.where(F.col("churn").isNotNull())), _join(transformed_dir, f"{CHURN_FORECAST}_accuracy"))
+    accuracy = spark.read.parquet(accuracy_path).first()
+    return ForecastRun(rows, model, accuracy["accuracy"], accuracy["test_rows"])
+
+
+def narrow_floats(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Error of single precision per double column; copies with the columns that keep their values are written to ``out_dir``."""
+    report = quality.float_error_report(tables)
+    choices = report.collect()  # one row per double column
+    for name, df in tables.items():
+        types = {r["column_name"]: "float" for r in choices if r["table_name"] == name and r["narrow_type"] == "float"}
+        write_table(quality.apply_narrow_types(df, types), _join(out_dir, name))
+    return report.sparkSession.createDataFrame(choices, report.schema)
+
+
 def narrow_staged_tables(spark: SparkSession, staged: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Choose narrow number types per staged table and write narrowed copies under ``out_dir``."""
     report = quality.narrow_type_report(staged)

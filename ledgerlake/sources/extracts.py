@@ -93,12 +93,15 @@ def spread_splits(df: DataFrame, min_partitions: int | None = None) -> DataFrame
     return df
 
 
-def open_extract(spark: SparkSession, path: str | list[str], fmt: str | None = None) -> DataFrame:
-    """One landing extract with its column names as delivered; CSV gets a ``MALFORMED`` column."""
+def open_extract(spark: SparkSession, path: str | list[str], fmt: str | None = None, multi_line: bool = True) -> DataFrame:
+    """One landing extract with its column names as delivered; CSV gets a ``MALFORMED`` column.
+
+    Without ``multi_line``, no CSV value may hold a line break, and large files are split.
+    """
     paths = [path] if isinstance(path, str) else list(path)
     if (fmt or _guess_format(paths[0])) != "csv":
         return spark.read.parquet(*paths)
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line)
     schema = T.StructType([*reader.csv(paths).schema.fields, T.StructField(MALFORMED, T.StringType())])
     return reader.schema(schema).option("columnNameOfCorruptRecord", MALFORMED).csv(paths)
 

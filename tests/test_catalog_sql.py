@@ -9,7 +9,7 @@ from ledgerlake.plans import catalog
 from ledgerlake.plans.catalog_sql import CATALOG_SQL
 from ledgerlake.plans.compare import duckdb_rows, first_difference, spark_rows
 
-EXTRACTS = ("customer_extract", "account_extract", "transaction_extract")
+TABLES = ("customer_extract", "account_extract", "transaction_extract", "lineitem", "orders", "part", "customer")
 
 
 def _folders():
@@ -24,7 +24,7 @@ def _folders():
 @pytest.fixture(scope="module", params=_folders(), ids=lambda p: os.path.basename(p))
 def landing(request):
     con = duckdb.connect()
-    for t in EXTRACTS:
+    for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{request.param}/{t}.parquet')")
     yield request.param, con
     con.close()
