@@ -11,13 +11,14 @@ batch is retried, so a retried or resumed batch never counts twice:
   the staged table is the latest line per id over all changes (:func:`staged_table`).
 - ``quarantine/batch=<id>``: the bad values of the batch.
 - ``alerts/batch=<id>``: first high-risk sighting per transaction.
-- ``versions/batch=<id>``: the latest valid line per id of the batch, kept for the running reports.
+- ``versions/batch=<id>/part=<hash>``: the latest valid line per id of the batch, kept for the running reports.
 - ``<report>/batch=<id>``: what the batch adds to and takes from each key of a running report.
 
 A correction must take the *previous* version of its transaction out of monthly totals and
 balances.  :func:`version_changes` joins a batch to the stored versions of the same ids and gives
 ``-1`` for the version it replaces and ``+1`` for the new one; the sums of the signed rows are
-exact totals.  No batch rewrites what an earlier one wrote.
+exact totals.  No batch rewrites what an earlier one wrote.  Versions are stored by a hash of the id, and a
+batch reads only the parts that its own ids fall into.
 """
 
 from __future__ import annotations
@@ -104,7 +105,21 @@ _CHANGES_SCHEMA = T.StructType([
         ("transaction_id", T.LongType()), ("account_id", T.LongType()), ("date", T.DateType()),
         ("amount", T.DecimalType(18, 2)), ("transaction_type", T.StringType()),
         ("source_file", T.StringType()), ("extracted_at", T.TimestampType())]],
-    T.StructField("batch", T.LongType())])
+    T.StructField("batch", T.LongType()), T.StructField("part", T.IntegerType())])
+
+#: Parts that stored versions are dealt into.  A table folder must keep the number it began with.
+ID_PARTS = 64
+
+
+def store_versions(batch: DataFrame, versions_dir: str, batch_id: int) -> DataFrame:
+    """Store the latest line per id of a batch; return all versions stored in the parts that it touches."""
+    spark, key = batch.sparkSession, schemas.TRANSACTIONS.key
+    latest = latest_per_key(batch, key, "extracted_at").withColumn("part", F.pmod(F.xxhash64(key), F.lit(ID_PARTS)).cast("int"))
+    path = _join(versions_dir, f"batch={batch_id}")
+    latest.repartition("part").write.mode("overwrite").partitionBy("part").parquet(path)
+    stored = spark.read.schema(_CHANGES_SCHEMA).parquet(versions_dir)
+    touched = [r.part for r in stored.where(F.col("batch") == batch_id).select("part").distinct().collect()]
+    return stored.where(F.col("part").isin(touched)).drop("part")
 
 
 def version_changes(changes: DataFrame, batch_id: int) -> DataFrame:
@@ -133,13 +148,8 @@ def start_running_totals(valid: DataFrame, table_dir: str, checkpoint_dir: str,
 
     One job keeps all reports of a table folder: it stores the versions that they share there.
     """
-    changes_dir = _join(table_dir, "versions")
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(latest_per_key(batch, schemas.TRANSACTIONS.key, "extracted_at"),
-                     _join(changes_dir, f"batch={batch_id}"))
-        changes = batch.sparkSession.read.schema(_CHANGES_SCHEMA).parquet(changes_dir)
-        signed = version_changes(changes, batch_id)
+        signed = version_changes(store_versions(batch, _join(table_dir, "versions"), batch_id), batch_id)
         amount = F.when(F.col("sign") < 0, -F.col("amount")).otherwise(F.col("amount"))
         for name, key in reports.items():
             _write_batch(signed.groupBy(F.expr(key)).agg(

@@ -29,21 +29,19 @@ def frames(spark, tx=(), accounts=(), customers=()):
             spark.createDataFrame(list(customers), CUS_COLUMNS))
 
 
-def bank_fixture(spark):
-    """Four accounts of four customers, each with one debit and one credit in its own month.
+def small_bank(spark):
+    """Three made-up customers: one with two accounts in use, one with a busy and a forgotten account, one without any.
 
-    Names and e-mail addresses are made up for the tests.
+    Account 73 has amounts at and above the high-risk threshold, account 74 no balance.
     """
-    accounts = [("1", "101", "checking", "500", "01/01/2020"), ("2", "102", "savings", "1000", "01/02/2020"),
-                ("3", "103", "checking", "1500", "01/03/2020"), ("4", "104", "savings", "2000", "01/04/2020")]
-    customers = [("101", "Ann Example", "ann@example.com", "2020-01-01"),
-                 ("102", "Bo Example", "bo@example.com", "2020-02-01"),
-                 ("103", "Cy Example", "cy@example.com", "2020-03-01"),
-                 ("104", "Di Example", "di@example.com", "2020-04-01")]
-    tx = [("1001", "1", "2024-01-01", "100", "debit"), ("1002", "1", "2024-01-05", "200", "credit"),
-          ("1003", "2", "2024-02-01", "150", "debit"), ("1004", "2", "2024-02-05", "250", "credit"),
-          ("1005", "3", "2024-03-01", "300", "debit"), ("1006", "3", "2024-03-05", "400", "credit"),
-          ("1007", "4", "2024-04-01", "500", "debit"), ("1008", "4", "2024-04-05", "600", "credit")]
+    accounts = [("71", "8001", "savings", "40.10", "14/02/2019"), ("72", "8001", "checking", "0", "20/11/2018"),
+                ("73", "8002", "checking", "-15.25", "03/05/2021"), ("74", "8002", "savings", "NA", "04/05/2021")]
+    customers = [("8001", "Orla Quint", "orla@example.org", "2018-11-20"), ("8002", "Tem Vasko", None, "2021-05-03"),
+                 ("8003", "Ubi Ware", "ubi@example.org", "2022-08-09")]
+    tx = [("900", "71", "2023-06-30", "12.40", "credit"), ("901", "72", "2023-07-01", "7.60", "debit"),
+          ("902", "73", "2023-07-15", "20000.01", "debit"), ("903", "73", "2023-07-31", "10000", "debit"),
+          ("904", "71", "2023-09-09", "3.35", "debit"), ("905", "74", "2022-02-28", "55.00", "credit"),
+          ("906", "72", "2023-09-10", "0.05", "credit")]
     return frames(spark, tx, accounts, customers)
 
 

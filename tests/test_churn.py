@@ -1,4 +1,5 @@
 import datetime as dt
+import hashlib
 
 import numpy as np
 import pytest
@@ -6,31 +7,23 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import churn, staging
 
-from .helpers import bank_fixture, frames
+from .helpers import frames, small_bank
 
 
-def labelled(spark, as_of="2024-06-01", threshold=400, raw=None):
-    tx, acc, cus = raw or bank_fixture(spark)
+def labelled(spark, as_of="2024-01-01", threshold=400, raw=None):
+    tx, acc, cus = raw or small_bank(spark)
     tx, acc, cus = staging.stage_transactions(tx), staging.stage_accounts(acc), staging.stage_customers(cus)
     return churn.churn_labels(churn.churn_features(tx, acc, cus, as_of), threshold)
 
 
-def churn_fixture(spark):
-    """The bank fixture with account 3 last active in December 2023 and account 4 in January 2021."""
-    tx, acc, cus = bank_fixture(spark)
-    tx = tx.withColumn("date", F.when(F.col("account_id") == "3", F.regexp_replace("date", "2024-03", "2023-12"))
-                       .when(F.col("account_id") == "4", F.regexp_replace("date", "2024-04", "2021-01"))
-                       .otherwise(F.col("date")))
-    return tx, acc, cus
-
-
 def test_features_and_labels(spark):
-    rows = {r.transaction_id: r for r in labelled(spark, raw=churn_fixture(spark)).collect()}
-    assert rows[1002].last_transaction_days_ago == 148 and rows[1002].join_days_ago == 1613.0
-    assert rows[1006].last_transaction_days_ago == 179 and rows[1008].last_transaction_days_ago == 1243
-    assert [rows[i].churn for i in sorted(rows)] == [0, 0, 0, 0, 0, 0, 1, 1]
-    assert rows[1001].last_transaction_date == dt.date(2024, 1, 5)
-
+    rows = {r.transaction_id: r for r in labelled(spark).collect()}
+    as_of = dt.date(2024, 1, 1)
+    last = {71: dt.date(2023, 9, 9), 72: dt.date(2023, 9, 10), 73: dt.date(2023, 7, 31), 74: dt.date(2022, 2, 28)}
+    assert {r.account_id: r.last_transaction_date for r in rows.values()} == last
+    assert all(r.last_transaction_days_ago == (as_of - last[r.account_id]).days for r in rows.values())
+    assert rows[900].join_days_ago == (as_of - dt.date(2018, 11, 20)).days
+    assert {i for i, r in rows.items() if r.churn} == {905}
 
 
 def test_threshold_boundary(spark):
@@ -52,11 +45,10 @@ def test_missing_tenure_filled_with_mean(spark):
 
 
 def test_class_guard(spark):
-    lab = labelled(spark, as_of="2025-03-12", raw=churn_fixture(spark))
+    """The last used account is 400 days silent on 2024-10-14 and churns the day after."""
     with pytest.raises(churn.ChurnDataError):
-        churn.churn_class_balance(spark, lab)
-    counts = dict(churn.class_counts(labelled(spark, as_of="2025-03-11", raw=churn_fixture(spark))))
-    assert set(counts) == {0, 1}
+        churn.churn_class_balance(spark, labelled(spark, as_of="2024-10-15"))
+    assert {c for c, _ in churn.class_counts(labelled(spark, as_of="2024-10-14"))} == {0, 1}
 
 
 def test_split_is_stable_and_independent_of_partitioning(spark):
@@ -66,8 +58,8 @@ def test_split_is_stable_and_independent_of_partitioning(spark):
     assert sorted(a) == sorted(b)
     share = len(a) / 5000
     assert 0.17 < share < 0.23
-    fixture = churn.churn_split(spark.createDataFrame([(i, 0) for i in range(1001, 1009)], "transaction_id long, churn int"))
-    assert sorted(r[0] for r in fixture.where("split = 'test'").select("transaction_id").collect()) == [1003, 1005, 1006, 1008]
+    digest = {i: hashlib.md5(f"42:{i}".encode()).hexdigest() for i in range(1, 5001)}
+    assert {r.transaction_id for r in a} == {i for i, d in digest.items() if int(d[:8], 16) % 100 < 20}
 
 
 def _newton(x, y, c):
@@ -104,7 +96,7 @@ def test_model_matches_the_regularised_objective(spark):
 
 
 def test_model_roundtrip_predicts_the_same(spark, tmp_path):
-    lab = churn.churn_split(labelled(spark, raw=churn_fixture(spark)))
+    lab = churn.churn_split(labelled(spark))
     lab = lab.withColumn("split", F.lit("train")).unionByName(lab.withColumn("split", F.lit("test")))
     model = churn.train_churn_model(lab)
     before = sorted(churn.churn_predict(model, lab).collect())
@@ -115,7 +107,7 @@ def test_model_roundtrip_predicts_the_same(spark, tmp_path):
     assert [(r.transaction_id, r.prediction) for r in before] == [(r.transaction_id, r.prediction) for r in after]
     assert np.allclose([r.probability for r in before], [r.probability for r in after], rtol=1e-12)
     acc = churn.churn_accuracy(churn.churn_predict(model, lab)).first()
-    assert acc.test_rows == 8 and 0.0 <= acc.accuracy <= 1.0
+    assert acc.test_rows == 7 and 0.0 <= acc.accuracy <= 1.0
 
 
 def test_multi_threshold_is_monotone(spark):

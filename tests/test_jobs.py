@@ -55,3 +55,15 @@ def test_scored_accounts_follow_the_model(spark, data_root):
         p = 1 / (1 + math.exp(-z)) if z > -700 else 0.0
         assert abs(p - r.probability) <= 1e-9 + 1e-9 * abs(p)
         assert r.prediction == int(r.probability > 0.5)
+
+
+def test_single_precision_copies_keep_rows_and_other_columns(spark, tmp_path):
+    inf, nan = float("inf"), float("nan")
+    table = spark.createDataFrame([(1, 0.1, 1e300, nan, 0.25), (1, 0.1, 1.0, inf, None), (None, -7.5, 2.0, -inf, 1e6)],
+                                  "id long, near double, huge double, odd double, far double").withColumn("far", F.col("far") + 0.3)
+    report = {r.column_name: (r.max_error, r.narrow_type) for r in jobs.narrow_floats({"t": table}, str(tmp_path)).collect()}
+    assert report["huge"] == (inf, "double") and report["odd"] == (0.0, "float")
+    assert report["near"][1] == "float" and 0 < report["near"][0] < 1e-8 and report["far"][1] == "double"
+    copy = spark.read.parquet(str(tmp_path / "t"))
+    assert copy.dtypes == [("id", "bigint"), ("near", "float"), ("huge", "double"), ("odd", "float"), ("far", "double")]
+    assert copy.select("id", "huge", "far").exceptAll(table.select("id", "huge", "far")).count() == 0 and copy.count() == 3

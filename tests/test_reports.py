@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import reports, staging
 from ledgerlake.operators.running import running_sum
 
-from .helpers import as_dict, bank_fixture, frames, tx_rows, TX_COLUMNS, T0
+from .helpers import as_dict, frames, small_bank, tx_rows, TX_COLUMNS, T0
 
 
 def staged(spark, *raw):
@@ -15,28 +15,26 @@ def staged(spark, *raw):
 
 
 def test_totals_by_customer_and_type(spark):
-    tx, acc, cus = staged(spark, *bank_fixture(spark))
-    rows = reports.totals_by_customer_and_type(tx, acc, cus).collect()
-    assert len(rows) == 8
-    got = {(r.customer_id, r.account_type, r.transaction_type): r.amount for r in rows}
-    assert got[(101, "checking", "debit")] == Decimal("100.00")
-    assert got[(104, "savings", "credit")] == Decimal("600.00")
+    rows = reports.totals_by_customer_and_type(*staged(spark, *small_bank(spark))).collect()
+    assert {(r.customer_id, r.account_type, r.transaction_type): r.amount for r in rows} == {
+        (8001, "savings", "credit"): Decimal("12.40"), (8001, "savings", "debit"): Decimal("3.35"),
+        (8001, "checking", "credit"): Decimal("0.05"), (8001, "checking", "debit"): Decimal("7.60"),
+        (8002, "checking", "debit"): Decimal("30000.01"), (8002, "savings", "credit"): Decimal("55.00")}
 
 
 def test_high_risk_is_strict_and_per_row(spark):
-    tx, _, _ = staged(spark, *bank_fixture(spark))
-    assert as_dict(reports.high_risk_totals(tx, 200), "account_id", "amount") == {
-        2: Decimal("250.00"), 3: Decimal("700.00"), 4: Decimal("1100.00")}
-    assert reports.high_risk_totals(tx).count() == 0
-    assert reports.high_risk_rows(tx, 500).select("transaction_id").collect()[0][0] == 1008
+    tx, _, _ = staged(spark, *small_bank(spark))
+    assert as_dict(reports.high_risk_totals(tx), "account_id", "amount") == {73: Decimal("20000.01")}
+    assert [r.transaction_id for r in reports.high_risk_rows(tx).collect()] == [902]
+    assert as_dict(reports.high_risk_totals(tx, 12), "account_id", "amount") == {
+        71: Decimal("12.40"), 73: Decimal("30000.01"), 74: Decimal("55.00")}
 
 
 def test_running_and_final_balances(spark):
-    tx, _, _ = staged(spark, *bank_fixture(spark))
-    pairs = sorted((r.account_id, r.cumulative_balance) for r in reports.running_balances(tx).collect())
-    assert pairs == [(1, Decimal("100")), (1, Decimal("300")), (2, Decimal("150")), (2, Decimal("400")),
-                     (3, Decimal("300")), (3, Decimal("700")), (4, Decimal("500")), (4, Decimal("1100"))]
-    assert as_dict(reports.final_balances(tx), "account_id", "cumulative_balance")[1] == Decimal("300")
+    tx, _, _ = staged(spark, *small_bank(spark))
+    pairs = sorted((r.account_id, str(r.cumulative_balance)) for r in reports.running_balances(tx).collect())
+    assert pairs == [(71, "12.40"), (71, "15.75"), (72, "7.60"), (72, "7.65"), (73, "20000.01"), (73, "30000.01"), (74, "55.00")]
+    assert as_dict(reports.final_balances(tx), "account_id", "cumulative_balance")[71] == Decimal("15.75")
 
 
 def test_running_balance_nulls_zeros_and_negatives(spark):
@@ -91,10 +89,10 @@ def test_monthly_metrics_rounding_and_counts(spark):
 
 
 def test_average_per_customer_both_matchings(spark):
-    tx, acc, cus = staged(spark, *bank_fixture(spark))
+    tx, acc, cus = staged(spark, *small_bank(spark))
     assert reports.avg_per_customer(tx, cus).count() == 0
     assert as_dict(reports.avg_per_customer_by_owner(tx, acc, cus), "customer_id", "average_transaction_amount") \
-        == {101: Decimal("150.00"), 102: Decimal("200.00"), 103: Decimal("350.00"), 104: Decimal("550.00")}
+        == {8001: Decimal("5.85"), 8002: Decimal("10018.34")}
     # Account 1 belongs to customer 2; customer 1 exists too.
     raw = frames(spark, [("9", "1", "2024-01-01", "10", "debit")], [("1", "2", "checking", "0", "01/01/2020")],
                  [("1", "A", "a@example.com", "2020-01-01"), ("2", "B", "b@example.com", "2020-01-01")])
@@ -105,12 +103,9 @@ def test_average_per_customer_both_matchings(spark):
 
 
 def test_customer_summary_keeps_customers_without_activity(spark):
-    tx, acc, cus = staged(spark, *bank_fixture(spark))
-    extra = staging.stage_customers(spark.createDataFrame([("105", "Ed", None, "2021-01-01")],
-                                                          "customer_id string, name string, email string, join_date string"))
-    rows = {r.customer_id: r for r in reports.customer_summary(tx, acc, cus.unionByName(extra)).collect()}
-    assert rows[105].accounts == 0 and rows[105].transactions == 0 and rows[105].average_amount is None
-    assert rows[101].last_transaction_date == dt.date(2024, 1, 5) and rows[101].total_amount == 300
+    rows = {r.customer_id: r for r in reports.customer_summary(*staged(spark, *small_bank(spark))).collect()}
+    assert rows[8003].accounts == 0 and rows[8003].transactions == 0 and rows[8003].average_amount is None
+    assert rows[8001].last_transaction_date == dt.date(2023, 9, 10) and rows[8001].total_amount == Decimal("23.40")
 
 
 def test_null_keys_drop_out_and_null_sums_are_zero(spark):
@@ -125,10 +120,10 @@ def test_null_keys_drop_out_and_null_sums_are_zero(spark):
 
 
 def test_net_balance_and_net_flow(spark):
-    tx, acc, cus = staged(spark, *bank_fixture(spark))
+    tx, acc, _ = staged(spark, *small_bank(spark))
     net = {r.account_id: r for r in reports.net_balance_by_account(tx, acc).collect()}
-    assert net[1].net_balance == Decimal("600.00"), "500 opening + 200 credit - 100 debit"
-    assert (net[4].credits, net[4].debits, net[4].transactions) == (Decimal("600.00"), Decimal("500.00"), 2)
+    assert net[71].net_balance == Decimal("49.15"), "40.10 opening + 12.40 credit - 3.35 debit"
+    assert (net[73].credits, net[73].debits, net[73].transactions) == (Decimal("0.00"), Decimal("30000.01"), 2)
     flow = {r.month: r for r in reports.monthly_net_flow(tx).collect()}
-    assert flow["2024-02"].net_flow == Decimal("100.00")
-    assert (flow["2024-02"].credit_count, flow["2024-02"].debit_count) == (1, 1)
+    assert flow["2023-07"].net_flow == Decimal("-30007.61") and flow["2023-09"].net_flow == Decimal("-3.30")
+    assert (flow["2023-09"].credit_count, flow["2023-09"].debit_count) == (1, 1)

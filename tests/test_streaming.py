@@ -119,3 +119,31 @@ def test_upsert_writes_only_what_a_delivery_brings(spark, tmp_path):
     upsert.apply_run(spark, raw, table, T[1])
     upsert.apply_run(spark, raw, table)
     assert sorted(r[0] for r in spark.read.parquet(table + "/v=1/rows").select("transaction_id").collect()) == [2, 3, 6, 7]
+
+
+def test_small_delivery_reads_only_the_parts_it_touches(spark, tmp_path):
+    versions = tmp_path / "versions"
+    history = delivery(spark, [(str(i), "1", "2024-01-01", "5", "debit") for i in range(400)], T[0])
+    typed = staging.stage_transactions(history.withColumn("extracted_at", F.col("extracted_at").cast("timestamp")))
+    D.store_versions(typed, str(versions), 0)
+    correction = typed.where("transaction_id = 7").withColumn("amount", F.lit(Decimal("9.00"))).withColumn("extracted_at", F.lit(T[1]))
+    touched = spark.range(7, 8).select(F.pmod(F.xxhash64("id"), F.lit(D.ID_PARTS))).first()[0]
+    for part in (versions / "batch=0").glob("part=*/*.parquet"):
+        if part.parent.name != f"part={touched}":
+            part.write_bytes(b"deliberately no Parquet: reading it fails")
+            part.with_name(f".{part.name}.crc").unlink()
+    changes = D.version_changes(D.store_versions(correction, str(versions), 1), 1).collect()
+    assert sorted((r.sign, r.transaction_id, r.amount) for r in changes) == [(-1, 7, Decimal("5.00")), (1, 7, Decimal("9.00"))]
+
+
+def test_merged_runs_are_read_alone(spark, tmp_path):
+    raw, table = all_lines(spark), str(tmp_path / "table")
+    assert not upsert.merge_runs(spark, table)
+    for until in T[:2]:
+        upsert.apply_run(spark, raw, table, until)
+    before = sorted(upsert.staged_rows(spark, table).collect())
+    assert upsert.merge_runs(spark, table) and not upsert.merge_runs(spark, table)
+    assert sorted(upsert.staged_rows(spark, table).collect()) == before
+    assert all("/v=2/" in f for f in upsert.staged_rows(spark, table).inputFiles())
+    assert upsert.apply_run(spark, raw, table) and not upsert.apply_run(spark, raw, table)
+    assert sorted(upsert.staged_rows(spark, table).collect()) == sorted(staging.stage_transactions(raw).collect())
