@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.linear import fit_logistic, probability
 from ledgerlake.llm.text_codes import LOWER, chunks
+from ledgerlake.session import fresh_dir
 
 #: Five-grams are hashed to this many values, of which ``FEATURES`` are used for each category.
 HASHES, FEATURES, WIDTH = 1 << 20, 600, 5
@@ -33,6 +34,9 @@ FOLDS = 4
 DENSE = 300
 PENALTY = 2e-4
 
+#: Documents of each class that a model is fitted on, about.
+PER_CLASS = 3000
+
 _LETTERS = LOWER.copy()
 _LETTERS[[b for b in range(128) if not chr(b).isalnum()]] = 32
 
@@ -130,21 +134,32 @@ def _telling_grams(sample: DataFrame, labels: list[str]) -> list[int]:
     return sorted(chosen) or [0]
 
 
-def fit_toxicity_model(labelled: DataFrame, categories: list[str], per_class: int = 3000) -> ToxicityModel | None:
-    """Fit the chain on rows of ``doc_id``, ``text`` and a 0/1 column for each category, the last one ``toxic``.
+def labelled_sample(docs: DataFrame, labels: DataFrame, categories: list[str], per_class: int = PER_CLASS) -> DataFrame:
+    """Texts and labels (``y0``, ``y1``, ...) of about ``per_class`` documents for each value of the last category.
 
-    About ``per_class`` rows of each value of the last category are used, chosen by a hash of the id,
-    which bounds what reaches the driver.
+    Ids are chosen from the labels alone, by their hash.  They are few, however many documents there are, so the
+    texts are picked out where they lie, and stored for all passes over them.
     """
     last = categories[-1]
-    rows = labelled.where(" and ".join(f"`{c}` is not null" for c in categories))
+    rows = labels.where(" and ".join(f"`{c}` is not null" for c in categories))
     sizes = {int(r[0]): r[1] for r in rows.groupBy(last).count().collect()}
-    if set(sizes) != {0, 1}:
-        return None
     chance = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1 << 30)) / float(1 << 30)
-    share = F.when(F.col(last) == 1, per_class / sizes[1]).otherwise(per_class / sizes[0])
-    sample = rows.where(chance < share).select("doc_id", "text", *[F.col(c).cast("int").alias(f"y{i}") for i, c in enumerate(categories)])
+    share = F.when(F.col(last) == 1, per_class / sizes.get(1, 1)).otherwise(per_class / sizes.get(0, 1))
+    chosen = rows.where(chance < share).select("doc_id", *[F.col(c).cast("int").alias(f"y{i}") for i, c in enumerate(categories)])
+    path = fresh_dir(docs.sparkSession, "labelled-sample")
+    docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, categories: list[str], per_class: int = PER_CLASS) -> ToxicityModel | None:
+    """Fit the chain on documents (``doc_id``, ``text``) and ``labels``, a 0/1 column for each category, the last one ``toxic``.
+
+    It learns from a sample (:func:`labelled_sample`), which bounds what reaches the driver.
+    """
     wanted = [f"y{i}" for i in range(len(categories))]
+    sample = labelled_sample(docs, labels, categories, per_class)
+    if {r[0] for r in sample.select(wanted[-1]).distinct().collect()} != {0, 1}:
+        return None
 
     chosen = _telling_grams(sample, wanted)
     column = np.full(HASHES, -1, np.int16)
@@ -205,12 +220,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     return docs.mapInArrow(judge, docs.schema)
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "quality", "toxic"), "doc_id")
-
-
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by a chain over the labelled categories: quality, then toxicity."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return score_toxicity(docs, fit_toxicity_model(labelled_documents(docs, labels), ["quality", "toxic"]))
+    return score_toxicity(docs, fit_toxicity_model(docs, labels, ["quality", "toxic"]))

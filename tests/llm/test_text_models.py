@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.language_id import document_languages, fit_language_model, predict_language
 from ledgerlake.llm.language_model import score_documents
-from ledgerlake.llm.toxicity import drop_toxic, fit_toxicity_model, labelled_documents, score_toxicity
+from ledgerlake.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 
 
 def test_languages_of_held_out_documents(spark, data_root):
@@ -33,17 +33,17 @@ def test_language_of_odd_rows(spark):
 
 def test_toxicity_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
-    labelled = labelled_documents(docs, spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"))
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = fit_toxicity_model(labelled.where(~held_out), ["quality", "toxic"])
-    rows = score_toxicity(docs, model).withColumnRenamed("toxic", "said").join(labelled.where(held_out & F.col("toxic").isNotNull()), "doc_id").collect()
+    model = fit_toxicity_model(docs, labels.where(~held_out), ["quality", "toxic"])
+    rows = score_toxicity(docs, model).withColumnRenamed("toxic", "said").join(labels.where(held_out & F.col("toxic").isNotNull()), "doc_id").collect()
     bad = [r for r in rows if r.toxic == 1]
     assert len(bad) > 5 and sum(r.said for r in bad) >= 0.9 * len(bad)
     assert sum(r.said for r in rows if r.toxic == 0) <= 0.02 * len(rows)
     odd = spark.createDataFrame([(1, None, 3), (2, "", 4)], "doc_id long, text string, toxic int")
     assert score_toxicity(odd, model).count() == 2
     assert drop_toxic(odd, model).columns == odd.columns
-    assert drop_toxic(odd, fit_toxicity_model(labelled.limit(0), ["quality", "toxic"])).count() == 2
+    assert drop_toxic(odd, fit_toxicity_model(docs, labels.limit(0), ["quality", "toxic"])).count() == 2
 
 
 def words(text):
