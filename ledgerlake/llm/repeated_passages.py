@@ -36,10 +36,9 @@ SHALLOW = 24
 #: Bytes of text whose anchors or snippets are sent together.
 FLUSH_BYTES = 24 << 20
 
-#: Answers that a task gathers before it sends them, so that a document gets one row for many buckets.
+#: Answers that a task gathers before it sends them.
 FLUSH_ANSWERS = 2_000_000
 
-_MANY = -1
 _LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -142,16 +141,18 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
             if many.any():  # known to be shared without asking
                 order = np.argsort(ids[many], kind="stable")
                 yield told(ids[many][order], code[many][order])
-            ids[many], mark[many] = _MANY, 0
+            ids[many], mark[many] = 0, 0
             once = ~many
             once[bounds[:-1]] = True
-            code, ids, mark = code[once], ids[once], mark[once]
+            code, ids, mark, many = code[once], ids[once], mark[once], many[once]
             bucket = ((code >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-            order = np.lexsort((ids, bucket))
-            bucket, ids, mark, code = bucket[order], ids[order], mark[order], code[order]
-            owner = _cut(bucket * (1 << 32) + np.unique(ids, return_inverse=True)[1])
+            order = np.lexsort((ids, many, bucket))
+            bucket, ids, mark, code, many = bucket[order], ids[order], mark[order], code[order], many[order]
+            owner = _cut(bucket * (1 << 32) + 2 * np.unique(ids, return_inverse=True)[1] + many)
             heads = owner[:-1]
-            rows = _bucket_rows(bucket[heads], {"docs": ids[heads], "marks": mark[heads], "counts": np.diff(owner).astype(np.int32)})
+            # Counts below zero stand for anchors that several texts here hold.
+            counts = np.where(many[heads], -1, 1) * np.diff(owner)
+            rows = _bucket_rows(bucket[heads], {"docs": ids[heads], "marks": mark[heads], "counts": counts.astype(np.int32)})
             codes = _bucket_rows(bucket, {"codes": (code & _LOW).astype(np.uint32)})
             yield pa.record_batch([*rows.columns, codes.column("codes")], names=["bucket", "docs", "marks", "counts", "codes"])
 
@@ -166,31 +167,39 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
             held.append(found)
             size += len(found[0])
             if size >= FLUSH_ANSWERS:
-                yield by_document(held)
+                yield by_range(held)
                 held, size = [], 0
         if size:
-            yield by_document(held)
+            yield by_range(held)
 
-    def by_document(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    def by_range(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        """One row for each part of the documents, not for each document, as many tasks know something about each."""
         ids, code = (np.concatenate(x) for x in zip(*held))
-        order = np.argsort(ids, kind="stable")
-        doc_id, codes = _lists(ids[order], code[order].view(np.int32))
-        return pa.record_batch([doc_id, codes], names=["doc_id", "codes"])
+        part = (mix(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        return _bucket_rows(part[order], {"docs": ids[order], "codes": code[order]})
+
+    def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, code in _by_bucket(batches, {"docs": np.int64, "codes": np.uint32}):
+            order = np.argsort(ids, kind="stable")
+            doc_id, codes = _lists(ids[order], code[order].view(np.int32))
+            yield pa.record_batch([doc_id, codes], names=["doc_id", "codes"])
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for ids, mark, counts, code in _by_bucket(batches, {"docs": np.int64, "marks": np.uint64, "counts": np.int32, "codes": np.uint32}):
             if len(counts):
-                ids, mark = np.repeat(ids, counts), np.repeat(mark, counts)
+                ids, mark, many = (np.repeat(x, np.abs(counts)) for x in (ids, mark, counts < 0))
                 order = np.lexsort((ids, mark, code))
-                ids, mark, code = ids[order], mark[order], code[order]
+                ids, mark, code, many = ids[order], mark[order], code[order], many[order]
                 bounds = _cut(code)
-                met = np.repeat((mark[bounds[:-1]] != mark[bounds[1:] - 1]) | (np.minimum.reduceat(ids, bounds[:-1]) == _MANY), np.diff(bounds))
-                met &= np.concatenate([[True], (code[1:] != code[:-1]) | (mark[1:] != mark[:-1])]) & (ids != _MANY)
+                met = np.repeat((mark[bounds[:-1]] != mark[bounds[1:] - 1]) | np.logical_or.reduceat(many, bounds[:-1]), np.diff(bounds))
+                met &= np.concatenate([[True], (code[1:] != code[:-1]) | (mark[1:] != mark[:-1])]) & ~many
                 ids, code = ids[met], code[met]
             yield ids, code
 
-    return (docs.select("doc_id", "text").mapInArrow(ask, request).repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(answer, "doc_id long, codes array<int>"))
+    dealt = lambda df: df.repartition("bucket").sortWithinPartitions("bucket")
+    answers = dealt(docs.select("doc_id", "text").mapInArrow(ask, request)).mapInArrow(answer, "bucket int, docs binary, codes binary")
+    return dealt(answers).mapInArrow(by_document, "doc_id long, codes array<int>")
 
 
 def snippets(docs: DataFrame, buckets: int) -> DataFrame:
@@ -350,7 +359,7 @@ def removed_ranges(docs: DataFrame) -> DataFrame:
     # Both joins deal out the same rows of the texts, so Spark shuffles the texts once.
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     lists = lambda df, *names: df.groupBy("doc_id").agg(*[F.flatten(F.collect_list(n)).alias(n) for n in names])
-    asked = docs.join(lists(shared_anchors(docs, 2 * parts), "codes").hint("merge"), "doc_id")
+    asked = docs.join(shared_anchors(docs, 2 * parts).hint("merge"), "doc_id")
     ranges = lists(repeated_ranges(snippets(asked, 4 * parts)), "begins", "ends")
     digests = docs.where("text is not null").select("doc_id", F.sha2(F.encode("text", "UTF-8"), 256).alias("digest"))
     copies = (digests.join(digests.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "digest")

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.repeated_passages import LENGTH, deduplicate_passages, drop_repeated_passages
@@ -53,6 +54,15 @@ def test_passage_in_every_document(spark):
     assert got == {i: v[2] for i, v in expected(rows).items()}
 
 
+@pytest.mark.parametrize("first", [-1, 0, -2, 3])
+def test_any_first_id_counts(spark, first):
+    """Each document is a task of its own, so none knows by itself that the passage is shared."""
+    passage = "This made-up passage has eighty bytes, give or take a few, and stands in three texts"
+    rows = [(first, passage), (5, f"five {passage}"), (6, f"six {passage} more")]
+    got = {r.doc_id: r.n_removed for r in deduplicate_passages(frame(spark, rows).repartitionByRange(3, "doc_id")).collect()}
+    assert got == {i: v[2] for i, v in expected(rows).items()} and got[5] >= len(passage)
+
+
 def test_dropping_keeps_columns_and_valid_text(spark):
     rows = made_up_documents()
     want = {i: v for i, v in expected(rows).items() if not v[1] or v[2] < v[1]}
