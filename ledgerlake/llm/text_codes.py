@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text that are worked on at once; a longer text is worked on alone.
-CHUNK_BYTES = 2 << 20
+#: Bytes and rows of text that are worked on at once; a longer text is worked on alone.
+CHUNK_BYTES, CHUNK_ROWS = 1 << 20, 2000
 
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -66,13 +66,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, end row, bytes, offsets) for runs of rows of about ``size`` bytes."""
+    """(first row, end row, bytes, offsets) for runs of up to CHUNK_ROWS rows of about ``size`` bytes."""
     if not len(column):
         return
     data, offsets = text_bytes(column)
     row = 0
     while row < len(offsets) - 1:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1)
+        end = min(end, row + CHUNK_ROWS)
         yield row, end, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
 

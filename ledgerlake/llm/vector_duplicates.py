@@ -28,6 +28,9 @@ from ledgerlake.session import fresh_dir
 #: Vectors in a block; a tile holds two blocks.
 BLOCK = 2000
 
+#: Products of so many 8-bit values add up to less than 2**24, which single precision holds exactly.
+EXACT_SUM = (1 << 24) // 127 ** 2
+
 #: Rounding of the bound's own arithmetic.
 _SLACK = 1e-9
 
@@ -39,6 +42,14 @@ def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return values.astype(np.float32), scale[:, 0], np.linalg.norm(unit - values * scale, axis=1), np.linalg.norm(values * scale, axis=1)
 
 
+def whole_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Exact products of all rows of whole 8-bit values, summed in slices that single precision can hold."""
+    total = np.zeros((len(a), len(b)))
+    for at in range(0, a.shape[1], EXACT_SUM):
+        total += a[:, at:at + EXACT_SUM] @ b[:, at:at + EXACT_SUM].T
+    return total
+
+
 def linked(x: np.ndarray, y: np.ndarray, threshold: float) -> np.ndarray:
     """Which vectors of ``x`` and ``y`` (doubles) have a cosine of at least ``threshold``."""
     sizes = [np.linalg.norm(v, axis=1) for v in (x, y)]
@@ -46,7 +57,7 @@ def linked(x: np.ndarray, y: np.ndarray, threshold: float) -> np.ndarray:
     links = np.zeros((len(x), len(y)), bool)
     for at in range(0, len(x), 512):
         rows = slice(at, at + 512)
-        near = (a[rows] @ b.T) * sa[rows, None] * sb
+        near = whole_products(a[rows], b) * sa[rows, None] * sb
         bound = ea[rows, None] * lb + eb + _SLACK  # |x.y - a.b| <= |x - a| |b| + |x| |y - b|, and |x| = 1
         links[rows] = near - bound >= threshold
         i, j = np.nonzero((near + bound >= threshold) & ~links[rows])
@@ -78,7 +89,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
     """``vec_id, n_links, component_id, kept`` of each row of ``vectors`` (``vec_id``, ``embedding``)."""
     spark = vectors.sparkSession
     path = fresh_dir(spark, "vector-classes")
-    value = F.transform("embedding", lambda v: v.cast("double"))
+    # Single-precision vectors travel as they are, at half the size; all cosines are in double precision.
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    value = F.col("embedding") if single else F.transform("embedding", lambda v: v.cast("double"))
     usable = (F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0))
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), value.alias("v"))
     rows = rows.select("vec_id", F.when(F.coalesce(usable, F.lit(False)), F.col("v")).alias("v"))
@@ -97,7 +110,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         ids, copies, own = (table[c].to_numpy() for c in ("first_id", "copies", "own"))
         dims = np.diff(table["v"].combine_chunks().offsets.to_numpy())
-        flat, starts = table["v"].combine_chunks().flatten().to_numpy(), np.concatenate([[0], np.cumsum(dims)])
+        flat, starts = table["v"].combine_chunks().flatten().to_numpy().astype(np.float64), np.concatenate([[0], np.cumsum(dims)])
         found = []
         for d in np.unique(dims):
             sides = []

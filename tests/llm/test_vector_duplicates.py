@@ -1,6 +1,7 @@
 """Vector links against all cosines in double precision."""
 
 import numpy as np
+import pytest
 
 from ledgerlake.llm.vector_duplicates import linked, near_duplicate_vectors
 from tests.llm.test_near_duplicates import lowest_reachable
@@ -39,5 +40,28 @@ def test_bound_never_loses_a_pair_near_the_threshold():
     assert (np.diag(linked(x, y, 0.9)) == want).all()
 
 
+@pytest.mark.parametrize("size", [4100, 8200])
+def test_long_vectors_of_ones(size):
+    """Products of such vectors exceed what single precision holds exactly."""
+    rng = np.random.default_rng(size)
+    x = rng.choice([-1.0, 1.0], size=(1, size)).repeat(60, axis=0)
+    y = x.copy()
+    for i, row in enumerate(y):
+        row[rng.choice(size, size // 20 - 30 + i, replace=False)] *= -1
+    norm = np.linalg.norm(x[0])
+    want = x @ y.T / norm / norm >= 0.9
+    assert want.any() and not want.all()
+    sure = np.abs(x @ y.T / size - 0.9) > 1e-12
+    assert (linked(x, y, 0.9) == want)[sure].all()
+
+
+def test_single_precision_vectors(spark):
+    rng = np.random.default_rng(9)
+    rows = [[float(v) for v in r] for r in np.repeat(rng.normal(size=(20, 12)), 5, axis=0).astype(np.float32) + rng.normal(size=(100, 12)).astype(np.float32) / 3]
+    single = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>")
+    double = single.selectExpr("vec_id", "CAST(embedding AS array<double>) AS embedding")
+    assert sorted(near_duplicate_vectors(single).collect()) == sorted(near_duplicate_vectors(double).collect())
+
+
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
