@@ -16,14 +16,14 @@ from ledgerlake.llm.decontamination import drop_contaminated
 from ledgerlake.llm.near_duplicates import near_duplicates
 from ledgerlake.llm.piece_encoding import MODEL_FILE, encode_documents
 from ledgerlake.llm.repeated_passages import drop_repeated_passages
-from ledgerlake.llm.toxicity import drop_toxic, fit_toxicity_model, labelled_documents
+from ledgerlake.llm.toxicity import drop_toxic, fit_toxicity_model
 from ledgerlake.session import fresh_dir
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier chain, fitted on the labelled ones, doesn't reject."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return drop_toxic(docs, fit_toxicity_model(labelled_documents(docs, labels), ["quality", "toxic"]))
+    return drop_toxic(docs, fit_toxicity_model(docs, labels, ["quality", "toxic"]))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
