@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
-from ledgerlake.operators import churn, estimates, forecast, monthly, quality, reports, staging
+from ledgerlake.operators import behaviour, churn, estimates, forecast, monthly, quality, reports, staging
 from ledgerlake.plans import jobs
 from ledgerlake.session import fresh_dir
 from ledgerlake.sources.extracts import (
@@ -354,6 +354,27 @@ def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.account_statements(_tx(spark, data_dir), _accounts(spark, data_dir))
 
 
+def silence_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long accounts stay silent before they are used again, to choose a churn threshold from."""
+    return behaviour.silence_survival(_tx(spark, data_dir), dt.date.fromisoformat(AS_OF))
+
+
+def overdraft_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which an account was overdrawn."""
+    return behaviour.overdraft_periods(_tx(spark, data_dir), _accounts(spark, data_dir))
+
+
+def split_high_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who move more than 10000 within a week in transactions of at most that much."""
+    tx, acc, cus = _all_staged(spark, data_dir)
+    return behaviour.split_high_risk(tx, acc, cus, HIGH_RISK_THRESHOLD)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active customer scored on how recently, how often and for how much they transact."""
+    return behaviour.customer_segments(*_stored_staging(spark, data_dir), dt.date.fromisoformat(AS_OF))
+
+
 def reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the extracts, then write the five transformed reports; one row per report."""
     staging_dir = fresh_dir(spark, "staging")

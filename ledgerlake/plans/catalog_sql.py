@@ -473,6 +473,51 @@ NARROW_FLOATS_SQL = STAGED_CTE + "\n" + "\nUNION ALL\n".join(
         "lineitem": ("l_quantity", "l_extendedprice", "l_discount", "l_tax"), "orders": ("o_totalprice",), "part": ("p_retailprice",),
         "customer": ("c_acctbal",), "accounts": ("balance",), "transactions": ("amount",)}.items() for column in columns)
 
+SILENCE_SURVIVAL_SQL = STAGED_CTE + f"""
+, active AS (SELECT DISTINCT account_id, date FROM transactions WHERE account_id IS NOT NULL AND date < {AS_OF}),
+silences AS (
+  SELECT coalesce(back, {AS_OF} - 1) - date AS days, back IS NOT NULL AS ended
+  FROM (SELECT date, lead(date) OVER (PARTITION BY account_id ORDER BY date) AS back FROM active)),
+lengths AS (
+  SELECT days, (SELECT count(*) FROM silences s WHERE s.days >= r.days) AS at_risk, count(*) AS returned FROM silences r WHERE ended GROUP BY days)
+SELECT days::INTEGER AS silence_days, at_risk::BIGINT AS at_risk, returned::BIGINT AS returned,
+       (SELECT product(1 - e.returned / e.at_risk::DOUBLE) FROM lengths e WHERE e.days <= lengths.days) AS still_silent
+FROM lengths"""
+
+# Each overdrawn day belongs to the stretch that the days since the last one at 0 or above make.
+OVERDRAFT_PERIODS_SQL = STAGED_CTE + """
+, closings AS (
+  SELECT account_id, NULL::DATE AS date, balance AS closing FROM accounts WHERE balance IS NOT NULL
+  UNION ALL
+  SELECT d.account_id, d.date, a.balance + (
+      SELECT coalesce(sum(CASE t.transaction_type WHEN 'credit' THEN t.amount WHEN 'debit' THEN -t.amount END), 0)
+      FROM transactions t WHERE t.account_id = d.account_id AND t.date <= d.date)
+  FROM (SELECT DISTINCT account_id, date FROM transactions WHERE date IS NOT NULL) d JOIN accounts a USING (account_id) WHERE a.balance IS NOT NULL),
+stretches AS (
+  SELECT *, count(*) FILTER (WHERE closing >= 0) OVER (PARTITION BY account_id ORDER BY date NULLS FIRST) AS good_days,
+         min(date) FILTER (WHERE closing >= 0) OVER (PARTITION BY account_id ORDER BY date NULLS FIRST ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS over
+  FROM closings)
+SELECT account_id, row_number() OVER (PARTITION BY account_id ORDER BY good_days)::INTEGER AS period,
+       CASE WHEN count(*) = count(date) THEN min(date) END AS start_date, min(over) AS end_date, min(closing)::DECIMAL(28,2) AS lowest_balance
+FROM stretches WHERE closing < 0 GROUP BY account_id, good_days"""
+
+SPLIT_HIGH_RISK_SQL = STAGED_CTE + """
+, small AS (
+  SELECT c.customer_id, t.date, t.amount FROM transactions t JOIN accounts a USING (account_id) JOIN customers c ON c.customer_id = a.customer_id
+  WHERE t.date IS NOT NULL AND t.amount <= 10000)
+SELECT d.customer_id, d.date, count(*)::BIGINT AS transactions, sum(s.amount)::DECIMAL(28,2) AS total_amount
+FROM (SELECT DISTINCT customer_id, date FROM small) d JOIN small s ON s.customer_id = d.customer_id AND s.date BETWEEN d.date - 6 AND d.date
+GROUP BY 1, 2 HAVING sum(s.amount) > 10000"""
+
+CUSTOMER_SEGMENTS_SQL = STAGED_CTE + f"""
+, active AS (
+  SELECT c.customer_id, ({AS_OF} - max(t.date))::INTEGER AS last_transaction_days_ago, count(*)::BIGINT AS transactions, {_total('t.amount')} AS total_amount
+  FROM transactions t JOIN accounts a USING (account_id) JOIN customers c ON c.customer_id = a.customer_id WHERE t.date IS NOT NULL GROUP BY 1)
+SELECT *, (1 + 5 * (rank() OVER (ORDER BY last_transaction_days_ago DESC) - 1) // count(*) OVER ())::INTEGER AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY transactions) - 1) // count(*) OVER ())::INTEGER AS frequency_score,
+       (1 + 5 * (rank() OVER (ORDER BY total_amount) - 1) // count(*) OVER ())::INTEGER AS amount_score
+FROM active"""
+
 #: Query name to its SQL statement.
 CATALOG_SQL = {
     "stage_customers": STAGE_CUSTOMERS_SQL,
@@ -528,4 +573,8 @@ CATALOG_SQL = {
     "customer_retention": CUSTOMER_RETENTION_SQL,
     "account_statements": ACCOUNT_STATEMENTS_SQL,
     "narrow_floats": NARROW_FLOATS_SQL,
+    "silence_survival": SILENCE_SURVIVAL_SQL,
+    "overdraft_periods": OVERDRAFT_PERIODS_SQL,
+    "split_high_risk": SPLIT_HIGH_RISK_SQL,
+    "customer_segments": CUSTOMER_SEGMENTS_SQL,
 }
