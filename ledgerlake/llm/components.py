@@ -14,11 +14,18 @@ def _lowest(edges: DataFrame) -> DataFrame:
     return edges.join(lowest, "a")
 
 
-def _saved(edges: DataFrame) -> tuple[DataFrame, tuple]:
-    """Write the edges to the shared folder, which cuts the lineage, and return them with a fingerprint."""
+#: Edges in a file that a round writes, about; a small graph would else be hundreds of tiny files a round.
+FILE_ROWS = 200_000
+
+
+def _saved(edges: DataFrame, most: int | None = None) -> tuple[DataFrame, tuple]:
+    """Write the edges, ``most`` at most if known, to the shared folder, which cuts the lineage; return them with a fingerprint."""
     spark = edges.sparkSession
     path = fresh_dir(spark, "components")
-    edges.distinct().write.parquet(path)
+    edges = edges.distinct()
+    if most is not None:
+        edges = edges.coalesce(1 + most // FILE_ROWS)
+    edges.write.parquet(path)
     edges = spark.read.parquet(path)
     return edges, tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
@@ -37,7 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = _lowest(large.distinct())
         small = (small.select("a", F.col("low").alias("b"))
                  .unionByName(small.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))))
-        edges, new = _saved(small)
+        edges, new = _saved(small, 2 * mark[0])
         if new == mark:
             break
         mark = new
