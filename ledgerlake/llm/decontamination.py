@@ -12,7 +12,8 @@ documents, so the documents are never shuffled and what each task holds of the i
 
 Rows: letters A-Z are lower-cased and other ASCII signs count as spaces.  Null or empty texts, and texts
 without words, leak nothing.  An item of fewer than five words is one shingle of its own length, and is found
-wherever a document has these words in a row.  Repeated items are reported each under its own id.
+wherever a document has these words in a row.  Repeated items are reported each under its own id,
+which may be null.
 """
 
 from __future__ import annotations
@@ -67,10 +68,10 @@ def _item_sets(texts: list[str]) -> Iterator[tuple[int, np.ndarray]]:
 class ItemBlock:
     """Shingles and sketches of some items, as sorted arrays that a task can search."""
 
-    def __init__(self, ids: list[int], texts: list[str], containment: float):
+    def __init__(self, ids: list[int | None], texts: list[str], containment: float):
         widths, sets = zip(*_item_sets(texts))
         self.widths = sorted({*widths} - {0})
-        self.ids, self.sets, self.containment = np.array(ids, np.int64), sets, containment
+        self.ids, self.sets, self.containment = pa.array(ids, pa.int64()), sets, containment
         sketches = [s[np.argsort(mix(s))[:sketch_length(len(s), containment)]] for s in sets]
         codes = np.concatenate([np.zeros(0, np.uint64), *sketches])
         owner = np.repeat(np.arange(len(sets)), [len(s) for s in sketches])
@@ -122,7 +123,7 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.8)
                     hits = list(block.search(codes, bounds))
                     if hits:
                         text, item, common, size = (np.array(x) for x in zip(*hits))
-                        yield pa.record_batch([ids.take(pa.array(text + row)).cast(pa.int64()), pa.array(block.ids[item]), pa.array(common, pa.int32()),
+                        yield pa.record_batch([ids.take(pa.array(text + row)).cast(pa.int64()), block.ids.take(pa.array(item)), pa.array(common, pa.int32()),
                                                pa.array(size, pa.int32()), pa.array(common / size)], names=["doc_id", "item_id", "n_common", "n_item", "containment"])
         return docs.select("doc_id", "text").mapInArrow(find, schema)
 

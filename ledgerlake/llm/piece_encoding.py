@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 
-#: Parts of texts whose ids a task keeps; the cache is emptied when it is full.
-CACHE_PARTS = 300_000
+#: Parts of texts whose ids a task keeps, and their greatest length; the cache is emptied when it is full.
+CACHE_PARTS, CACHE_LENGTH = 300_000, 64
 
 #: Ways to cut a text into parts, finest first: letters and digits, or other signs, each with the spaces before
 #: them; all signs up to the next space; the whole text.  A model takes the first one that cuts none of its pieces.
@@ -108,10 +108,12 @@ class PieceEncoder:
             for known, run in groupby(part, self.letters.__contains__):
                 own = "".join(run)
                 found.extend([self.ids[p] for p in self.backtrack(own)] if known else [self.bytes[f"<0x{b:02X}>"] for b in own.encode()])
-        if len(self.cache) >= CACHE_PARTS:
-            self.cache.clear()
-        self.cache[part] = tuple(found)
-        return self.cache[part]
+        ids = tuple(found)
+        if len(part) <= CACHE_LENGTH:
+            if len(self.cache) >= CACHE_PARTS:
+                self.cache.clear()
+            self.cache[part] = ids
+        return ids
 
     def encode(self, text: str) -> list[int]:
         if not text:

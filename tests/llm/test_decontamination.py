@@ -52,6 +52,13 @@ def test_matches_exact_containment(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _ in docs} - {i for i, _ in want}
 
 
+def test_items_without_an_id(spark):
+    docs = spark.createDataFrame([(1, "here lies some text of six words"), (2, "nothing")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "some text of six words"), (None, None), (7, "lies some text")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contained_items(docs, items).collect()} == {(1, None), (1, 7)}
+    assert [r.doc_id for r in drop_contaminated(docs, items).collect()] == [2]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
