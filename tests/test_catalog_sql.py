@@ -7,7 +7,7 @@ import pytest
 
 from ledgerlake.plans import catalog
 from ledgerlake.plans.catalog_sql import CATALOG_SQL
-from ledgerlake.plans.compare import duckdb_rows, first_difference, spark_rows
+from .compare import duckdb_rows, first_difference, spark_rows
 
 TABLES = ("customer_extract", "account_extract", "transaction_extract", "lineitem", "orders", "part", "customer")
 
