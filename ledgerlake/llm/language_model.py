@@ -1,237 +1,138 @@
-"""Scores documents with a hierarchical Pitman-Yor language model.
-
-Words are dishes of restaurants, one for each word that may stand before them (or the start of a text).
-Their common parent is a restaurant of all words, in which every occurrence is a customer.  A new table there serves either any word of the vocabulary, in which all
-unknown words are one more entry, or a word that the parents spell byte by byte.  The parents are
-restaurants for the last three, two, one and no bytes, each the parent of the longer contexts that end in
-it.  In each restaurant customers (occurrences) sit at tables, and each table is one
-customer of the parent.  How many tables serve a dish is sampled by Gibbs sweeps: all customers of a dish
-leave and are seated again by the Chinese-restaurant rule, given everybody else.  Probabilities are averaged
-over the sweeps kept.
-
-Counting words over all documents is the large part.  Documents are dealt into blocks of bounded size.  A
-block asks once for each of its distinct words, the asked words meet by hash and are counted and seated, and
-the answers return to the block in the order of its questions.  Frequent words cost no more than rare ones.
-Then the block asks in the same way for its distinct pairs of neighbouring words, which meet by their first
-word, so that each context is seated as a whole.
-
-Rows: a null text is empty and has one token, the end.  If no document is used for training, all counts are
-0 and words are scored by their spelling alone.  Document ids must be unique integers.
+"""Scores documents with a hierarchical Pitman-Yor language model of words.
+
+Each word that may stand before another (or the border of a text) has a restaurant, whose customers are the
+words that follow it.  Customers of one word sit at one or more tables, and each table is one customer of the
+common parent, the restaurant of all words.  The parent's own tables draw from the vocabulary, all entries alike.
+Seating is sampled by Gibbs sweeps: all customers leave and come back by the Chinese-restaurant rule, given
+everybody else.  What the seatings of the last sweeps say is averaged.
+
+Texts are read once and kept in blocks of numbered words.  A block asks for each of its distinct words, and
+later for each of its distinct pairs of neighbours.  Questions meet by word, or by first word of the pair, are
+counted and seated, and the answers return in the order of the questions.  So a frequent word costs no more
+than a rare one.  Chance is drawn from the words' numbers, which depend on the corpus alone: scores are the
+same however the work is split.
+
+The vocabulary has one more entry, for every word that no training document holds; ``score`` gives each such
+word the whole chance of that entry.  A null text is empty and has one token, the end.  Without training
+documents all counts are 0.  Document ids are integers or null; rows that repeat one are scored each by itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text_codes import LOWER, chunks, span_codes, text_bytes, word_spans
+from ledgerlake.llm.text_codes import LOWER, chunks, mix, word_codes
 from ledgerlake.session import fresh_dir
 
 #: Text in a block of documents.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 12 << 20
 
-DISCOUNT, STRENGTH = 0.6, 1.0
-SWEEPS, KEPT = 6, 3
+DISCOUNT, STRENGTH = 0.7, 1.0
+SWEEPS, KEPT = 4, 2
 
-#: Bytes that a word may hold, and one for its end.
-SYMBOLS = 251
-ORDERS = 4
 
-#: Share of new tables whose word is spelt; the others serve any word of the vocabulary.
-SPELT = 0.2
+def seat(customers: np.ndarray, mass: np.ndarray, parent: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Tables of each word after its customers came back one by one; ``keys`` decide the draws.
 
-
-def seat(customers: np.ndarray, mass: np.ndarray, parent: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Tables of each dish after its customers came back one by one.
-
-    ``mass`` is strength + discount * tables of the restaurant's other dishes.  Beyond the hundredth
-    customer, as many come at once as change the chance of a new table by about one percent.
+    ``mass`` is strength + discount * tables of the restaurant's other words.  Beyond the hundredth customer,
+    one percent come at once and open as many tables as expected, rounded up or down by chance.
     """
     tables = np.minimum(customers, 1).astype(float)
     order = np.argsort(customers, kind="stable")
     sizes, present = customers[order], 1
     while (at := np.searchsorted(sizes, present, side="right")) < len(order):
-        dishes = order[at:]
+        words = order[at:]
         coming = np.minimum(max(1, present // 100), sizes[at:] - present)
-        new = (mass[dishes] + DISCOUNT * tables[dishes]) * parent[dishes]
-        tables[dishes] += rng.binomial(coming, new / (new + present - DISCOUNT * tables[dishes]))
+        new = (mass[words] + DISCOUNT * tables[words]) * parent[words]
+        draw = (mix(keys[words] + np.uint64(present)) >> np.uint64(11)) / 2.0**53
+        tables[words] += np.floor(coming * new / (new + present - DISCOUNT * tables[words]) + draw)
         present += max(1, present // 100)
     return tables
 
 
-@dataclass
-class SpellingModel:
-    """For each order: sorted cells (context << 8 | byte) and contexts, and their numbers by sweep."""
-    cells: list[np.ndarray]
-    own: list[np.ndarray]       # customers - discount * tables of each cell
-    contexts: list[np.ndarray]
-    rest: list[np.ndarray]      # strength + discount * tables of each context
-    total: list[np.ndarray]     # strength + customers of each context
-
-    def probability(self, cells: np.ndarray) -> np.ndarray:
-        """Mean probability of each byte in its context; ``cells`` has the longest contexts."""
-        p = np.full((len(cells), KEPT), 1 / SYMBOLS)
-        for k in range(ORDERS):
-            for_order = shorter(cells, ORDERS - 1, k)
-            for keys, values, wanted in ((self.contexts[k], None, for_order >> np.uint64(8)), (self.cells[k], self.own[k], for_order)):
-                if not len(keys):
-                    continue
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                known = keys[at] == wanted
-                if values is None:
-                    total = np.where(known[:, None], self.total[k][at], STRENGTH)
-                    p = np.where(known[:, None], self.rest[k][at], STRENGTH) * p / total
-                else:
-                    p += np.where(known[:, None], values[at], 0) / total
-        return p.mean(1)
-
-
-def shorter(cells: np.ndarray, order: int, to: int) -> np.ndarray:
-    """Cells of ``order`` bytes of context with only the last ``to`` bytes."""
-    return cells if order == to else cells & np.uint64((1 << 8 * (to + 1)) - 1)
-
-
-def spelling_cells(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A cell for every byte and the end of each word, and the bounds of each word's cells.
-
-    The byte three back counts modulo 32, which tells letters apart and bounds the number of contexts.
+def seat_contexts(pairs: np.ndarray, customers: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tables of each pair after the last sweep, and their sum over the sweeps kept.
+
+    ``pairs`` are sorted and distinct, the first word in the upper half; ``chance`` is what the parent gives
+    to the second.
     """
-    sizes = ends - starts + 1
-    begins = np.concatenate([[0], np.cumsum(sizes)])
-    where = np.repeat(np.arange(len(sizes)), sizes)
-    step = np.arange(begins[-1]) - begins[where]
-    at = starts[where] + step
-    text = np.concatenate([data, np.zeros(1, np.uint8)]).astype(np.uint64)
-    cells = np.where(step < sizes[where] - 1, text[at], np.uint64(32))
-    for back in range(1, ORDERS):
-        byte = np.where(step >= back, text[at - back], np.uint64(32))
-        cells |= (byte & np.uint64(31) if back == ORDERS - 1 else byte) << np.uint64(8 * back)
-    return cells, begins
-
-
-def fit_spelling(cells: np.ndarray, counts: np.ndarray, seed: int = 5) -> SpellingModel:
-    """Sample the seating of all contexts, from the longest (``cells``, sorted) to the empty one."""
-    rng = np.random.default_rng(seed)
-    keys, parent = [cells], []
-    for k in range(ORDERS - 1, 0, -1):
-        up, index = np.unique(shorter(keys[0], k, k - 1), return_inverse=True)
-        keys.insert(0, up)
-        parent.insert(0, index)
-    parent.insert(0, np.zeros(len(keys[0]), np.int64))
-    contexts, of = zip(*[np.unique(k >> np.uint64(8), return_inverse=True) for k in keys])
-    tables = [np.ones(len(k)) for k in keys]
-    customers = [np.bincount(parent[k + 1], minlength=len(keys[k])) for k in range(ORDERS - 1)] + [counts]
-    kept = []
+    first = pairs >> np.uint64(32)
+    context = np.cumsum(np.append(False, first[1:] != first[:-1])[:len(pairs)])
+    tables, kept = np.minimum(customers, 1).astype(float), np.zeros(len(pairs))
     for sweep in range(SWEEPS):
-        above, chance = np.full(1, 1 / SYMBOLS), []
-        for k in range(ORDERS):
-            chance.append(above[parent[k]])
-            rest = STRENGTH + DISCOUNT * np.bincount(of[k], tables[k])
-            above = (customers[k] - DISCOUNT * tables[k] + rest[of[k]] * chance[k]) / (STRENGTH + np.bincount(of[k], customers[k]))[of[k]]
-        for k in range(ORDERS - 1, -1, -1):
-            others = STRENGTH + DISCOUNT * (np.bincount(of[k], tables[k])[of[k]] - tables[k])
-            tables[k] = seat(customers[k], others, chance[k], rng)
-            if k:
-                customers[k - 1] = np.bincount(parent[k], tables[k], minlength=len(keys[k - 1])).astype(np.int64)
-        if sweep >= SWEEPS - KEPT:
-            kept.append([(customers[k] - DISCOUNT * tables[k], STRENGTH + DISCOUNT * np.bincount(of[k], tables[k]),
-                          STRENGTH + np.bincount(of[k], customers[k])) for k in range(ORDERS)])
-    own, rest, total = ([np.column_stack([s[k][i] for s in kept]) for k in range(ORDERS)] for i in range(3))
-    return SpellingModel(keys, own, list(contexts), rest, total)
-
-
-def new_word(spelt: np.ndarray | float, vocabulary: int) -> np.ndarray:
-    """Chance that a new table serves a word; ``spelt`` is the natural logarithm of its spelling's."""
-    return SPELT * np.exp(np.asarray(spelt, float)) + (1 - SPELT) / (vocabulary + 1)
-
-
-def _first_places(codes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct codes in order of bucket and code: where each stands first, its bucket, and the index of all."""
-    _, first, index = np.unique(codes, return_index=True, return_inverse=True)
-    bucket = ((codes[first] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    return first[order], bucket[order], place[index]
-
-
-def fit_spelling_of(docs: DataFrame) -> SpellingModel:
-    """Learn to spell from the distinct words of every few megabytes of training text.
-
-    Each task sums its cells, so what is collected is bounded by the number of different contexts.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            for _, _, data, offsets in chunks(batch.column("text")):
-                data = LOWER[data]
-                starts, ends, _ = word_spans(data, offsets)
-                first = np.unique(span_codes(data, starts, ends), return_index=True)[1]
-                found.append(np.unique(spelling_cells(data, starts[first], ends[first])[0], return_counts=True))
-                if len(found) == 16:
-                    found = [_summed(found)]
-        if found:
-            cells, counts = _summed(found)
-            yield pa.record_batch({"cell": pa.array(cells.view(np.int64)), "n": pa.array(counts.astype(np.int64))})
+        others = np.bincount(context, tables)[context] - tables if len(pairs) else tables
+        tables = seat(customers, STRENGTH + DISCOUNT * others, chance, mix(pairs + np.uint64(sweep << 31)))
+        kept += tables * (sweep >= SWEEPS - KEPT)
+    return tables, kept
+
+
+def seat_parent(words: np.ndarray, customers: np.ndarray, totals: list[float], vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same for words of the parent; ``totals`` has the tables of all words before each sweep."""
+    tables, kept = np.minimum(customers, 1).astype(float), np.zeros(len(words))
+    chance = np.full(len(words), 1 / (vocabulary + 1))
+    for sweep, total in enumerate(totals[:SWEEPS]):
+        tables = seat(customers, STRENGTH + DISCOUNT * (total - tables), chance, mix(words.astype(np.uint64) + np.uint64(sweep << 32)))
+        kept += tables * (sweep >= SWEEPS - KEPT)
+    return tables, kept
+
 
-    got = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow().sort_by("cell")
-    return fit_spelling(got["cell"].to_numpy().view(np.uint64), got["n"].to_numpy())
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed numbers, all first bytes before all second ones."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes())
 
 
-def _summed(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    cells, index = np.unique(np.concatenate([c for c, _ in found]), return_inverse=True)
-    return cells, np.bincount(index, np.concatenate([n for _, n in found]))
+def _unpack(parts: list[bytes], kind: type) -> list[np.ndarray]:
+    size = np.dtype(kind).itemsize
+    return [np.ascontiguousarray(np.frombuffer(zstandard.decompress(p), np.uint8).reshape(size, -1).T).view(kind).ravel() for p in parts]
 
 
-def _tokens(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes, word starts, ends and codes of a block's texts, and for each text the range of its words."""
-    data, offsets = text_bytes(column)
-    data = LOWER[data]
-    starts, ends, bounds = word_spans(data, offsets)
-    return data, starts, ends, np.maximum(span_codes(data, starts, ends), np.uint64(1)), bounds
+def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *parts])
 
 
-def _joined(table: pa.Table, **kinds: type) -> list[np.ndarray]:
-    """The arrays that the named columns hold in parts, in order of bucket and block."""
-    table = table.sort_by([("bucket", "ascending"), ("block", "ascending")])
-    return [np.concatenate([np.zeros(0, kind), *[np.frombuffer(v, kind) for v in table[name].to_pylist()]]) for name, kind in kinds.items()]
+def _split(values: np.ndarray, like: list[np.ndarray]) -> list[bytes]:
+    """``values`` packed in parts as long as those of ``like``."""
+    cut = np.cumsum([0, *map(len, like)])
+    return [_pack(values[a:b]) for a, b in zip(cut, cut[1:])]
 
 
-def _neighbours(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What stands before each word and each end of a text, and these themselves; 0 is the border of a text."""
-    words = np.insert(codes, bounds[1:], 0)
-    return np.concatenate([np.zeros(1, np.uint64), words])[:-1], words
+def _schema(*packed: str) -> pa.Schema:
+    return pa.schema([("block", pa.int64()), ("bucket", pa.int32()), *[(name, pa.binary()) for name in packed]])
 
 
-def _distinct_pairs(before: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct pair stands, in order of its codes, and the index of all."""
-    order = np.lexsort((words, before))
-    b, w = before[order], words[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (b[1:] != b[:-1]) | (w[1:] != w[:-1])
-    place = np.empty(len(order), np.int64)
-    place[order] = np.cumsum(new) - 1
-    return order[new], place
+def _buckets(upper: np.ndarray, buckets: int) -> Iterator[tuple[int, int, int]]:
+    """(bucket, from, to) of each bucket that has values; ``upper`` are their upper 16 bits, in order."""
+    cut = np.searchsorted((upper.astype(np.int64) * buckets) >> 16, np.arange(buckets + 1))
+    return ((i, a, b) for i, (a, b) in enumerate(zip(cut.tolist(), cut[1:].tolist())) if b > a)
 
 
-def seat_pairs(before: np.ndarray, customers: np.ndarray, chance: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Share of each pair's own customers in its context, and the share that the context leaves to the parent.
+def _number_words(codes: np.ndarray, customers: np.ndarray) -> np.ndarray:
+    """32-bit numbers of distinct sorted codes: their upper 16 bits, then the rank by frequency among these."""
+    upper = (codes >> np.uint64(48)).astype(np.int64)
+    order = np.lexsort((codes, -customers, upper))
+    rank = np.empty(len(codes), np.int64)
+    rank[order] = np.arange(len(codes)) - np.searchsorted(upper, upper)[order]
+    if len(rank) and rank.max() >= 1 << 16:
+        raise OverflowError("more than four billion different words")
+    return (upper << 16 | rank).astype(np.uint32)
 
-    The pairs are distinct and sorted by ``before``; ``chance`` is what the parent gives to the second word.
+
+def _block_pairs(block: dict, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of a block as places in its list of words, its distinct pairs in order, and the pair of each token.
+
+    Texts end with an end token, so the one before a text's first word is an end too.
     """
-    context = np.cumsum(np.append(False, before[1:] != before[:-1]))
-    rng, tables, kept = np.random.default_rng(seed), np.minimum(customers, 1).astype(float), np.zeros(len(customers))
-    for sweep in range(SWEEPS):
-        tables = seat(customers, STRENGTH + DISCOUNT * (np.bincount(context, tables)[context] - tables), chance, rng)
-        kept += tables / KEPT * (sweep >= SWEEPS - KEPT)
-    total = STRENGTH + np.bincount(context, customers)[context]
-    return (customers - DISCOUNT * kept) / total, (STRENGTH + DISCOUNT * np.bincount(context, kept)[context]) / total
+    tokens = _unpack([block["tokens"]], np.uint32)[0]
+    second = words[tokens].astype(np.uint64)
+    pairs, index = np.unique(np.roll(second, 1) << np.uint64(32) | second, return_inverse=True)
+    return tokens, pairs, index
 
 
 def score_documents(docs: DataFrame, training: Column) -> DataFrame:
@@ -242,116 +143,135 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     training documents hold.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"))
-    size, train_docs = docs.agg(F.sum(F.octet_length("text")), F.count_if("training")).first()
-    blocks = (size or 0) // BLOCK_BYTES + 1
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spelling = spark.sparkContext.broadcast(fit_spelling_of(docs.where("training")))
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
-
-    def ask(key: tuple, table: pa.Table) -> pa.Table:
-        data, starts, ends, codes, bounds = _tokens(table["text"])
-        first, bucket, place = _first_places(codes, buckets)
-        learnt = np.repeat(table["training"].to_numpy(), np.diff(bounds))
-        counts = np.bincount(place[learnt], minlength=len(first)).astype(np.int32)
-        spelt = np.zeros(len(first), np.float32)
-        for at in range(0, len(first), 50_000):
-            words = first[at:at + 50_000]
-            cells, begins = spelling_cells(data, starts[words], ends[words])
-            spelt[at:at + 50_000] = np.add.reduceat(np.log(spelling.value.probability(cells)), begins[:-1])
-        cut = np.searchsorted(bucket, np.arange(buckets + 1))
-        part = lambda v: pa.array([v[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary())
-        return pa.table({"bucket": pa.array(np.arange(buckets), pa.int32()), "block": pa.array([key[0].as_py()] * buckets, pa.int32()),
-                         "codes": part(codes[first]), "counts": part(counts), "spelt": part(spelt)})
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[dict] = []
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 16)
+    folder = fresh_dir(spark, "language-model")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, block = [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
-            for row in batch.to_pylist():
-                if held and held[0]["bucket"] != row["bucket"]:
-                    yield seated(held)
-                    held = []
-                held.append(row)
+            ids, learns, named = (batch.column(n).to_numpy(zero_copy_only=False) for n in ("doc_id", "training", "named"))
+            for a, b, data, offsets in chunks(batch.column("text")):
+                codes, bounds = word_codes(LOWER[data], offsets)
+                held.append((ids[a:b], named[a:b], learns[a:b], np.diff(bounds) + 1, np.insert(np.maximum(codes, np.uint64(1)), bounds[1:], 0)))
+                size += len(data)
+                if size >= BLOCK_BYTES:
+                    yield numbered(block, held)
+                    held, size, block = [], 0, block + 1
         if held:
-            yield seated(held)
-
-    def seated(rows: list[dict]) -> pa.RecordBatch:
-        """Count and seat the words of one bucket; its share of all words stands for the whole restaurant."""
-        codes, counts, spelt = (np.concatenate([np.frombuffer(r[n], kind) for r in rows]) for n, kind in (("codes", np.uint64), ("counts", np.int32), ("spelt", np.float32)))
-        _, first, index = np.unique(codes, return_index=True, return_inverse=True)
-        customers = np.bincount(index, counts, minlength=len(first)).astype(np.int64)
-        chance = new_word(spelt[first], buckets * (customers > 0).sum())
-        rng, tables, kept = np.random.default_rng(rows[0]["bucket"]), np.minimum(customers, 1).astype(float), 0.0
-        for sweep in range(SWEEPS):
-            tables = seat(customers, STRENGTH + DISCOUNT * (buckets * tables.sum() - tables), chance, rng)
-            kept = kept + tables / KEPT * (sweep >= SWEEPS - KEPT)
-        own = customers - DISCOUNT * kept
-        cut = np.cumsum([0, *[len(r["codes"]) // 8 for r in rows]])
-        part = lambda v: pa.array([v[index[a:b]].tobytes() for a, b in zip(cut, cut[1:])] + [b""], pa.binary())
-        n = len(rows)
-        return pa.record_batch({"block": pa.array([r["block"] for r in rows] + [-1], pa.int32()), "bucket": pa.array([rows[0]["bucket"]] * (n + 1), pa.int32()),
-                                "customers": part(customers), "own": part(own.astype(np.float32)), "spelt": pa.array([r["spelt"] for r in rows] + [b""], pa.binary()),
-                                "n": pa.array([0] * n + [int(customers.sum())]), "words": pa.array([0] * n + [int((customers > 0).sum())]),
-                                "tables": pa.array([0.0] * n + [float(np.sum(kept))])})
-
-    path = fresh_dir(spark, "word-counts")
-    (dealt.groupBy("block").applyInArrow(ask, "bucket int, block int, codes binary, counts binary, spelt binary")
-     .repartition("bucket").sortWithinPartitions("bucket", "block")
-     .mapInArrow(answer, "block int, bucket int, customers binary, own binary, spelt binary, n long, words long, tables double").write.parquet(path))
-    answers = spark.read.parquet(path)
-    n, words, tables = (x or 0 for x in answers.where("block < 0").agg(F.sum("n"), F.sum("words"), F.sum("tables")).first())
-    total, distinct = n + train_docs, words + (train_docs > 0)  # with the ends
-    rest = STRENGTH + DISCOUNT * (tables + (train_docs > 0))
-
-    end = (train_docs - DISCOUNT * (train_docs > 0) + rest * new_word(-np.inf, distinct)) / (STRENGTH + total)
-
-    def known(table: pa.Table, found: pa.Table) -> tuple[np.ndarray, ...]:
-        """Range of each text's words, customers of each word, and the neighbours with the parent's chance of each."""
-        _, _, _, codes, bounds = _tokens(table["text"])
-        place = _first_places(codes, buckets)[2]
-        customers, own, spelt = _joined(found, customers=np.int64, own=np.float32, spelt=np.float32)
-        chance = (own + rest * new_word(spelt, distinct)) / (STRENGTH + total)
-        return bounds, customers[place], *_neighbours(codes, bounds), np.insert(chance[place], bounds[1:], end)
-
-    def ask_pairs(key: tuple, table: pa.Table, found: pa.Table) -> pa.Table:
-        bounds, _, before, words, chance = known(table, found)
-        first, place = _distinct_pairs(before, words)
-        learnt = np.repeat(table["training"].to_numpy(), np.diff(bounds) + 1)
-        counts = np.bincount(place[learnt], minlength=len(first)).astype(np.int32)
-        # Buckets are ranges of codes, so the pairs are in order of their buckets.
-        cut = np.searchsorted(((before[first] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1))
-        part = lambda v: pa.array([v[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary())
-        return pa.table({"bucket": pa.array(np.arange(buckets), pa.int32()), "block": pa.array([key[0].as_py()] * buckets, pa.int32()), "before": part(before[first]),
-                         "words": part(words[first]), "counts": part(counts), "chance": part(np.log(chance[first]).astype(np.float16))})
+            yield numbered(block, held)
+
+    def numbered(block: int, held: list[tuple]) -> pa.RecordBatch:
+        """One row with the block's texts, and one for each bucket with its words and how often they are learnt."""
+        ids, named, learns, sizes, tokens = (np.concatenate(c) for c in zip(*held))
+        codes, places = np.unique(tokens, return_inverse=True)
+        counts = np.bincount(places[np.repeat(learns, sizes)], minlength=len(codes)).astype(np.uint32)
+        rows = [{"block": block, "docs": _pack(ids), "named": _pack(named), "learns": _pack(learns), "sizes": _pack(sizes.astype(np.uint32)), "tokens": _pack(places.astype(np.uint32))}]
+        rows += [{"block": block, "bucket": i, "codes": _pack(codes[a:b]), "counts": _pack(counts[a:b])} for i, a, b in _buckets(codes >> np.uint64(48), buckets)]
+        return pa.RecordBatch.from_pylist(rows, _schema("codes", "counts", "docs", "named", "learns", "sizes", "tokens"))
+
+    def count_words(key: tuple, table: pa.Table) -> pa.Table:
+        asked = _unpack(table["codes"].to_pylist(), np.uint64)
+        codes, index = np.unique(_joined(asked, np.uint64), return_inverse=True)
+        customers = np.bincount(index, _joined(_unpack(table["counts"].to_pylist(), np.uint32), np.uint32), len(codes)).astype(np.int64)
+        return pa.table({"block": pa.array([*table["block"].to_pylist(), None], pa.int64()), "bucket": pa.array([key[0].as_py()] * (len(asked) + 1), pa.int32()),
+                         "words": pa.array([*_split(_number_words(codes, customers)[index], asked), None], pa.binary()),
+                         "counts": pa.array([*_split(customers[index], asked), None], pa.binary()),
+                         "total": pa.array([0] * len(asked) + [int(customers.sum())]), "known": pa.array([0] * len(asked) + [int((customers > 0).sum())])})
+
+    def ask_pairs(key: tuple, block: pa.Table, found: pa.Table) -> pa.Table:
+        found, block = found.sort_by("bucket"), block.to_pylist()[0]
+        words, counts = (_joined(_unpack(found[n].to_pylist(), kind), kind) for n, kind in (("words", np.uint32), ("counts", np.int64)))
+        tokens, pairs, index = _block_pairs(block, words)
+        learnt = np.repeat(_unpack([block["learns"]], bool)[0], _unpack([block["sizes"]], np.uint32)[0])
+        customers = np.bincount(index[learnt], minlength=len(pairs)).astype(np.uint32)
+        # How frequent the second word is, in steps of an eighth of a power of two.
+        common = np.zeros(len(pairs), np.uint16)
+        common[index] = np.round(8 * np.log2(counts[tokens] + 1))
+        rows = []
+        for i, a, b in _buckets(pairs >> np.uint64(48), buckets):
+            first, followers = np.unique((pairs[a:b] >> np.uint64(32)).astype(np.uint32), return_counts=True)
+            rows.append({"block": block["block"], "bucket": i, "first": _pack(np.diff(first, prepend=np.uint32(0))), "followers": _pack(followers.astype(np.uint32)),
+                         "second": _pack(pairs[a:b].astype(np.uint32)), "customers": _pack(customers[a:b]), "common": _pack(common[a:b])})
+        return pa.Table.from_pylist(rows, _schema("first", "followers", "second", "customers", "common"))
 
     def answer_pairs(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.sort_by("block")
-        before, words, counts, chance = _joined(table, before=np.uint64, words=np.uint64, counts=np.int32, chance=np.float16)
-        first, index = _distinct_pairs(before, words)
-        customers = np.bincount(index, counts, minlength=len(first)).astype(np.int64)
-        shares = seat_pairs(before[first], customers, np.exp(chance[first].astype(float)), key[0].as_py()) if len(first) else (np.zeros(0),) * 2
-        cut = np.cumsum([0, *[len(v) // 8 for v in table["before"].to_pylist()]])
-        part = lambda v: pa.array([v[index[a:b]].astype(np.float32).tobytes() for a, b in zip(cut, cut[1:])], pa.binary())
-        return pa.table({"block": table["block"], "bucket": table["bucket"], "seen": part(shares[0]), "left": part(shares[1])})
-
-    def score(table: pa.Table, found: pa.Table) -> pa.Table:
-        bounds, customers, before, words, chance = known(table, found.filter(pc.is_null(found["seen"])))
-        place = _distinct_pairs(before, words)[1]
-        seen, left = _joined(found.filter(pc.is_valid(found["seen"])), seen=np.float32, left=np.float32)
-        model = np.log10(seen[place] + left[place] * chance)
-        base = np.log10((np.insert(customers, bounds[1:], train_docs) + 0.1) / (total + 0.1 * (distinct + 1)))
-        held = np.insert(customers > 0, bounds[1:], train_docs > 0).astype(np.int64)
-        sums = lambda v: np.add.reduceat(v, bounds[:-1] + np.arange(len(table)))  # every text has an end
-        return pa.table({"doc_id": table["doc_id"], "held_out": pa.array(~table["training"].to_numpy()), "n_tokens": pa.array(np.diff(bounds) + 1, pa.int64()),
-                         "n_known": pa.array(sums(held)), "train_tokens": pa.array(np.full(len(table), total, np.int64)),
-                         "base_score": pa.array(sums(base)), "score": pa.array(sums(model))})
-
-    answers = answers.where("block >= 0").select("block", "bucket", "customers", "own", "spelt")
-    pairs = (dealt.groupBy("block").cogroup(answers.groupBy("block"))
-             .applyInArrow(ask_pairs, "bucket int, block int, before binary, words binary, counts binary, chance binary")
-             .groupBy("bucket").applyInArrow(answer_pairs, "block int, bucket int, seen binary, left binary"))
-    return (dealt.groupBy("block").cogroup(answers.unionByName(pairs, allowMissingColumns=True).groupBy("block"))
-            .applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
+        """Customers and tables of each pair for the blocks, and tables of each second word for the parent."""
+        get = lambda name, kind: _unpack(table[name].to_pylist(), kind)
+        second = get("second", np.uint32)
+        first = _joined([np.repeat(np.cumsum(f, dtype=np.uint32), n) for f, n in zip(get("first", np.uint32), get("followers", np.uint32))], np.uint32)
+        pairs, at, index = np.unique(first.astype(np.uint64) << np.uint64(32) | _joined(second, np.uint32), return_index=True, return_inverse=True)
+        customers = np.bincount(index, _joined(get("customers", np.uint32), np.uint32), len(pairs)).astype(np.int64)
+        chance = 2 ** (_joined(get("common", np.uint16), np.uint16)[at] / 8) / (total + 1)
+        tables, kept = seat_contexts(pairs, customers, chance)
+        of_context = np.bincount(np.unique(pairs >> np.uint64(32), return_inverse=True)[1], kept)
+        contexts = np.unique(pairs >> np.uint64(32))
+        asked = [np.cumsum(f, dtype=np.uint32) for f in get("first", np.uint32)]
+        rows = [{"block": b, "customers": c, "tables": t, "of_context": _pack(of_context[np.searchsorted(contexts, f)].astype(np.int64))} for b, c, t, f in
+                zip(table["block"].to_pylist(), _split(customers[index], second), _split(kept[index].astype(np.int64), second), asked)]
+        words, index = np.unique(pairs[customers > 0].astype(np.uint32), return_inverse=True)
+        opened = np.bincount(index, tables[customers > 0], len(words)).astype(np.int64)
+        rows += [{"bucket": i, "words": _pack(words[a:b]), "tables": _pack(opened[a:b])} for i, a, b in _buckets(words >> np.uint32(16), buckets)]
+        return pa.Table.from_pylist(rows, _schema("words", "customers", "tables", "of_context")).append_column("part", pa.array([key[0].as_py()] * len(rows), pa.int32()))
+
+    def count_tables(key: tuple, asked: pa.Table, opened: pa.Table) -> pa.Table:
+        """Add to each block's words their customers in the parent; the last row has all words of the bucket."""
+        wanted = _unpack(asked["words"].to_pylist(), np.uint32)
+        words, index = np.unique(_joined(wanted, np.uint32), return_inverse=True)
+        at = np.searchsorted(words, _joined(_unpack(opened["words"].to_pylist(), np.uint32), np.uint32))
+        customers = np.bincount(at, _joined(_unpack(opened["tables"].to_pylist(), np.int64), np.int64), len(words)).astype(np.int64)
+        return pa.table({"block": pa.array([*asked["block"].to_pylist(), None], pa.int64()), "part": pa.array([*asked["bucket"].to_pylist(), None], pa.int32()),
+                         "words": pa.array([*asked["words"].to_pylist(), _pack(words)], pa.binary()), "counts": pa.array([*asked["counts"].to_pylist(), None], pa.binary()),
+                         "parent": pa.array([*_split(customers[index], wanted), _pack(customers)], pa.binary()), "total": pa.array([0] * len(wanted) + [int(customers.sum())])})
+
+    def sweep_parent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                tables, kept = seat_parent(_unpack([row["words"]], np.uint32)[0], _unpack([row["parent"]], np.int64)[0], totals, known)
+                yield pa.record_batch({"tables": [float(tables.sum())], "kept": [float(kept.sum())]})
+
+    def score(key: tuple, block: pa.Table, found: pa.Table) -> pa.Table:
+        found, block = found.sort_by("part"), block.to_pylist()[0]
+        def get(name: str, kind: type) -> np.ndarray:
+            return _joined(_unpack(found[name].drop_null().to_pylist(), kind), kind)
+        words, counts, parent = get("words", np.uint32), get("counts", np.int64), get("parent", np.int64)
+        tokens, pairs, index = _block_pairs(block, words)
+        of_all = (parent - DISCOUNT * seat_parent(words, parent, totals, known)[1] / KEPT + rest / (known + 1)) / (STRENGTH + seated)
+        first = np.unique(pairs >> np.uint64(32), return_inverse=True)[1]
+        own, left = get("customers", np.int64) - DISCOUNT * get("tables", np.int64) / KEPT, STRENGTH + DISCOUNT * get("of_context", np.int64)[first] / KEPT
+        model = np.log10((own[index] + left[index] * of_all[tokens]) / (STRENGTH + np.roll(counts[tokens], 1)))
+        base = np.log10((counts + 0.1) / (total + 0.1 * (vocabulary + 1)))[tokens]
+        sizes = _unpack([block["sizes"]], np.uint32)[0].astype(np.int64)
+        sums = lambda v: np.add.reduceat(v, np.cumsum(sizes) - sizes)
+        return pa.table({"doc_id": pa.array(_unpack([block["docs"]], np.int64)[0], mask=~_unpack([block["named"]], bool)[0]), "held_out": ~_unpack([block["learns"]], bool)[0], "n_tokens": sizes,
+                         "n_known": sums((counts > 0)[tokens].astype(np.int64)), "train_tokens": np.full(len(sizes), total, np.int64),
+                         "base_score": sums(base), "score": sums(model)})
+
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"), F.col("doc_id").isNotNull().alias("named"), "text", F.coalesce(training, F.lit(False)).alias("training"))
+    numbers = stored(docs.mapInArrow(number, "block long, bucket int, codes binary, counts binary, docs binary, named binary, learns binary, sizes binary, tokens binary"), "blocks")
+    blocks = numbers.where("bucket is null").select("block", "docs", "named", "learns", "sizes", "tokens").groupBy("block")
+    words = stored(numbers.where("bucket is not null").select("block", "bucket", "codes", "counts").groupBy("bucket")
+                   .applyInArrow(count_words, "block long, bucket int, words binary, counts binary, total long, known long"), "words")
+    total, vocabulary = (n or 0 for n in words.agg(F.sum("total"), F.sum("known")).first())
+    words = words.where("block is not null").select("block", "bucket", "words", "counts")
+    pairs = stored(blocks.cogroup(words.groupBy("block"))
+                   .applyInArrow(ask_pairs, "block long, bucket int, first binary, followers binary, second binary, customers binary, common binary")
+                   .groupBy("bucket").applyInArrow(answer_pairs, "block long, bucket int, words binary, customers binary, tables binary, of_context binary, part int"), "pairs")
+    parents = stored(words.groupBy("bucket").cogroup(pairs.where("bucket is not null").select("bucket", "words", "tables").groupBy("bucket"))
+                     .applyInArrow(count_tables, "block long, part int, words binary, counts binary, parent binary, total long"), "parents")
+    seated, known = parents.agg(F.sum("total")).first()[0] or 0, vocabulary
+    totals, kept = [float(known)], 0.0
+    for _ in range(SWEEPS):
+        tables, kept = parents.where("block is null").select("words", "parent").mapInArrow(sweep_parent, "tables double, kept double").agg(F.sum("tables"), F.sum("kept")).first()
+        totals.append(tables or 0.0)
+    rest = STRENGTH + DISCOUNT * (kept or 0.0) / KEPT
+    answers = (parents.where("block is not null").select("block", "part", "words", "counts", "parent")
+               .unionByName(pairs.where("block is not null").select("block", "part", "customers", "tables", "of_context"), allowMissingColumns=True))
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ import math
 import re
 import zlib
 from collections import Counter
+from itertools import product
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.language_id import document_languages, fit_language_model, predict_language
-from ledgerlake.llm.language_model import score_documents
+from ledgerlake.llm.language_model import DISCOUNT, STRENGTH, document_scores, score_documents, seat, seat_contexts
 from ledgerlake.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 
 
@@ -82,3 +84,47 @@ def test_scores_without_training_or_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert all(math.isfinite(r.score) and r.n_known == 0 for r in score_documents(docs, F.lit(False)).collect())
     assert score_documents(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_scores_do_not_depend_on_partitions(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    before, got = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (2, 13):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            got.append({r.doc_id: r.score for r in score_documents(docs.repartition(partitions), F.col("doc_id") % 7 != 0).collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got[0].keys() == got[1].keys() and all(math.isclose(s, got[1][i], rel_tol=1e-9) for i, s in got[0].items())
+
+
+def test_chances_of_all_texts_sum_to_one(spark):
+    """All texts of up to nine words from an invented vocabulary of one known and one unknown word."""
+    learnt = ["a"] * 6 + [""] * 5 + ["a a"]
+    texts = [" ".join(t) for n in range(10) for t in product(["a", "unknown"], repeat=n)]
+    docs = spark.createDataFrame(list(enumerate(learnt + texts)), "doc_id long, text string")
+    total = sum(10 ** r.score for r in score_documents(docs, F.col("doc_id") < len(learnt)).collect() if r.held_out)
+    assert 0.99 < total < 1
+
+
+def test_tables_follow_the_restaurant_rule():
+    """The mean number of tables equals that of seating customers one by one with a plain generator."""
+    rng, n, customers, parent = np.random.default_rng(1), 4000, 40, 0.3
+    plain = []
+    for _ in range(n):
+        tables = 1
+        for present in range(1, customers):
+            new = (STRENGTH + DISCOUNT * tables) * parent
+            tables += rng.random() < new / (new + present - DISCOUNT * tables)
+        plain.append(tables)
+    got = seat(np.full(n, customers), np.full(n, STRENGTH), np.full(n, parent), rng.integers(0, 1 << 63, n).astype(np.uint64))
+    assert abs(got.mean() - np.mean(plain)) < 0.2 and abs(got.std() - np.std(plain)) < 0.2
+    pairs = np.array([1 << 32 | 1, 1 << 32 | 2, 2 << 32 | 1], np.uint64)
+    tables, kept = seat_contexts(pairs, np.array([50, 1, 0]), np.array([0.2, 0.2, 0.2]))
+    assert 1 <= tables[0] <= 50 and tables[1:].tolist() == [1, 0] and kept[2] == 0
+
+
+def test_scores_of_the_whole_table(spark, data_root):
+    rows = document_scores(spark, f"{data_root}/odd").collect()
+    assert sorted(r.doc_id for r in rows) == sorted(r.doc_id for r in spark.read.parquet(f"{data_root}/odd/documents.parquet").select("doc_id").collect())
+    assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 10 == 0) and math.isfinite(r.score) for r in rows)
