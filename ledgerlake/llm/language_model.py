@@ -45,15 +45,18 @@ def seat(customers: np.ndarray, mass: np.ndarray, parent: np.ndarray, keys: np.n
     one percent come at once and open as many tables as expected, rounded up or down by chance.
     """
     tables = np.minimum(customers, 1).astype(float)
-    order = np.argsort(customers, kind="stable")
-    sizes, present = customers[order], 1
+    many = np.flatnonzero(customers > 1)
+    order = many[np.argsort(customers[many], kind="stable")]
+    sizes, mass, parent, keys, seated = (v[order] for v in (customers, mass, parent, keys, tables))
+    present = 1
     while (at := np.searchsorted(sizes, present, side="right")) < len(order):
-        words = order[at:]
+        own = seated[at:]
         coming = np.minimum(max(1, present // 100), sizes[at:] - present)
-        new = (mass[words] + DISCOUNT * tables[words]) * parent[words]
-        draw = (mix(keys[words] + np.uint64(present)) >> np.uint64(11)) / 2.0**53
-        tables[words] += np.floor(coming * new / (new + present - DISCOUNT * tables[words]) + draw)
+        new = (mass[at:] + DISCOUNT * own) * parent[at:]
+        draw = (mix(keys[at:] + np.uint64(present)) >> np.uint64(11)) / 2.0**53
+        own += np.floor(coming * new / (new + present - DISCOUNT * own) + draw)
         present += max(1, present // 100)
+    tables[order] = seated
     return tables
 
 
