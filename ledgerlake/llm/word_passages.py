@@ -10,7 +10,8 @@ Texts then learn which of their anchors others hold too, and extend these: all w
 hashed and compared.  All but those of the smallest document are removed.
 
 A task that meets an anchor or a window in several documents asks about it once, so a passage that a third of all
-documents share makes a few rows a task.  Windows are told apart by 64-bit hashes.
+documents share makes a few rows a task.  It also asks once if the window stands at several places of one text; what
+is found for one place then holds for all places (``repeated_words``).  Windows are told apart by 64-bit hashes.
 
 Rows: a null text has no words; one under 50 words loses nothing.  An exact copy of an earlier document loses all
 words, if it has 50.  Rows without an id are neither searched nor changed.  Rows that repeat an id must repeat its text.
@@ -133,6 +134,15 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     return found.groupBy("doc_id").agg(F.collect_list("begin").alias("begins"), F.collect_list(end).alias("ends"))
 
 
+def repeated_words(text: bytes, begins: list[int], ends: list[int], size: int) -> np.ndarray:
+    """Which of the ``size`` words go: those of the windows in the ranges, and of equal windows elsewhere in the text."""
+    words, _ = word_codes(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    windows = word_run_codes(words, np.arange(size - WORDS + 1), WORDS)
+    known = _ranges(np.array(begins), np.array(ends) - (WORDS - 1), len(windows))
+    start = np.flatnonzero(np.isin(windows, windows[known]))
+    return _ranges(start, start + WORDS, size)
+
+
 def remove_repeated_words(docs: DataFrame) -> DataFrame:
     """``doc_id, kept, n_words, n_removed`` of each row; ``kept`` is the remaining words with a space between."""
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,10 +150,11 @@ def remove_repeated_words(docs: DataFrame) -> DataFrame:
             for at in range(0, len(batch), 500):
                 part, rows = batch.slice(at, 500), []
                 for text, begins, ends in zip(*(part.column(c).to_pylist() for c in ("text", "begins", "ends"))):
-                    words = (text or "").encode().split()  # at spaces and 0x09-0x0D only, as these are bytes
+                    text = (text or "").encode()
+                    words = text.split()  # at spaces and 0x09-0x0D only, as these are bytes
                     kept = words
                     if begins:
-                        kept = list(compress(words, (~_ranges(np.array(begins), np.array(ends), len(words))).tolist()))
+                        kept = list(compress(words, (~repeated_words(text, begins, ends, len(words))).tolist()))
                     rows.append((b" ".join(kept).decode(), len(words), len(words) - len(kept)))
                 kept, *counts = zip(*rows)
                 yield pa.record_batch([part.column("doc_id"), pa.array(kept, pa.string()), *[pa.array(c, pa.int64()) for c in counts]],

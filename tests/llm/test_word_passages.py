@@ -66,6 +66,13 @@ def test_passage_in_every_document(spark, tmp_path):
     assert run(spark, tmp_path, rows) == expected(rows)
 
 
+def test_passage_at_several_places_of_a_later_text(spark, tmp_path):
+    """Texts of over 1 MB are compared one at a time, so the later one has to ask about its windows."""
+    passage, line = " ".join(f"p{i}" for i in range(55)), "again and " * 40
+    rows = [(i, f"{passage} {i} {line} {'z' * 1_100_000} {passage} {-i} {line}") for i in range(1, 4)]
+    assert run(spark, tmp_path, rows) == expected(rows)
+
+
 def test_empty_table_and_rows_without_an_id(spark, tmp_path):
     assert run(spark, tmp_path / "a", []) == {}
     assert run(spark, tmp_path / "b", [(None, "word " * 60), (4, "word " * 60)]) == {
