@@ -114,9 +114,11 @@ ID_PARTS = 64
 def store_versions(batch: DataFrame, versions_dir: str, batch_id: int) -> DataFrame:
     """Store the latest line per id of a batch; return all versions stored in the parts that it touches."""
     spark, key = batch.sparkSession, schemas.TRANSACTIONS.key
-    latest = latest_per_key(batch, key, "extracted_at").withColumn("part", F.pmod(F.xxhash64(key), F.lit(ID_PARTS)).cast("int"))
+    # Lines are dealt out by part before they are reduced: all lines of an id share a part, so one shuffle does for both.
+    dealt = batch.withColumn("part", F.pmod(F.xxhash64(key), F.lit(ID_PARTS)).cast("int")).repartition("part")
+    latest = latest_per_key(dealt, ("part", key), "extracted_at")
     path = _join(versions_dir, f"batch={batch_id}")
-    latest.repartition("part").write.mode("overwrite").partitionBy("part").parquet(path)
+    latest.write.mode("overwrite").partitionBy("part").parquet(path)
     stored = spark.read.schema(_CHANGES_SCHEMA).parquet(versions_dir)
     touched = [r.part for r in stored.where(F.col("batch") == batch_id).select("part").distinct().collect()]
     return stored.where(F.col("part").isin(touched)).drop("part")
