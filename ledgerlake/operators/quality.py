@@ -111,7 +111,7 @@ def column_quality_profile(extracts: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, raw in extracts.items():
         layout = schemas.LAYOUTS[name]
-        lines = _profile_lines(raw, layout)
+        kinds = dict(layout.columns)
         aggs = [F.count(F.lit(1)).alias("lines")]
         for c in raw.columns:
             is_text = isinstance(raw.schema[c].dataType, T.StringType)
@@ -122,10 +122,10 @@ def column_quality_profile(extracts: dict[str, DataFrame]) -> DataFrame:
                 F.count(F.when(is_blank(col), 1) if is_text else F.lit(None)).alias(f"blanks__{c}"),
                 F.count(F.when(trimmed == F.lit("NA"), 1) if is_text else F.lit(None)).alias(f"na_tokens__{c}"),
                 F.count(F.when(is_padded(col), 1) if is_text else F.lit(None)).alias(f"padded__{c}"),
-                F.count(F.when(F.array_contains(F.col("_bad_names"), c), 1)).alias(f"malformed__{c}"),
+                F.count(F.when(parse_column(col, kinds[c])[1], 1) if c in kinds else F.lit(None)).alias(f"malformed__{c}"),
                 F.count_distinct(trimmed).alias(f"distinct_trimmed__{c}"),
             ]
-        wide = lines.agg(*aggs)
+        wide = raw.agg(*aggs)
         metrics = ["nulls", "blanks", "na_tokens", "padded", "malformed", "distinct_trimmed"]
         parts.append(_stack_columns(wide, name, raw.columns, metrics,
                                     {m: "bigint" for m in metrics}, shared=("lines",)))
@@ -133,15 +133,6 @@ def column_quality_profile(extracts: dict[str, DataFrame]) -> DataFrame:
                                     "na_tokens", "padded", "malformed", "distinct_trimmed")
 
 
-def _profile_lines(raw: DataFrame, layout: schemas.ExtractLayout) -> DataFrame:
-    """Raw columns plus ``_bad_names``: the names of the columns whose value staging rejects."""
-    bads = []
-    for name, kind in layout.columns:
-        _, bad = parse_column(F.col(name), kind)
-        bads.append(F.when(bad, F.lit(name)))
-    return raw.withColumn("_bad_names", F.array_compact(F.array(*bads)))
-
-
 def category_spellings(columns: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Per (table, column, trimmed value): distinct raw spellings and lines.
 
