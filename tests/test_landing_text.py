@@ -9,7 +9,7 @@ from ledgerlake import schemas
 from ledgerlake.functions.cleaning import parse_column
 from ledgerlake.operators import staging
 from ledgerlake.plans import catalog
-from ledgerlake.sources.extracts import MALFORMED, extract_path, read_extract
+from ledgerlake.sources.extracts import MALFORMED, extract_path, read_extract, spread_splits
 
 
 def test_quoted_line_breaks_survive_and_broken_lines_are_quarantined(spark, tmp_path):
@@ -48,3 +48,20 @@ def test_spellings_read_one_column_of_each_extract(spark, data_root):
     plan = catalog.category_spellings(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     read = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert read and all(r in ("account_type:string", "transaction_type:string") for r in read)
+
+
+@pytest.mark.parametrize("splits", [1, 16])
+def test_large_extract_is_dealt_into_more_parts_than_cores(spark, splits):
+    """The size of a part must not grow with the extract."""
+    cores = spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.shuffle.partitions": str(4 * cores), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        lines = spark.range(0, 20_000, 1, splits).select(F.col("id").cast("string").alias("line"))
+        parts = spread_splits(lines).select(F.spark_partition_id().alias("part")).distinct().count()
+        assert parts == 4 * cores
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
