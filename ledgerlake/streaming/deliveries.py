@@ -12,10 +12,11 @@ batch is retried, so a retried or resumed batch never counts twice:
 - ``quarantine/batch=<id>``: the bad values of the batch.
 - ``alerts/batch=<id>``: first high-risk sighting per transaction.
 - ``versions/batch=<id>/part=<hash>``: the latest valid line per id of the batch, kept for the running reports.
+- ``repeated/batch=<id>``: the ids of the batch that earlier batches brought too.
 - ``<report>/batch=<id>``: what the batch adds to and takes from each key of a running report.
 
 A correction must take the *previous* version of its transaction out of monthly totals and
-balances.  :func:`version_changes` joins a batch to the stored versions of the same ids and gives
+balances.  :func:`version_changes` compares a batch with the stored versions of the same ids and gives
 ``-1`` for the version it replaces and ``+1`` for the new one; the sums of the signed rows are
 exact totals.  No batch rewrites what an earlier one wrote.  Versions are stored by a hash of the id, and a
 batch reads only the parts that its own ids fall into.
@@ -124,24 +125,35 @@ def store_versions(batch: DataFrame, versions_dir: str, batch_id: int) -> DataFr
     return stored.where(F.col("part").isin(touched)).drop("part")
 
 
-def version_changes(changes: DataFrame, batch_id: int) -> DataFrame:
+def repeated_ids(changes: DataFrame, batch_id: int) -> DataFrame:
+    """Ids of batch ``batch_id`` that earlier batches brought too."""
+    key = schemas.TRANSACTIONS.key
+    earlier = changes.where(F.col("batch") < batch_id).select(key)
+    return changes.where(F.col("batch") == batch_id).select(key).join(earlier, key, "left_semi")
+
+
+def version_changes(changes: DataFrame, batch_id: int, repeated: DataFrame | None = None) -> DataFrame:
     """Signed versions of the transactions whose current version batch ``batch_id`` replaces.
 
     ``changes`` holds the staged columns and ``batch``, one line per id and batch.  The current
     version is the latest line, with ties broken as in staging.  Each id that changes gives ``-1``
     with its version from earlier batches, if any, and ``+1`` with the new one.
+
+    Only :func:`repeated_ids` are compared with earlier lines.  They are few as a rule: a caller that has
+    stored them passes them as ``repeated``, and Spark then need not shuffle all lines to find theirs.
     """
     key, *others = schemas.TRANSACTIONS.names
     fields = ["extracted_at", *[c for c in others if c != "extracted_at"]]
-    ids = changes.where(F.col("batch") == batch_id).select(key)
-    touched = changes.where(F.col("batch") <= batch_id).join(ids, key, "left_semi")
+    repeated = repeated_ids(changes, batch_id) if repeated is None else repeated
+    first = changes.where(F.col("batch") == batch_id).join(repeated, key, "left_anti")
+    touched = changes.where(F.col("batch") <= batch_id).join(repeated, key, "left_semi")
     line = F.struct(*fields)
     versions = touched.groupBy(key).agg(F.max(F.when(F.col("batch") < batch_id, line)).alias("old"),
                                         F.max(line).alias("new"))
     signed = [F.struct(F.lit(sign).alias("sign"), *[F.col(version)[c].alias(c) for c in fields])
               for sign, version in ((-1, "old"), (1, "new"))]
-    return versions.where(~F.col("old").eqNullSafe(F.col("new"))).select(
-        key, F.inline(F.array_compact(F.array(F.when(F.col("old").isNotNull(), signed[0]), signed[1]))))
+    replaced = versions.where(~F.col("old").eqNullSafe(F.col("new"))).select(key, F.inline(F.array(*signed)))
+    return replaced.unionByName(first.select(key, F.lit(1).alias("sign"), *fields))
 
 
 def start_running_totals(valid: DataFrame, table_dir: str, checkpoint_dir: str,
@@ -151,7 +163,10 @@ def start_running_totals(valid: DataFrame, table_dir: str, checkpoint_dir: str,
     One job keeps all reports of a table folder: it stores the versions that they share there.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        signed = version_changes(store_versions(batch, _join(table_dir, "versions"), batch_id), batch_id)
+        changes = store_versions(batch, _join(table_dir, "versions"), batch_id)
+        repeated = _join(table_dir, "repeated", f"batch={batch_id}")
+        _write_batch(repeated_ids(changes, batch_id), repeated)
+        signed = version_changes(changes, batch_id, batch.sparkSession.read.parquet(repeated))
         amount = F.when(F.col("sign") < 0, -F.col("amount")).otherwise(F.col("amount"))
         for name, key in reports.items():
             _write_batch(signed.groupBy(F.expr(key)).agg(

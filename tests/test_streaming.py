@@ -136,6 +136,20 @@ def test_small_delivery_reads_only_the_parts_it_touches(spark, tmp_path):
     assert sorted((r.sign, r.transaction_id, r.amount) for r in changes) == [(-1, 7, Decimal("5.00")), (1, 7, Decimal("9.00"))]
 
 
+def test_only_repeated_transactions_are_compared_with_earlier_lines(spark, tmp_path):
+    def lines(ids, amount, at):
+        made_up = delivery(spark, [(str(i), "1", "2024-01-01", amount, "debit") for i in ids], at)
+        return staging.stage_transactions(made_up.withColumn("extracted_at", F.col("extracted_at").cast("timestamp")))
+    D.store_versions(lines(range(40), "5", T[0]), str(tmp_path / "versions"), 0)
+    stored = D.store_versions(lines(range(38, 80), "9", T[1]), str(tmp_path / "versions"), 1)
+    repeated = D.repeated_ids(stored, 1)
+    assert sorted(r[0] for r in repeated.collect()) == [38, 39]
+    expected = [(-1, i, Decimal(5)) for i in (38, 39)] + [(1, i, Decimal(9)) for i in range(38, 80)]
+    for given in (None, repeated):
+        changes = D.version_changes(stored, 1, given).collect()
+        assert sorted((r.sign, r.transaction_id, r.amount) for r in changes) == expected
+
+
 def test_merged_runs_are_read_alone(spark, tmp_path):
     raw, table = all_lines(spark), str(tmp_path / "table")
     assert not upsert.merge_runs(spark, table)
