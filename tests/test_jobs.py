@@ -3,11 +3,14 @@
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake import schemas
 from ledgerlake.operators import churn
 from ledgerlake.plans import catalog, jobs
 from ledgerlake.session import fresh_dir
+from ledgerlake.sources.extracts import spread_splits
 
 
 def test_reports_job_writes_the_five_reports(spark, data_root):
@@ -27,6 +30,17 @@ def test_reports_job_writes_the_five_reports(spark, data_root):
     assert sorted(spark.read.parquet(f"{transformed}/monthly_transactions").collect()) == first
 
 
+def test_staging_counts_lines_without_keeping_them(spark, tmp_path, monkeypatch):
+    # Made-up lines: a good one, its repeat, one with two bad values and one without an id.
+    rows = [("1", "7", "credit", "5.00", "01/02/2020")] * 2 + [("2", "x", "credit", "y", "01/02/2020"), (None, "7", "credit", "1", "NA")]
+    raw = spark.createDataFrame(rows, "account_id string, customer_id string, account_type string, balance string, created_date string")
+    monkeypatch.setattr(type(raw), "persist", lambda *_: pytest.fail("typed lines are kept"))
+    for lines, counts in ((raw, (4, 2, 1, 3)), (raw.where("account_type = 'none'"), (0, 0, 0, 0))):
+        result = jobs.stage_extract(spread_splits(lines), schemas.ACCOUNTS, str(tmp_path))
+        bad = spark.read.parquet(str(tmp_path / "quarantine_accounts"))
+        assert (result.input_lines, result.quarantined_lines, result.staged.count(), bad.count()) == counts
+
+
 def test_stage_parquet_round_trips_the_extracts(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     written = {r.table_name: (r.path, r.rows) for r in catalog.stage_parquet(spark, folder).collect()}
