@@ -6,9 +6,10 @@ rows are range-partitioned on ``(group, order...)`` (Spark samples the keys, so
 split across many contiguous segments), and the sum is assembled in three balanced steps:
 
 1. running sum inside each (segment, group) piece;
-2. total of each piece, and per group the sum of the totals of its earlier segments (a small
-   table: one row per piece, so at most groups + segments rows);
-3. offset joined back to its piece and added.
+2. total of each piece, and per piece the sum of the totals of its group's earlier segments.  Segments
+   follow each other, so only the first group of a segment can have begun in an earlier one: there is at
+   most one such sum per segment, however many groups or rows there are;
+3. these few sums sent to all tasks and added, so that the rows are not shuffled again.
 
 The range-partitioned rows are checkpointed to the session's checkpoint folder first, so segment
 numbers stay fixed even if a stage is recomputed after an executor is lost.
@@ -34,7 +35,7 @@ def running_sum(df: DataFrame, group: str, order: list[str], value: str, out: st
     spark = df.sparkSession
     checkpoint_root(spark)
     n = segments or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, group, *order)
+    ranged = (df.where(F.col(group).isNotNull()).repartitionByRange(n, group, *order)
               .withColumn(SEGMENT, F.spark_partition_id())
               .checkpoint(eager=True))
 
@@ -42,12 +43,12 @@ def running_sum(df: DataFrame, group: str, order: list[str], value: str, out: st
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local", F.sum(value).over(piece))
 
-    totals = ranged.groupBy(group, SEGMENT).agg(F.sum(value).alias("_piece_total"))
+    totals = ranged.groupBy(group, SEGMENT).agg(F.coalesce(F.sum(value), F.lit(0)).alias("_piece_total"))
     earlier = Window.partitionBy(group).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(group, SEGMENT, F.coalesce(F.sum("_piece_total").over(earlier),
-                                                       F.lit(0)).alias("_offset"))
+    carried = (totals.select(group, SEGMENT, F.sum("_piece_total").over(earlier).alias("_offset"))
+               .where(F.col("_offset").isNotNull()))
 
-    joined = local.join(offsets, [group, SEGMENT], "inner")
+    joined = local.join(F.broadcast(carried), [group, SEGMENT], "left")
     running: Column = F.when(F.col(value).isNotNull(),
-                             (F.coalesce(F.col("_local"), F.lit(0)) + F.col("_offset")).cast(result_type))
+                             (F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_offset"), F.lit(0))).cast(result_type))
     return joined.withColumn(out, running).drop("_local", "_offset", SEGMENT)

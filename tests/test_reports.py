@@ -72,6 +72,21 @@ def test_running_sum_matches_brute_force_with_a_hot_group(spark):
             assert got[i] == totals[g], i
 
 
+def test_running_sum_does_not_shuffle_rows_again_for_earlier_segments(spark, capsys):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if every table were large
+    try:
+        df = spark.range(40).selectExpr("id", "if(id = 39, null, id % 3) AS grp", "CAST(1 AS decimal(18,2)) AS v")
+        summed = running_sum(df, "grp", ["id"], "v", "run", segments=8)
+        summed.explain()
+        assert {r.id: r.run for r in summed.collect()} == {i: i // 3 + 1 for i in range(39)}
+    finally:
+        spark.conf.set(threshold, before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_monthly_metrics_rounding_and_counts(spark):
     raw = [("1", "1", "2024-01-01", "1.02", "debit"), ("2", "1", "2024-01-02", "1.03", "debit"),
            ("3", "1", "2024-02-01", "1.01", "debit"), ("4", "1", "2024-02-02", "1.02", "debit"),
