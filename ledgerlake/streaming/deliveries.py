@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake import schemas
 from ledgerlake.functions.numbers import half_even_mean
-from ledgerlake.operators.staging import clean_lines, latest_per_key, VALID, BAD
+from ledgerlake.operators.staging import clean_lines, latest_per_key, typed_lines, VALID, BAD
 
 #: Text layout of a transaction extract file.
 RAW_TRANSACTION_SCHEMA = T.StructType(
@@ -113,11 +113,15 @@ ID_PARTS = 64
 
 
 def store_versions(batch: DataFrame, versions_dir: str, batch_id: int) -> DataFrame:
-    """Store the latest line per id of a batch; return all versions stored in the parts that it touches."""
+    """Store the latest line per id of a batch; return all versions stored in the parts that it touches.
+
+    A batch with a ``valid`` column may hold bad lines; they are left out.
+    """
     spark, key = batch.sparkSession, schemas.TRANSACTIONS.key
     # Lines are dealt out by part before they are reduced: all lines of an id share a part, so one shuffle does for both.
-    dealt = batch.withColumn("part", F.pmod(F.xxhash64(key), F.lit(ID_PARTS)).cast("int")).repartition("part")
-    latest = latest_per_key(dealt, ("part", key), "extracted_at")
+    part = F.pmod(F.xxhash64(key), F.lit(ID_PARTS)).cast("int")
+    dealt = batch.where(F.col(key).isNotNull()).withColumn("part", part).repartition("part")
+    latest = latest_per_key(dealt, ("part", key), "extracted_at", valid=VALID if VALID in batch.columns else None)
     path = _join(versions_dir, f"batch={batch_id}")
     latest.write.mode("overwrite").partitionBy("part").parquet(path)
     stored = spark.read.schema(_CHANGES_SCHEMA).parquet(versions_dir)
@@ -156,9 +160,11 @@ def version_changes(changes: DataFrame, batch_id: int, repeated: DataFrame | Non
     return replaced.unionByName(first.select(key, F.lit(1).alias("sign"), *fields))
 
 
-def start_running_totals(valid: DataFrame, table_dir: str, checkpoint_dir: str,
+def start_running_totals(lines: DataFrame, table_dir: str, checkpoint_dir: str,
                          reports: dict[str, str], trigger_once: bool = True) -> StreamingQuery:
-    """Keep totals per key of each report in ``reports`` (name to key expression) from valid lines.
+    """Keep totals per key of each report in ``reports`` (name to key expression) from typed lines.
+
+    ``lines`` are those of :func:`checked_stream` or :func:`valid_stream`; only valid ones count.
 
     One job keeps all reports of a table folder: it stores the versions that they share there.
     """
@@ -174,7 +180,7 @@ def start_running_totals(valid: DataFrame, table_dir: str, checkpoint_dir: str,
                 F.sum(F.when(F.col("amount").isNotNull(), F.col("sign")).otherwise(0)).alias("amounts"),
                 F.sum("sign").alias("rows")), _join(table_dir, name, f"batch={batch_id}"))
 
-    writer = valid.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+    writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     return _run(writer, trigger_once)
 
 
@@ -198,6 +204,14 @@ def balances_view(totals: DataFrame) -> DataFrame:
     return totals.select("account_id", F.col("total").alias("cumulative_balance"))
 
 
+def checked_stream(lines: DataFrame) -> DataFrame:
+    """All typed lines of a raw delivery stream with their ``valid`` flag.
+
+    Running totals take these: filtering by the flag before a shuffle makes Spark parse each line twice.
+    """
+    return typed_lines(lines, schemas.TRANSACTIONS)
+
+
 def valid_stream(lines: DataFrame) -> DataFrame:
     """Typed valid lines of a raw delivery stream."""
     return clean_lines(lines, schemas.TRANSACTIONS).where(F.col(VALID)).select(*schemas.TRANSACTIONS.names)

@@ -150,6 +150,14 @@ def test_only_repeated_transactions_are_compared_with_earlier_lines(spark, tmp_p
         assert sorted((r.sign, r.transaction_id, r.amount) for r in changes) == expected
 
 
+def test_versions_are_stored_from_checked_lines_without_the_bad_ones(spark, tmp_path):
+    made_up = delivery(spark, [("1", "1", "2024-01-01", "5", "debit"), ("1", "1", "2024-01-01", "bad", "debit"),
+                               ("2", "1", "no date", "5", "debit"), ("NA", "1", "2024-01-01", "5", "debit")], T[0])
+    checked = D.checked_stream(made_up.withColumn("extracted_at", F.col("extracted_at").cast("timestamp")))
+    stored = D.store_versions(checked, str(tmp_path / "versions"), 0)
+    assert [(r.transaction_id, r.amount) for r in stored.collect()] == [(1, Decimal("5.00"))]
+
+
 def test_merged_runs_are_read_alone(spark, tmp_path):
     raw, table = all_lines(spark), str(tmp_path / "table")
     assert not upsert.merge_runs(spark, table)
