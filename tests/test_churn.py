@@ -3,6 +3,7 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import churn, staging
@@ -110,6 +111,16 @@ def test_model_roundtrip_predicts_the_same(spark, tmp_path):
     assert acc.test_rows == 7 and 0.0 <= acc.accuracy <= 1.0
 
 
+def test_model_predicts_in_a_session_that_has_observed_a_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    lab = labelled(spark)
+    model = churn.train_churn_model(lab.withColumn("split", F.lit("train")))
+    scored = churn.churn_predict(model, lab.withColumn("split", F.lit("test"))).collect()
+    assert len(scored) == lab.count()
+
+
 def test_multi_threshold_is_monotone(spark):
     feats = labelled(spark).drop("churn")
     multi = churn.churn_multi_threshold(feats, (30, 60, 90))
