@@ -7,8 +7,8 @@ Progress lives in the query's checkpoint folder, so a stopped job resumes where
 Sinks are written with ``foreachBatch`` into folders named by batch id and replaced whole when a
 batch is retried, so a retried or resumed batch never counts twice:
 
-- ``changes/batch=<id>``: the valid lines of the batch, reduced to the latest line per id;
-  the staged table is the latest line per id over all changes (:func:`staged_table`).
+- ``changes/batch=<id>``: the valid lines of the batch, reduced to the latest line per id, and its bad lines, marked;
+  the staged table is the latest valid line per id over all changes (:func:`staged_table`).
 - ``quarantine/batch=<id>``: the bad values of the batch.
 - ``alerts/batch=<id>``: first high-risk sighting per transaction.
 - ``versions/batch=<id>/part=<hash>``: the latest valid line per id of the batch, kept for the running reports.
@@ -24,6 +24,8 @@ batch reads only the parts that its own ids fall into.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake import schemas
 from ledgerlake.functions.numbers import half_even_mean
-from ledgerlake.operators.staging import clean_lines, latest_per_key, typed_lines, VALID, BAD
+from ledgerlake.operators.staging import clean_lines, latest_per_key, quarantine_rows, typed_lines, VALID
 
 #: Text layout of a transaction extract file.
 RAW_TRANSACTION_SCHEMA = T.StructType(
@@ -66,20 +68,34 @@ def _write_batch(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def reduced_lines(batch: DataFrame) -> DataFrame:
+    """The latest valid line per id of a raw batch and, apart from them, its bad lines as they were delivered.
+
+    ``rejected`` holds a bad line and ``times`` how often it came; both are null for valid lines.  Both kinds of
+    lines leave in one pass, so that each line is read and parsed once.
+    """
+    layout = schemas.TRANSACTIONS
+    given = batch.withColumn("rejected", F.struct(*batch.columns))
+    lines = typed_lines(given, replace(layout, columns=(*layout.columns, ("rejected", schemas.PASS))))
+    fields = ["extracted_at", *[c for c in layout.names if c not in (layout.key, "extracted_at")]]
+    rows = (lines.withColumn("rejected", F.when(~F.col(VALID), F.col("rejected"))).groupBy(layout.key, "rejected")
+            .agg(F.max(F.struct(*fields)).alias("_line"),
+                 F.when(F.col("rejected").isNotNull(), F.count("*")).alias("times")))
+    return rows.select(layout.key, "_line.*", "rejected", "times").select(*layout.names, "rejected", "times")
+
+
 def start_staging(lines: DataFrame, table_dir: str, checkpoint_dir: str,
                   trigger_once: bool = True) -> StreamingQuery:
-    """Stage each micro-batch: quarantine bad values and append the latest valid line per id."""
+    """Stage each micro-batch: append the latest valid line per id and quarantine bad values."""
     layout = schemas.TRANSACTIONS
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_lines(batch, layout)
-        bad = cleaned.where(~F.col(VALID)).select(
-            F.lit(layout.staged).alias("table_name"), F.col("_record_id").alias("record_id"),
-            F.inline(F.col(BAD)))
-        _write_batch(bad, _join(table_dir, "quarantine", f"batch={batch_id}"))
-        valid = cleaned.select(*layout.names, VALID)
-        _write_batch(latest_per_key(valid, layout.key, "extracted_at", valid=VALID),
-                     _join(table_dir, "changes", f"batch={batch_id}"))
+        changes = _join(table_dir, "changes", f"batch={batch_id}")
+        reduced = reduced_lines(batch)
+        _write_batch(reduced, changes)
+        rejected = (batch.sparkSession.read.schema(reduced.schema).parquet(changes).where(F.col("times").isNotNull())
+                    .select(F.inline(F.expr("array_repeat(rejected, int(times))"))))
+        _write_batch(quarantine_rows(rejected, layout), _join(table_dir, "quarantine", f"batch={batch_id}"))
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     return _run(writer, trigger_once)
@@ -87,8 +103,11 @@ def start_staging(lines: DataFrame, table_dir: str, checkpoint_dir: str,
 
 def staged_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current staged transactions: the latest line per id over all applied batches."""
-    changes = spark.read.parquet(_join(table_dir, "changes")).drop("batch")
-    return latest_per_key(changes, schemas.TRANSACTIONS.key, "extracted_at")
+    layout = schemas.TRANSACTIONS
+    # The schema is given, since batches stored without bad lines may lack ``times``.
+    stored = T.StructType([*(_CHANGES_SCHEMA[name] for name in layout.names), T.StructField("times", T.LongType())])
+    valid = spark.read.schema(stored).parquet(_join(table_dir, "changes")).where(F.col("times").isNull())
+    return latest_per_key(valid.select(*layout.names), layout.key, "extracted_at")
 
 
 def quarantined(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -59,6 +59,21 @@ def test_streaming_staging_equals_batch(spark, tmp_path):
     assert [r.column_name for r in D.quarantined(spark, table).collect()] == ["amount"]
 
 
+def test_staging_reads_each_delivered_line_once(spark, tmp_path):
+    # Made-up lines: a bad one that came twice, and one without an id.
+    lines = [("1", "10", "2024-01-01", "5.00", "debit"), *[("1", "10", "2024-01-01", " bad", "debit")] * 2,
+             ("NA", "10", "2024-01-01", "5.00", "debit")]
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    delivery(spark, lines, T[0]).write.parquet(landing)
+    query = D.start_staging(D.delivery_stream(spark, landing), table, str(tmp_path / "cp"))
+    query.awaitTermination()
+    assert [(r.transaction_id, r.amount) for r in D.staged_table(spark, table).collect()] == [(1, Decimal("5.00"))]
+    assert sorted(tuple(r) for r in D.quarantined(spark, table).collect()) == [
+        ("transactions", "1", "amount", " bad"), ("transactions", "1", "amount", " bad"),
+        ("transactions", "NA", "transaction_id", "NA")]
+    assert sum(p.numInputRows for p in query.recentProgress) == len(lines)
+
+
 def test_streaming_metrics_follow_corrections(spark, tmp_path):
     def start(landing, table, cp):
         valid = D.valid_stream(D.delivery_stream(spark, landing))
